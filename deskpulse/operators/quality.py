@@ -211,4 +211,4 @@ def quarantine_reasons(staged_tickets: DataFrame, statuses: Sequence[str], prior
     reasons = F.filter(
         F.array(*[F.when(test, F.lit(name)) for name, test in rules]), lambda r: r.isNotNull()
     )
-    return flagged.drop("_dup_id").withColumn("reasons", reasons)
+    return flagged.withColumn("reasons", reasons).drop("_dup_id")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions import split_topics
@@ -119,8 +119,7 @@ def requester_mix(dim: DataFrame) -> DataFrame:
     per_type = dim.groupBy("requester_type").agg(
         (F.count_distinct(e) + F.max(F.when(e.isNull(), 1).otherwise(0))).cast("long").alias("email_count")
     )
-    # The aggregate has one row per requester class, so a global window is tiny.
-    total = F.sum("email_count").over(Window.partitionBy())
+    total = per_type.agg(F.sum("email_count")).scalar()
     return per_type.select(
         "requester_type", "email_count", (F.col("email_count") / total).cast("double").alias("share")
     )

@@ -74,6 +74,14 @@ def stage_tickets(raw: DataFrame, internal_domains: Iterable[str] = INTERNAL_DOM
     return raw.select(_ticket_columns(raw, tuple(internal_domains)))
 
 
+def stage_tickets_keeping(
+    raw: DataFrame, keep: dict[str, str], internal_domains: Iterable[str] = INTERNAL_DOMAINS
+) -> DataFrame:
+    """Staged tickets plus raw columns carried along, renamed by ``keep`` (raw -> new name)."""
+    extra = [F.col(src).alias(dst) for src, dst in keep.items()]
+    return raw.select(*_ticket_columns(raw, tuple(internal_domains)), *extra)
+
+
 def stage_ticket_updates(raw: DataFrame, internal_domains: Iterable[str] = INTERNAL_DOMAINS) -> DataFrame:
     """Clean later export batches exactly like the main export, keeping ``exported_at``."""
     return raw.select(*_ticket_columns(raw, tuple(internal_domains)), F.col("exported_at"))

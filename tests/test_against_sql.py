@@ -40,3 +40,25 @@ def test_job_matches_sql(spark, sf001, duck001, name, job, sql):
     want = rows_of_duck(duck001, sql)
     assert got, f"{name} returned no rows"
     assert_same_rows(got, want, name)
+
+
+ANALYSIS = [
+    "dedupe_ticket_export", "duplicate_ticket_versions", "upsert_ticket_updates", "quarantine_bad_tickets",
+    "ticket_date_anomalies", "email_collisions", "label_email_conflicts", "label_partner_votes",
+    "unchecked_references", "unmatched_business_domains", "rm_workload", "kyc_status_ticket_rates",
+    "partner_scorecard", "fund_close_calendar", "dormant_investors", "entity_rm_partner_mismatch",
+    "shared_mailbox_candidates", "close_status_consistency", "internal_ticket_audit", "partner_daily_tickets",
+    "weekly_ticket_volume", "monthly_partner_summary", "ticket_load_by_weekday", "partner_resolution_provenance",
+    "resolution_by_priority", "ticket_backlog_daily", "close_window_overlap", "first_ticket_after_signup",
+    "signup_cohort_tickets", "requester_bursts", "ticket_spike_days", "top_tags_by_partner", "tag_pairs",
+    "investor_rank_within_partner", "open_ticket_aging", "close_pressure_index",
+]
+
+
+@pytest.mark.parametrize("name", ANALYSIS)
+def test_analysis_matches_sql(spark, sf001, duck001, name):
+    from deskpulse.plans import analysis, analysis_sql
+
+    got = rows_of_spark(getattr(analysis, name)(spark, sf001))
+    want = rows_of_duck(duck001, getattr(analysis_sql, name.upper() + "_SQL"))
+    assert_same_rows(got, want, name)
