@@ -4,8 +4,9 @@ Comparing every close with every ticket is a cross join whose cost grows with
 the product of the two tables. Both window edges are midnights, so the same
 counts come from day buckets instead:
 
-1. aggregate tickets by (partner, day) and by day (map-side combined, so a
-   busy partner collapses to one row per day before any shuffle);
+1. aggregate tickets by (partner, day) and by day in one rollup (map-side
+   combined, so a busy partner collapses to one row per day before any
+   shuffle);
 2. expand each close to the N days before it;
 3. equi-join on (partner, day) and on day, then sum per close.
 
@@ -78,7 +79,7 @@ def close_window_days(closes: DataFrame, window_days: int) -> DataFrame:
     )
 
 
-def _daily_counts_with_totals(fct: DataFrame) -> DataFrame:
+def daily_counts_with_totals(fct: DataFrame) -> DataFrame:
     """Per-partner day counts and all-partner day totals from one aggregate.
 
     A rollup over (day, partner) yields both levels in a single shuffle. Rows
@@ -107,6 +108,11 @@ def _daily_counts_with_totals(fct: DataFrame) -> DataFrame:
 
 def lookback_counts(closes: DataFrame, fct: DataFrame, window_days: int) -> DataFrame:
     """Per close_id, the five window counts (only closes with at least one window day)."""
+    return lookback_counts_from_daily(closes, daily_counts_with_totals(fct), window_days)
+
+
+def lookback_counts_from_daily(closes: DataFrame, daily: DataFrame, window_days: int) -> DataFrame:
+    """``lookback_counts`` over precomputed ``daily_counts_with_totals`` rows."""
     days = close_window_days(closes, window_days)
     scoped = days.select(
         "close_id",
@@ -118,7 +124,6 @@ def lookback_counts(closes: DataFrame, fct: DataFrame, window_days: int) -> Data
             )
         ).alias("_s"),
     ).select("close_id", "day", F.col("_s.scope").alias("scope"), F.col("_s.k").alias("k"))
-    daily = _daily_counts_with_totals(fct)
     joined = scoped.join(
         daily,
         (scoped.scope == daily._scope) & (scoped.k == daily._k) & (scoped.day == daily._day),
@@ -144,14 +149,17 @@ def ticket_volume_by_close(
     staged_partners: DataFrame,
     as_of: date,
     window_days: int = 30,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """One row per counted close with its look-back counts and days until the close.
 
     A ticket counts for every close whose window holds it. Empty windows, a
     NULL close date or no tickets at all give 0, never NULL or a missing close.
+    ``daily`` may pass stored ``daily_counts_with_totals`` rows instead of ``fct``.
     """
     closes = counted_closes(staged_closes)
-    counts = lookback_counts(closes, fct, window_days).withColumnRenamed("close_id", "_c_close_id")
+    daily = daily_counts_with_totals(fct) if daily is None else daily
+    counts = lookback_counts_from_daily(closes, daily, window_days).withColumnRenamed("close_id", "_c_close_id")
     partners = staged_partners.select(F.col("partner_id").alias("_p_partner_id"), "partner_name")
     out = closes.join(partners, closes.partner_id == partners._p_partner_id, "left").join(
         counts, closes.close_id == counts._c_close_id, "left"

@@ -21,15 +21,25 @@ from deskpulse.sources import Sources
 class SupportModels:
     """Staged relations and marts over one directory of exports."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        paths: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.settings = settings
-        self.sources = Sources(spark, source_dir)
+        self.sources = Sources(spark, source_dir, paths)
 
     # staging -------------------------------------------------------------
+    def staged_tickets_of(self, raw_tickets: DataFrame) -> DataFrame:
+        """Stage any DataFrame of raw ticket rows with these settings."""
+        return staging.stage_tickets(raw_tickets, self.settings.internal_domains)
+
     @cached_property
     def staged_tickets(self) -> DataFrame:
-        return staging.stage_tickets(self.sources.tickets, self.settings.internal_domains)
+        return self.staged_tickets_of(self.sources.tickets)
 
     @cached_property
     def staged_ticket_updates(self) -> DataFrame:

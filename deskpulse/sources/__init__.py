@@ -1,11 +1,12 @@
 """Sources and sinks: raw export readers, the label lookup, mart writers."""
 
-from deskpulse.sources.readers import Sources, read_label_map_csv, read_source
+from deskpulse.sources.readers import Sources, read_label_map_csv, read_source, source_path
 from deskpulse.sources.writers import new_run_dir, overwrite_partitions, publish_view, shared_work_dir, write_mart
 
 __all__ = [
     "Sources",
     "read_source",
+    "source_path",
     "read_label_map_csv",
     "publish_view",
     "write_mart",

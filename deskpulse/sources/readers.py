@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 from deskpulse.sources import schemas
 
 
-def _source_path(source_dir: str, name: str) -> str:
-    parquet = os.path.join(source_dir, f"{name}.parquet")
-    return parquet
+def source_path(source_dir: str, name: str) -> str:
+    """Where an export lives by default: ``<source_dir>/<name>.parquet`` (file or folder)."""
+    return os.path.join(source_dir, f"{name}.parquet")
 
 
 def _read_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
@@ -44,14 +44,15 @@ def _read_schema(spark: SparkSession, path: str, name: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str, path: str | None = None) -> DataFrame:
     """Scan one raw export with its explicit schema.
 
-    ``source_dir`` holds one ``<name>.parquet`` file or directory per export.
+    ``source_dir`` holds one ``<name>.parquet`` file or directory per export;
+    ``path`` overrides that location.
     """
     if name not in schemas.RAW_SCHEMAS:
         raise KeyError(f"unknown source {name!r}")
-    path = _source_path(source_dir, name)
+    path = path or source_path(source_dir, name)
     return spark.read.schema(_read_schema(spark, path, name)).parquet(path)
 
 
@@ -66,16 +67,20 @@ def read_label_map_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Sources:
-    """The six exports and the lookup, read lazily from one directory."""
+    """The exports and the lookup, read lazily from one directory.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``paths`` maps an export name to a location other than the default.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, paths: dict[str, str] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.paths = dict(paths or {})
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.RAW_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_source(self.spark, self.source_dir, name)
+            self._cache[name] = read_source(self.spark, self.source_dir, name, self.paths.get(name))
         return self._cache[name]
