@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, TICKET_PRIORITIES, TICKET_STATUSES, Settings
-from deskpulse.operators import activity, exports, platform, quality, reports, sketches, staging
+from deskpulse.operators import activity, changes, exports, forecast, platform, quality, reports, sketches, staging, topics
 from deskpulse.operators.lookback import partner_daily_counts
 from deskpulse.plans.models import SupportModels
 from deskpulse.sources import write_mart
@@ -288,3 +288,32 @@ def heavy_requesters_approx(
 ) -> DataFrame:
     """Requester emails raising at least one percent of external tickets."""
     return sketches.heavy_requesters(_m(spark, source_dir, settings).fct_tickets)
+
+
+# changes, forecasts and suggestions -------------------------------------------
+def dim_requesters_changes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Requester emails added, removed or reclassified once the update batches are merged in."""
+    m = _m(spark, source_dir, settings)
+    merged = exports.upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates).drop("exported_at")
+    after = m.requesters_for(m.staged_tickets_of(merged))
+    return changes.dimension_changes(
+        m.dim_requesters, after, "requester_email", ("requester_type", "requester_name")
+    )
+
+
+def ticket_volume_forecast(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Forecast 30-day pre-close load of upcoming closes from past closes' uplift."""
+    m = _m(spark, source_dir, settings)
+    return forecast.ticket_volume_forecast(
+        m.fct_ticket_volume_by_close, partner_daily_counts(m.fct_tickets), m.as_of, settings.window_days
+    )
+
+
+def ticket_topic_classifier(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Suggested topic for every external ticket, learned from tagged tickets' subjects.
+
+    Tickets whose id ends in 0 are held out of training, so the suggestions
+    on them measure the accuracy on unseen tickets.
+    """
+    fct = _m(spark, source_dir, settings).fct_tickets
+    return topics.suggest_topics(fct, reports.ticket_tags(fct), held_out=F.col("ticket_id") % 10 == 0)

@@ -40,3 +40,39 @@ MERGED_TICKET_VOLUME_BY_CLOSE_SQL = marts_sql.with_ctes(
 )
 
 MERGED_DIM_REQUESTERS_SQL = marts_sql.with_ctes(*MERGED_MART_CTES, select="SELECT * FROM dim_requesters")
+
+_BEFORE_CTES = [
+    marts_sql.STAGED_TICKETS_CTE,
+    marts_sql.STAGED_PARTNERS_CTE,
+    marts_sql.STAGED_RMS_CTE,
+    marts_sql.STAGED_INVESTORS_CTE,
+    marts_sql.STAGED_ENTITIES_CTE,
+    marts_sql.LATEST_NAME_CTE,
+    marts_sql.DIM_REQUESTERS_CTE,
+]
+_AFTER_CTES = [
+    MERGED_TICKETS_CTE,
+    "staged_after AS (" + marts_sql._staged_tickets_select("merged_tickets") + ")",
+    marts_sql.LATEST_NAME_CTE.replace("latest_requester_name AS", "latest_after AS").replace(
+        "FROM staged_tickets)", "FROM staged_after)"
+    ),
+    marts_sql.DIM_REQUESTERS_CTE.replace("dim_requesters AS", "dim_after AS").replace(
+        "FROM latest_requester_name fe", "FROM latest_after fe"
+    ),
+]
+
+DIM_REQUESTERS_CHANGES_SQL = marts_sql.with_ctes(
+    *_BEFORE_CTES,
+    *_AFTER_CTES,
+    """differing AS (
+    SELECT requester_email FROM (SELECT * FROM dim_requesters EXCEPT SELECT * FROM dim_after)
+    UNION SELECT requester_email FROM (SELECT * FROM dim_after EXCEPT SELECT * FROM dim_requesters))""",
+    select="""SELECT d.requester_email,
+       CASE WHEN b.k IS NULL THEN 'added' WHEN a.k IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.t AS old_requester_type, a.t AS new_requester_type, b.n AS old_requester_name, a.n AS new_requester_name
+FROM differing d
+LEFT JOIN (SELECT requester_email AS e, 1 AS k, max(requester_type) AS t, max(requester_name) AS n
+           FROM dim_requesters GROUP BY requester_email) b ON b.e IS NOT DISTINCT FROM d.requester_email
+LEFT JOIN (SELECT requester_email AS e, 1 AS k, max(requester_type) AS t, max(requester_name) AS n
+           FROM dim_after GROUP BY requester_email) a ON a.e IS NOT DISTINCT FROM d.requester_email""",
+)
