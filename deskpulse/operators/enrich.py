@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.config import INTERNAL_DOMAINS, PERSONAL_DOMAINS
 from deskpulse.functions import day_of_week_sunday0, month_start, week_start
 from deskpulse.operators.joins import bounded_broadcast
+from deskpulse.operators.resolve import attach_identity
 
 FCT_TICKET_COLUMNS = (
     "ticket_id",
@@ -47,35 +51,28 @@ def exclude_internal(staged_tickets: DataFrame) -> DataFrame:
 
 def fct_tickets(
     staged_tickets: DataFrame,
-    requesters: DataFrame,
+    identity: DataFrame,
     label_map: DataFrame,
     staged_partners: DataFrame,
-    broadcast_row_limit: int = 100_000,
+    internal_domains: Iterable[str] = INTERNAL_DOMAINS,
+    personal_domains: Iterable[str] = PERSONAL_DOMAINS,
+    broadcast_row_limit: int | None = 100_000,
 ) -> DataFrame:
-    """One row per external ticket (per requester row of its email).
+    """One row per external ticket (per requester identity of its email).
 
-    The partner comes from the email match when the requester has one
-    (``email_match``); otherwise from an exact lookup of the normalised label
-    (``label_fallback``), with the type taken from the partner table;
-    otherwise it stays NULL (``unresolved``). A label never overrides an
-    email-derived partner. A NULL email matches no requester.
+    ``identity`` is ``resolve.identity_by_email``: joining tickets to it gives
+    exactly the rows of joining them to the requester dimension, without
+    first aggregating every ticket by email. The partner comes from the email
+    match when the requester has one (``email_match``); otherwise from an
+    exact lookup of the normalised label (``label_fallback``), with the type
+    taken from the partner table; otherwise it stays NULL (``unresolved``). A
+    label never overrides an email-derived partner. A NULL email matches no
+    requester.
     """
     tickets = exclude_internal(staged_tickets)
-    req = requesters.select(
-        F.col("requester_email").alias("_r_email"),
-        "requester_type",
-        "investor_id",
-        "investor_name",
-        "rm_id",
-        "rm_name",
-        "entity_id",
-        "entity_type",
-        F.col("kyc_status").alias("investor_kyc_status"),
-        F.col("relationship_manager_id").alias("investor_rm_id"),
-        F.col("partner_id").alias("_r_partner_id"),
-        F.col("partner_name").alias("_r_partner_name"),
-        F.col("partner_type").alias("_r_partner_type"),
-    )
+    t = attach_identity(tickets, identity, internal_domains, personal_domains).withColumnRenamed(
+        "partner_id", "_r_partner_id"
+    ).withColumnRenamed("partner_name", "_r_partner_name").withColumnRenamed("partner_type", "_r_partner_type")
     labels = bounded_broadcast(
         label_map.select(
             F.col("partner_label_normalised").alias("_lm_label"),
@@ -90,8 +87,6 @@ def fct_tickets(
         ),
         broadcast_row_limit,
     )
-
-    t = tickets.join(req, tickets.requester_email == req._r_email, "left")
     # Fallback lookups apply only where the email gave no partner.
     t = t.join(labels, (t.partner_label_raw == labels._lm_label) & t._r_partner_id.isNull(), "left")
     t = t.join(partners, (t._lm_partner_id == partners._p_partner_id) & t._r_partner_id.isNull(), "left")
@@ -116,8 +111,8 @@ def fct_tickets(
         "rm_name",
         "entity_id",
         "entity_type",
-        "investor_kyc_status",
-        "investor_rm_id",
+        F.col("kyc_status").alias("investor_kyc_status"),
+        F.col("relationship_manager_id").alias("investor_rm_id"),
         F.coalesce("_r_partner_id", "_lm_partner_id").alias("partner_id"),
         F.coalesce("_r_partner_name", "_lm_partner_name").alias("partner_name"),
         F.coalesce("_r_partner_type", "_p_partner_type").alias("partner_type"),

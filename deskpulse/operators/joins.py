@@ -12,17 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table turns out to be.
+    large the table turns out to be. ``max_rows=None`` means the caller has
+    already decided (see ``broadcast_if_small``) and ``df`` is used as given.
     """
+    if max_rows is None:
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
+def broadcast_if_small(tables: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
+    """Check several lookups in one job; hint those with at most ``max_rows`` rows.
+
+    Each table contributes at most ``max_rows + 1`` rows to the count, so the
+    job is small whatever the tables' real sizes.
+    """
+    probes = [df.limit(max_rows + 1).select(F.lit(name).alias("_t")) for name, df in tables.items()]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    counts = {r["_t"]: r["n"] for r in union.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {
+        name: F.broadcast(df) if counts.get(name, 0) <= max_rows else df for name, df in tables.items()
+    }
+
+
 def prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename every column except ``keep`` to ``prefix + name``.
 

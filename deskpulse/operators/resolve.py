@@ -96,94 +96,131 @@ def investors_with_entities(staged_investors: DataFrame, staged_entities: DataFr
 
 
 def classify_requester(
-    investor_key: Column,
-    rm_key: Column,
+    is_investor: Column,
+    is_rm: Column,
     email: Column,
     internal_domains: Iterable[str],
     personal_domains: Iterable[str],
 ) -> Column:
     """First match wins: investor, relationship_manager, internal, unknown_personal, unknown_business."""
     return (
-        F.when(investor_key.isNotNull(), F.lit("investor"))
-        .when(rm_key.isNotNull(), F.lit("relationship_manager"))
+        F.when(F.coalesce(is_investor, F.lit(False)), F.lit("investor"))
+        .when(F.coalesce(is_rm, F.lit(False)), F.lit("relationship_manager"))
         .when(on_domains(email, internal_domains), F.lit("internal"))
         .when(on_domains(email, personal_domains), F.lit("unknown_personal"))
         .otherwise(F.lit("unknown_business"))
     )
 
 
-def dim_requesters(
-    staged_tickets: DataFrame,
+IDENTITY_COLUMNS = (
+    "investor_id",
+    "investor_name",
+    "entity_id",
+    "entity_type",
+    "kyc_status",
+    "relationship_manager_id",
+    "rm_id",
+    "rm_name",
+    "partner_id",
+    "partner_name",
+    "partner_type",
+)
+
+
+def identity_by_email(
     staged_investors: DataFrame,
     staged_entities: DataFrame,
     staged_rms: DataFrame,
     staged_partners: DataFrame,
-    internal_domains: Iterable[str] = INTERNAL_DOMAINS,
-    personal_domains: Iterable[str] = PERSONAL_DOMAINS,
-    broadcast_row_limit: int = 100_000,
+    broadcast_row_limit: int | None = 100_000,
 ) -> DataFrame:
-    """One row per ticket requester email (all tickets, internal included).
+    """Platform identities keyed by normalised email, in priority order.
 
-    An email shared by several investors gives one row per investor; without
-    an investor, one row per matching relationship manager. The partner comes
-    from the investor's entity, else from the relationship manager.
+    One row per investor with a non-NULL email; then one row per
+    relationship manager whose email no investor has. ``matched_as`` says
+    which. The partner is the investor's entity's partner, else the
+    adviser's; its name and type come from the partner table.
     """
-    emails = latest_requester_name(staged_tickets).select("requester_email", "requester_name")
-
-    inv = investors_with_entities(staged_investors, staged_entities).select(
-        F.col("email").alias("_inv_email"),
+    inv = investors_with_entities(staged_investors, staged_entities).where(F.col("email").isNotNull())
+    investors = inv.select(
+        F.col("email").alias("_id_email"),
+        F.lit("investor").alias("matched_as"),
         "investor_id",
         F.col("full_name").alias("investor_name"),
         "entity_id",
         "entity_type",
         "kyc_status",
         "relationship_manager_id",
-        "entity_partner_id",
+        F.lit(None).cast("string").alias("rm_id"),
+        F.lit(None).cast("string").alias("rm_name"),
+        F.col("entity_partner_id").alias("partner_id"),
     )
-    rms = staged_rms.select(
-        F.col("email").alias("_rm_email"),
+    taken = inv.select(F.col("email").alias("_taken")).distinct()
+    rms = staged_rms.where(F.col("email").isNotNull())
+    rms = rms.join(taken, rms.email == taken._taken, "left_anti").select(
+        F.col("email").alias("_id_email"),
+        F.lit("relationship_manager").alias("matched_as"),
+        *[F.lit(None).cast("string").alias(c) for c in
+          ("investor_id", "investor_name", "entity_id", "entity_type", "kyc_status", "relationship_manager_id")],
         "rm_id",
         "rm_name",
-        F.col("partner_id").alias("rm_partner_id"),
+        "partner_id",
     )
     partners = bounded_broadcast(
-        staged_partners.select(
-            F.col("partner_id").alias("_p_partner_id"),
-            "partner_name",
-            "partner_type",
-        ),
+        staged_partners.select(F.col("partner_id").alias("_p_partner_id"), "partner_name", "partner_type"),
         broadcast_row_limit,
     )
+    ids = investors.unionByName(rms)
+    return ids.join(partners, ids.partner_id == partners._p_partner_id, "left").drop("_p_partner_id")
 
-    with_inv = emails.join(inv, emails.requester_email == inv._inv_email, "left")
-    # The relationship-manager match applies only where no investor matched;
-    # the guard belongs in the join condition, where it cannot drop rows.
-    with_rm = with_inv.join(
-        rms, (with_inv.requester_email == rms._rm_email) & with_inv._inv_email.isNull(), "left"
+
+def attach_identity(
+    df: DataFrame,
+    identity: DataFrame,
+    internal_domains: Iterable[str],
+    personal_domains: Iterable[str],
+    email_col: str = "requester_email",
+) -> DataFrame:
+    """Left-join identities on the email and classify the requester.
+
+    Rows multiply once per matching identity. An unmatched non-NULL email is
+    classified by its domain; a NULL email matches nothing and gets a NULL
+    class.
+    """
+    joined = df.join(identity, df[email_col] == identity._id_email, "left")
+    email = F.col(email_col)
+    rtype = F.when(email.isNull(), F.lit(None).cast("string")).otherwise(
+        classify_requester(
+            F.col("matched_as") == "investor",
+            F.col("matched_as") == "relationship_manager",
+            email,
+            tuple(internal_domains),
+            tuple(personal_domains),
+        )
     )
-    partner_id = F.coalesce(F.col("entity_partner_id"), F.col("rm_partner_id"))
-    keyed = with_rm.withColumn("partner_id", partner_id)
-    resolved = keyed.join(partners, keyed.partner_id == partners._p_partner_id, "left")
+    return joined.withColumn("requester_type", rtype).drop("_id_email", "matched_as")
+
+
+def dim_requesters(
+    staged_tickets: DataFrame,
+    identity: DataFrame,
+    internal_domains: Iterable[str] = INTERNAL_DOMAINS,
+    personal_domains: Iterable[str] = PERSONAL_DOMAINS,
+) -> DataFrame:
+    """One row per ticket requester email (all tickets, internal included).
 
+    An email shared by several investors gives one row per investor; without
+    an investor, one row per matching relationship manager. ``identity`` is
+    ``identity_by_email``. The NULL email is one requester, classified
+    ``unknown_business``.
+    """
+    emails = latest_requester_name(staged_tickets).select("requester_email", "requester_name")
+    resolved = attach_identity(emails, identity, internal_domains, personal_domains)
+    null_email = F.col("requester_email").isNull()
     return resolved.select(
         "requester_email",
         "requester_name",
-        classify_requester(
-            F.col("_inv_email"),
-            F.col("_rm_email"),
-            F.col("requester_email"),
-            tuple(internal_domains),
-            tuple(personal_domains),
-        ).alias("requester_type"),
-        "investor_id",
-        "investor_name",
-        "entity_id",
-        "entity_type",
-        "kyc_status",
-        "relationship_manager_id",
-        "rm_id",
-        "rm_name",
-        "partner_id",
-        "partner_name",
-        "partner_type",
+        F.when(null_email, F.lit("unknown_business")).otherwise(F.col("requester_type")).alias("requester_type"),
+        *IDENTITY_COLUMNS[:8],
+        *IDENTITY_COLUMNS[8:],
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.operators import enrich, lookback, resolve, staging
+from deskpulse.operators.joins import broadcast_if_small
 from deskpulse.sources import Sources
 
 
@@ -69,24 +70,39 @@ class SupportModels:
     def label_map(self) -> DataFrame:
         return self.sources.partner_label_map
 
+    @cached_property
+    def _lookups(self) -> dict[str, DataFrame]:
+        """Partners and the label lookup, broadcast-hinted after one size check."""
+        return broadcast_if_small(
+            {"partners": self.staged_partners, "label_map": self.label_map}, self.settings.broadcast_row_limit
+        )
+
     # marts ---------------------------------------------------------------
-    def requesters_for(self, staged_tickets: DataFrame) -> DataFrame:
-        s = self.settings
-        return resolve.dim_requesters(
-            staged_tickets,
+    @cached_property
+    def identity(self) -> DataFrame:
+        """Platform identities keyed by email (investors first, then advisers)."""
+        return resolve.identity_by_email(
             self.staged_investors,
             self.staged_entities,
             self.staged_relationship_managers,
-            self.staged_partners,
-            s.internal_domains,
-            s.personal_domains,
-            s.broadcast_row_limit,
+            self._lookups["partners"],
+            broadcast_row_limit=None,
         )
 
-    def fct_for(self, staged_tickets: DataFrame, requesters: DataFrame | None = None) -> DataFrame:
-        requesters = self.requesters_for(staged_tickets) if requesters is None else requesters
+    def requesters_for(self, staged_tickets: DataFrame) -> DataFrame:
+        s = self.settings
+        return resolve.dim_requesters(staged_tickets, self.identity, s.internal_domains, s.personal_domains)
+
+    def fct_for(self, staged_tickets: DataFrame) -> DataFrame:
+        s = self.settings
         return enrich.fct_tickets(
-            staged_tickets, requesters, self.label_map, self.staged_partners, self.settings.broadcast_row_limit
+            staged_tickets,
+            self.identity,
+            self._lookups["label_map"],
+            self._lookups["partners"],
+            s.internal_domains,
+            s.personal_domains,
+            broadcast_row_limit=None,
         )
 
     @cached_property
@@ -95,7 +111,7 @@ class SupportModels:
 
     @cached_property
     def fct_tickets(self) -> DataFrame:
-        return self.fct_for(self.staged_tickets, self.dim_requesters)
+        return self.fct_for(self.staged_tickets)
 
     @cached_property
     def partner_daily(self) -> DataFrame:

@@ -115,7 +115,7 @@ def publish_marts(models: SupportModels, output_dir: str) -> PublishedMarts:
     """Build the three marts in dependency order, writing each before the next."""
     relations = staged_relations(models)
     dim = write_mart(models.dim_requesters, os.path.join(output_dir, "dim_requesters"))
-    fct_plan = models.fct_for(models.staged_tickets, dim)
+    fct_plan = models.fct_for(models.staged_tickets)
     fct_path = os.path.join(output_dir, "fct_tickets")
     fct_plan.write.mode("overwrite").partitionBy(*FCT_PARTITIONS).parquet(fct_path)
     fct = models.spark.read.schema(fct_plan.schema).parquet(fct_path).select(*fct_plan.columns)
