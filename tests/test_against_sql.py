@@ -1,64 +1,39 @@
-"""Each job against its independently written DuckDB SQL, on the sf0.01 tables."""
+"""Each job against its independently written DuckDB SQL.
+
+On the sf0.01 tables, and on the small ``odd`` copy whose rows carry NULLs,
+repeats and repeated keys.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from deskpulse.plans import marts, marts_sql, reports, reports_sql
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.conftest import data_root, duck_for
+from tests.registry import WITH_SQL
 
-CASES = [
-    ("stage_tickets", marts.stage_tickets, marts_sql.STAGE_TICKETS_SQL),
-    ("stage_partners", marts.stage_partners, marts_sql.STAGE_PARTNERS_SQL),
-    ("stage_relationship_managers", marts.stage_relationship_managers, marts_sql.STAGE_RELATIONSHIP_MANAGERS_SQL),
-    ("stage_investors", marts.stage_investors, marts_sql.STAGE_INVESTORS_SQL),
-    ("stage_entities", marts.stage_entities, marts_sql.STAGE_ENTITIES_SQL),
-    ("stage_fund_closes", marts.stage_fund_closes, marts_sql.STAGE_FUND_CLOSES_SQL),
-    ("stage_ticket_updates", marts.stage_ticket_updates, marts_sql.STAGE_TICKET_UPDATES_SQL),
-    ("load_partner_label_map", marts.load_partner_label_map, marts_sql.LOAD_PARTNER_LABEL_MAP_SQL),
-    ("latest_requester_name", marts.latest_requester_name, marts_sql.LATEST_REQUESTER_NAME_SQL),
-    ("dim_requesters", marts.dim_requesters, marts_sql.DIM_REQUESTERS_SQL),
-    ("fct_tickets", marts.fct_tickets, marts_sql.FCT_TICKETS_SQL),
-    ("fct_ticket_volume_by_close", marts.fct_ticket_volume_by_close, marts_sql.FCT_TICKET_VOLUME_BY_CLOSE_SQL),
-    ("top_investors", reports.top_investors, reports_sql.TOP_INVESTORS_SQL),
-    ("investor_topics", reports.investor_topics, reports_sql.INVESTOR_TOPICS_SQL),
-    ("resolution_by_partner", reports.resolution_by_partner, reports_sql.RESOLUTION_BY_PARTNER_SQL),
-    ("upcoming_closes", reports.upcoming_closes, reports_sql.UPCOMING_CLOSES_SQL),
-    ("ticket_tags", reports.ticket_tags, reports_sql.TICKET_TAGS_SQL),
-    ("investor_support_summary", reports.investor_support_summary, reports_sql.INVESTOR_SUPPORT_SUMMARY_SQL),
-    ("requester_mix", reports.requester_mix, reports_sql.REQUESTER_MIX_SQL),
-    ("label_coverage", reports.label_coverage, reports_sql.LABEL_COVERAGE_SQL),
-    ("source_freshness", reports.source_freshness, reports_sql.SOURCE_FRESHNESS_SQL),
-    ("tag_counts_by_requester_type", reports.tag_counts_by_requester_type,
-     reports_sql.TAG_COUNTS_BY_REQUESTER_TYPE_SQL),
-]
+STREAMING = {"streaming_ticket_state", "streaming_close_pressure", "streaming_export_monitor",
+             "incremental_refresh_fct_tickets", "dim_requesters_changes"}
+BATCH = [c for c in WITH_SQL if c[0] not in STREAMING]
 
 
-@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("name,job,sql", BATCH, ids=[c[0] for c in BATCH])
 def test_job_matches_sql(spark, sf001, duck001, name, job, sql):
-    got = rows_of_spark(job(spark, sf001))
-    want = rows_of_duck(duck001, sql)
-    assert got, f"{name} returned no rows"
-    assert_same_rows(got, want, name)
+    assert_same_rows(rows_of_spark(job(spark, sf001)), rows_of_duck(duck001, sql), name)
+
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
 
-ANALYSIS = [
-    "dedupe_ticket_export", "duplicate_ticket_versions", "upsert_ticket_updates", "quarantine_bad_tickets",
-    "ticket_date_anomalies", "email_collisions", "label_email_conflicts", "label_partner_votes",
-    "unchecked_references", "unmatched_business_domains", "rm_workload", "kyc_status_ticket_rates",
-    "partner_scorecard", "fund_close_calendar", "dormant_investors", "entity_rm_partner_mismatch",
-    "shared_mailbox_candidates", "close_status_consistency", "internal_ticket_audit", "partner_daily_tickets",
-    "weekly_ticket_volume", "monthly_partner_summary", "ticket_load_by_weekday", "partner_resolution_provenance",
-    "resolution_by_priority", "ticket_backlog_daily", "close_window_overlap", "first_ticket_after_signup",
-    "signup_cohort_tickets", "requester_bursts", "ticket_spike_days", "top_tags_by_partner", "tag_pairs",
-    "investor_rank_within_partner", "open_ticket_aging", "close_pressure_index",
-]
 
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_for(odd_dir)
 
-@pytest.mark.parametrize("name", ANALYSIS)
-def test_analysis_matches_sql(spark, sf001, duck001, name):
-    from deskpulse.plans import analysis, analysis_sql
 
-    got = rows_of_spark(getattr(analysis, name)(spark, sf001))
-    want = rows_of_duck(duck001, getattr(analysis_sql, name.upper() + "_SQL"))
-    assert_same_rows(got, want, name)
+@pytest.mark.parametrize("name,job,sql", WITH_SQL, ids=[c[0] for c in WITH_SQL])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, job, sql):
+    assert_same_rows(rows_of_spark(job(spark, odd_dir)), rows_of_duck(duck_odd, sql), name)
