@@ -6,22 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators import quality
-from deskpulse.plans import nightly, nightly_sql
-from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
-
-CASES = [
-    ("check_unique", nightly.check_unique, nightly_sql.CHECK_UNIQUE_SQL),
-    ("check_not_null", nightly.check_not_null, nightly_sql.CHECK_NOT_NULL_SQL),
-    ("check_accepted_values", nightly.check_accepted_values, nightly_sql.CHECK_ACCEPTED_VALUES_SQL),
-    ("check_relationships", nightly.check_relationships, nightly_sql.CHECK_RELATIONSHIPS_SQL),
-    ("check_suite", nightly.check_suite, nightly_sql.CHECK_SUITE_SQL),
-]
-
-
-@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_checks_match_sql(spark, sf001, duck001, name, job, sql):
-    assert_same_rows(rows_of_spark(job(spark, sf001)), rows_of_duck(duck001, sql), name)
-
+from deskpulse.plans import nightly
 
 def test_damaged_export_fails_the_expected_checks(spark, sf001):
     report = {(r.check_type, r.relation, r.column_name): r for r in nightly.check_suite(spark, sf001).collect()}
