@@ -55,6 +55,10 @@ class Settings:
     upcoming_horizon_days: int = 60
     # Lookup tables larger than this many rows are joined without a broadcast.
     broadcast_row_limit: int = 100_000
+    # A requester email with at least this share of ticket rows is spread over
+    # ``hot_key_salts`` tasks when tickets are joined to identities.
+    hot_key_share: float = 0.01
+    hot_key_salts: int = 32
 
     def __post_init__(self) -> None:
         if self.window_days < 1:

@@ -57,6 +57,8 @@ def fct_tickets(
     internal_domains: Iterable[str] = INTERNAL_DOMAINS,
     personal_domains: Iterable[str] = PERSONAL_DOMAINS,
     broadcast_row_limit: int | None = 100_000,
+    hot_emails: list | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """One row per external ticket (per requester identity of its email).
 
@@ -67,10 +69,13 @@ def fct_tickets(
     exact lookup of the normalised label (``label_fallback``), with the type
     taken from the partner table; otherwise it stays NULL (``unresolved``). A
     label never overrides an email-derived partner. A NULL email matches no
-    requester.
+    requester. Tickets of ``hot_emails`` are spread over ``salts`` join tasks.
     """
     tickets = exclude_internal(staged_tickets)
-    t = attach_identity(tickets, identity, internal_domains, personal_domains).withColumnRenamed(
+    t = attach_identity(
+        tickets, identity, internal_domains, personal_domains,
+        hot_emails=hot_emails, salts=salts, salt_from=list(tickets.columns),
+    ).withColumnRenamed(
         "partner_id", "_r_partner_id"
     ).withColumnRenamed("partner_name", "_r_partner_name").withColumnRenamed("partner_type", "_r_partner_type")
     labels = bounded_broadcast(

@@ -42,6 +42,54 @@ def broadcast_if_small(tables: dict[str, DataFrame], max_rows: int) -> dict[str,
     }
 
 
+def hot_keys(
+    df: DataFrame, key: str, min_share: float, sample_fraction: float = 0.01, max_keys: int = 1000
+) -> list:
+    """Keys holding at least ``min_share`` of the non-NULL rows, estimated on a seeded sample.
+
+    The estimate only chooses how to join (see ``salted_left_join``); it never
+    changes a result. At most ``max_keys`` keys come back to the driver.
+    """
+    sample = df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).sample(
+        fraction=sample_fraction, seed=17
+    )
+    total = sample.agg(F.count(F.lit(1))).scalar()
+    counts = sample.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where((F.col("_n") >= total * F.lit(min_share)) & (F.col("_n") >= 2))
+    return [r["_k"] for r in hot.orderBy(F.desc("_n")).limit(max_keys).collect()]
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    hot: list,
+    salts: int,
+    salt_from: list[str],
+) -> DataFrame:
+    """Left outer equi-join that spreads the rows of hot keys over ``salts`` tasks.
+
+    Left rows of a hot key get a salt from a hash of ``salt_from`` columns
+    (deterministic, so a retried task salts the same way); right rows of a hot
+    key are repeated once per salt. Other keys join on salt 0 as usual. The
+    result is exactly the plain left join's.
+    """
+    if not hot or salts <= 1:
+        return left.join(right, left[left_key] == right[right_key], "left")
+    left_hot = F.coalesce(F.col(left_key).isin(*hot), F.lit(False))
+    salted_left = left.withColumn(
+        "_salt", F.when(left_hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(salts))).otherwise(0)
+    )
+    right_hot = F.coalesce(F.col(right_key).isin(*hot), F.lit(False))
+    salted_right = right.withColumn(
+        "_rsalt",
+        F.explode(F.when(right_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    cond = (salted_left[left_key] == salted_right[right_key]) & (salted_left._salt == salted_right._rsalt)
+    return salted_left.join(salted_right, cond, "left").drop("_salt", "_rsalt")
+
+
 def prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename every column except ``keep`` to ``prefix + name``.
 

@@ -4,7 +4,7 @@ Comparing every close with every ticket is a cross join whose cost grows with
 the product of the two tables. Both window edges are midnights, so the same
 counts come from day buckets instead:
 
-1. aggregate tickets by (partner, day) and by day in one rollup (map-side
+1. aggregate tickets by (partner, day) and by day in one grouping-sets pass (map-side
    combined, so a busy partner collapses to one row per day before any
    shuffle);
 2. expand each close to the N days before it;
@@ -82,20 +82,21 @@ def close_window_days(closes: DataFrame, window_days: int) -> DataFrame:
 def daily_counts_with_totals(fct: DataFrame) -> DataFrame:
     """Per-partner day counts and all-partner day totals from one aggregate.
 
-    A rollup over (day, partner) yields both levels in a single shuffle. Rows
+    Grouping sets (day, partner) and (day) yield both levels in one shuffle. Rows
     carry a ``scope`` ('partner' or 'all') and a join key ``k``: the partner id
     for partner rows (NULL never joins) and '' for day totals.
     """
     rtype = F.col("requester_type")
-    agg = fct.rollup(F.col("created_at").cast("date").alias("day"), F.col("partner_id")).agg(
-        F.grouping_id().alias("_gid"),
+    days = fct.withColumn("day", F.col("created_at").cast("date"))
+    agg = days.groupingSets([["day", "partner_id"], ["day"]], "day", "partner_id").agg(
+        F.grouping("partner_id").alias("_total"),
         F.count(F.lit(1)).alias("ticket_rows"),
         F.count_if(rtype == "investor").alias("investor_rows"),
         F.count_if(rtype == "relationship_manager").alias("rm_rows"),
         F.count_if(F.col("priority").isin(*HIGH_PRIORITIES)).alias("high_priority_rows"),
     )
-    is_partner = F.col("_gid") == F.lit(0)
-    return agg.where(F.col("_gid") <= F.lit(1)).select(
+    is_partner = F.col("_total") == F.lit(0)
+    return agg.select(
         F.when(is_partner, F.lit("partner")).otherwise(F.lit("all")).alias("_scope"),
         F.when(is_partner, F.col("partner_id")).otherwise(F.lit("")).alias("_k"),
         F.col("day").alias("_day"),

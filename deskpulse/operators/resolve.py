@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import INTERNAL_DOMAINS, PERSONAL_DOMAINS
 from deskpulse.functions import on_domains
-from deskpulse.operators.joins import bounded_broadcast
+from deskpulse.operators.joins import bounded_broadcast, salted_left_join
 
 DIM_REQUESTER_COLUMNS = (
     "requester_email",
@@ -180,14 +180,20 @@ def attach_identity(
     internal_domains: Iterable[str],
     personal_domains: Iterable[str],
     email_col: str = "requester_email",
+    hot_emails: list | None = None,
+    salts: int = 1,
+    salt_from: list[str] | None = None,
 ) -> DataFrame:
     """Left-join identities on the email and classify the requester.
 
     Rows multiply once per matching identity. An unmatched non-NULL email is
     classified by its domain; a NULL email matches nothing and gets a NULL
-    class.
+    class. Rows of ``hot_emails`` (mailboxes with a large share of rows) are
+    spread over ``salts`` join tasks.
     """
-    joined = df.join(identity, df[email_col] == identity._id_email, "left")
+    joined = salted_left_join(
+        df, identity, email_col, "_id_email", hot_emails or [], salts, salt_from or df.columns
+    )
     email = F.col(email_col)
     rtype = F.when(email.isNull(), F.lit(None).cast("string")).otherwise(
         classify_requester(

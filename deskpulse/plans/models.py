@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.operators import enrich, lookback, resolve, staging
-from deskpulse.operators.joins import broadcast_if_small
+from deskpulse.operators.joins import broadcast_if_small, hot_keys
 from deskpulse.sources import Sources
 
 
@@ -95,6 +95,9 @@ class SupportModels:
 
     def fct_for(self, staged_tickets: DataFrame) -> DataFrame:
         s = self.settings
+        hot = []
+        if s.hot_key_salts > 1:
+            hot = hot_keys(enrich.exclude_internal(staged_tickets), "requester_email", s.hot_key_share)
         return enrich.fct_tickets(
             staged_tickets,
             self.identity,
@@ -103,6 +106,8 @@ class SupportModels:
             s.internal_domains,
             s.personal_domains,
             broadcast_row_limit=None,
+            hot_emails=hot,
+            salts=s.hot_key_salts,
         )
 
     @cached_property
