@@ -134,13 +134,45 @@ def _violation_count(check: Check, relations: Mapping[str, DataFrame]) -> DataFr
     )
 
 
+def _column_check_counts(checks: Sequence[Check], df: DataFrame, relation: str) -> DataFrame:
+    """Violation counts of a relation's not-null and allowed-value checks, in one pass."""
+    aggs = []
+    for i, c in enumerate(checks):
+        col = F.col(c.column)
+        bad = col.isNull() if c.check_type == "not_null" else col.isNotNull() & ~col.isin(*c.values)
+        aggs.append(F.count_if(bad).alias(f"_v{i}"))
+    counts = df.agg(*aggs)
+    rows = F.array(*[
+        F.struct(
+            F.lit(c.check_type).alias("check_type"),
+            F.lit(c.column).alias("column_name"),
+            F.col(f"_v{i}").cast("long").alias("violations"),
+        )
+        for i, c in enumerate(checks)
+    ])
+    return counts.select(F.explode(rows).alias("_c")).select(
+        F.col("_c.check_type").alias("check_type"),
+        F.lit(relation).alias("relation"),
+        F.col("_c.column_name").alias("column_name"),
+        F.col("_c.violations").alias("violations"),
+    )
+
+
 def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: its violation count and whether it passed.
 
-    Each check is an aggregate without grouping, so it yields exactly one row
-    even when nothing is wrong.
+    Not-null and allowed-value checks of one relation share a single
+    aggregate pass; unique and relationship checks each group their column.
+    Every check yields exactly one row even when nothing is wrong.
     """
-    frames = [_violation_count(c, relations) for c in checks]
+    frames = []
+    per_relation: dict[str, list[Check]] = {}
+    for c in checks:
+        if c.check_type in ("not_null", "accepted_values"):
+            per_relation.setdefault(c.relation, []).append(c)
+        else:
+            frames.append(_violation_count(c, relations))
+    frames += [_column_check_counts(cs, relations[r], r) for r, cs in per_relation.items()]
     return _union(frames).withColumn("passed", F.col("violations") == F.lit(0))
 
 
