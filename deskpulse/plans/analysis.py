@@ -37,6 +37,18 @@ def upsert_ticket_updates(spark: SparkSession, source_dir: str, settings: Settin
     return exports.upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates)
 
 
+def publish_merged_tickets(
+    spark: SparkSession, source_dir: str, output_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Write the merged ticket table to ``output_dir`` and return it read back.
+
+    The merge keeps the newest exported version per ticket, so it does not
+    depend on batch order, and the table is replaced in full: running the job
+    again after a stop, or twice, leaves the same table.
+    """
+    return write_mart(upsert_ticket_updates(spark, source_dir, settings), output_dir)
+
+
 def _flagged_tickets(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
     staged = _m(spark, source_dir, settings).staged_tickets
     return quality.quarantine_reasons(staged, TICKET_STATUSES, TICKET_PRIORITIES)
