@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.operators import quality
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import publish_view
+from deskpulse.sources import new_run_dir, publish_view, read_label_map_csv
 
 
 def stage_tickets(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -86,3 +86,26 @@ def fct_ticket_volume_by_close(
 ) -> DataFrame:
     """One row per counted fund close with its 30-day look-back ticket counts."""
     return SupportModels(spark, source_dir, settings).fct_ticket_volume_by_close
+
+
+def label_map_csv(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The label lookup as a hand-kept CSV file with a header, loaded with its explicit schema.
+
+    The CSV is first written from the stored lookup (as a person editing it
+    would keep it), then read back and validated like the Parquet lookup.
+    """
+    lookup = SupportModels(spark, source_dir, settings).label_map
+    path = new_run_dir(spark, "label_map_csv")
+    lookup.coalesce(1).write.option("header", True).csv(path)
+    loaded = read_label_map_csv(spark, path)
+    quality.require_valid_lookup(loaded)
+    return loaded
+
+
+def mart_roundtrip(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The ticket mart written in full, partitioned by month, and scanned back from storage."""
+    m = SupportModels(spark, source_dir, settings)
+    fct = m.fct_tickets
+    path = new_run_dir(spark, "mart_roundtrip")
+    fct.write.mode("overwrite").partitionBy("ticket_month").parquet(path)
+    return spark.read.schema(fct.schema).parquet(path).select(*fct.columns)

@@ -48,6 +48,8 @@ WITH_SQL = (
         "close_pressure_index",
     ])
     + [("dim_requesters_changes", analysis.dim_requesters_changes, incremental_sql.DIM_REQUESTERS_CHANGES_SQL)]
+    + [("label_map_csv", marts.label_map_csv, marts_sql.LOAD_PARTNER_LABEL_MAP_SQL),
+       ("mart_roundtrip", marts.mart_roundtrip, marts_sql.FCT_TICKETS_SQL)]
     + _pairs(incremental, incremental_sql, ["incremental_refresh_fct_tickets"])
     + _pairs(state, streaming_sql, ["streaming_ticket_state", "streaming_close_pressure"])
     + _pairs(monitor, streaming_sql, ["streaming_export_monitor"])

@@ -15,7 +15,7 @@ from tests.conftest import data_root, duck_for
 from tests.registry import WITH_SQL
 
 STREAMING = {"streaming_ticket_state", "streaming_close_pressure", "streaming_export_monitor",
-             "incremental_refresh_fct_tickets", "dim_requesters_changes"}
+             "incremental_refresh_fct_tickets", "dim_requesters_changes", "label_map_csv", "mart_roundtrip"}
 BATCH = [c for c in WITH_SQL if c[0] not in STREAMING]
 
 

@@ -9,7 +9,7 @@ from tests.registry import WITH_SQL
 
 WRITES_TABLES = {"check_unique", "check_not_null", "check_accepted_values", "check_suite",
                  "incremental_refresh_fct_tickets", "streaming_ticket_state", "streaming_close_pressure",
-                 "streaming_export_monitor"}
+                 "streaming_export_monitor", "label_map_csv", "mart_roundtrip"}
 JOBS = [(n, j) for n, j, _ in WITH_SQL if n not in WRITES_TABLES] + [
     ("resolution_percentiles_approx", analysis.resolution_percentiles_approx),
     ("distinct_requesters_approx", analysis.distinct_requesters_approx),
