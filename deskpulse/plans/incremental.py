@@ -81,6 +81,8 @@ class FctTicketsMart:
         self.fingerprint_path = os.path.join(mart_dir, "platform_fingerprint")
         self._fct_schema = None
         self._state_schema = None
+        # Whether the last applied batch left a month without rows.
+        self.last_batch_emptied_a_month = False
 
     # building blocks -----------------------------------------------------
     def fct_of(self, state_rows: DataFrame) -> DataFrame:
@@ -171,6 +173,18 @@ class FctTicketsMart:
         month_state_path = os.path.join(changes_path, "month_state")
         month_state.write.partitionBy(MONTH).parquet(month_state_path)
         month_state = self.read_state(month_state_path)
+        emptied = months.join(month_state.select(MONTH).distinct(), MONTH, "left_anti").limit(1).count() > 0
+        self.last_batch_emptied_a_month = emptied
+        if emptied:
+            # A month lost all its rows; partition overwrite cannot empty it, so the
+            # whole state is replaced from a staged copy and the mart rebuilt.
+            full_path = os.path.join(changes_path, "full_state")
+            rest = state.join(ids, state.ticket_id == ids._id, "left_anti").select(*STATE_COLUMNS, MONTH)
+            rest.unionByName(new_rows.select(*STATE_COLUMNS, MONTH)).write.partitionBy(MONTH).parquet(full_path)
+            self.read_state(full_path).write.mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
+            if rewrite_mart:
+                self.rebuild_from_state()
+            return months
         if rewrite_mart:
             overwrite_partitions(self.fct_of(month_state), self.mart_path, (MONTH,))
         overwrite_partitions(month_state.select(*STATE_COLUMNS, MONTH), self.state_path, (MONTH,))

@@ -92,8 +92,14 @@ class StreamingTicketState:
         months = self.mart.apply(batch, with_mart=with_mart)
         if not with_mart:
             return
-        daily = self._daily_of(self.mart.read_mart_months(months))
-        overwrite_partitions(daily, self.daily_path, (MONTH,))
+        if self.mart.last_batch_emptied_a_month:
+            # Partition overwrite cannot empty a month: rebuild the daily rows from the mart.
+            self._daily_of(self.mart.read_mart()).write.mode("overwrite").partitionBy(MONTH).parquet(
+                self.daily_path
+            )
+        else:
+            daily = self._daily_of(self.mart.read_mart_months(months))
+            overwrite_partitions(daily, self.daily_path, (MONTH,))
         self._write_volume()
 
     def run(self, max_files_per_trigger: int | None = None) -> None:

@@ -91,3 +91,25 @@ def test_incremental_refresh_equals_rebuild_and_rerun_is_stable(spark, sf0001, w
     assert_same_rows(rows_of_spark(mart.read_mart()), want, "refreshed mart")
     mart.apply(updates)
     assert_same_rows(rows_of_spark(mart.read_mart()), want, "mart after rerun")
+
+
+def test_refresh_empties_a_month_a_ticket_left(spark, work_dir):
+    import datetime as dt
+
+    from deskpulse.sources.schemas import RAW_SCHEMAS
+
+    src = os.path.join(work_dir, "src")
+    # Made-up rows: ticket 1 alone in January 2025 moves to March; ticket 2 stays in February.
+    tickets = [(1, "a@x.example", "A", "s", "open", "low", 45673.0, None, None, None),
+               (2, "b@x.example", "B", "s", "open", "low", 45700.0, None, None, None)]
+    updates = [(1, "a@x.example", "A", "s", "open", "low", 45720.0, None, None, None, dt.datetime(2025, 4, 1))]
+    empty = {"partners": [], "entities": [], "investors": [], "relationship_managers": [],
+             "partner_label_map": [], "fund_closes": []}
+    for name, rows in {"tickets": tickets, "ticket_updates": updates, **empty}.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(os.path.join(src, f"{name}.parquet"))
+    mart = incremental.FctTicketsMart(spark, src, os.path.join(work_dir, "mart"))
+    mart.build()
+    mart.apply(mart.models.sources.ticket_updates)
+    months = sorted((r.ticket_id, r.ticket_month.month) for r in mart.read_mart().collect())
+    assert months == [(1, 3), (2, 2)]
+    assert sorted(r.ticket_id for r in mart.read_state().collect()) == [1, 2]
