@@ -14,9 +14,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.config import HIGH_PRIORITIES
 from deskpulse.functions import month_start, months_between_starts
-from deskpulse.operators.lookback import close_window_days, counted_closes, partner_daily_counts
+from deskpulse.operators.lookback import close_window_days, counted_closes
 
 
 def _rows(name: str) -> Column:
@@ -331,12 +330,7 @@ def close_pressure_index(volume: DataFrame, fct: DataFrame) -> DataFrame:
     )
 
 
-def high_priority(c: Column) -> Column:
-    return F.coalesce(c.isin(*HIGH_PRIORITIES), F.lit(False))
-
-
 __all__ = [
-    "partner_daily_counts",
     "weekly_ticket_volume",
     "monthly_partner_summary",
     "ticket_load_by_weekday",

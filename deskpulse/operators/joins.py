@@ -89,11 +89,3 @@ def salted_left_join(
     cond = (salted_left[left_key] == salted_right[right_key]) & (salted_left._salt == salted_right._rsalt)
     return salted_left.join(salted_right, cond, "left").drop("_salt", "_rsalt")
 
-
-def prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Rename every column except ``keep`` to ``prefix + name``.
-
-    Lookups share column names such as ``partner_id`` and ``email``; giving
-    each side its own names keeps joins unambiguous.
-    """
-    return df.select([F.col(c) if c in keep else F.col(c).alias(prefix + c) for c in df.columns])

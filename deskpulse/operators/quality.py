@@ -19,12 +19,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-UNIQUE_COLUMNS = ("relation", "column_name", "value", "occurrences")
-NOT_NULL_COLUMNS = ("relation", "column_name", "null_rows")
-VALUE_COLUMNS = ("relation", "column_name", "value", "rows")
-SUITE_COLUMNS = ("check_type", "relation", "column_name", "violations", "passed")
-
-
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.config import HIGH_PRIORITIES, INTERNAL_DOMAINS, RESOLVED_STATUSES
+from deskpulse.config import INTERNAL_DOMAINS, RESOLVED_STATUSES
 from deskpulse.functions import (
     blank_serial_to_timestamp,
     normalise,
@@ -145,6 +145,3 @@ def stage_fund_closes(raw: DataFrame) -> DataFrame:
         F.round(F.col("total_committed_aum").cast("double"), 0).cast("long").alias("total_committed_aum_gbp"),
     )
 
-
-def is_high_priority(priority_col: str = "priority"):
-    return F.coalesce(F.col(priority_col).isin(*HIGH_PRIORITIES), F.lit(False))

@@ -118,10 +118,6 @@ class SupportModels:
     def fct_tickets(self) -> DataFrame:
         return self.fct_for(self.staged_tickets)
 
-    @cached_property
-    def partner_daily(self) -> DataFrame:
-        return lookback.partner_daily_counts(self.fct_tickets)
-
     def volume_for(self, fct: DataFrame) -> DataFrame:
         return lookback.ticket_volume_by_close(
             self.staged_fund_closes, fct, self.staged_partners, self.as_of, self.settings.window_days
