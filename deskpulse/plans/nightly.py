@@ -140,15 +140,16 @@ def build_support_marts(
 ) -> DataFrame:
     """Run the whole nightly job; returns one row per published relation.
 
-    Columns: relation, rows, checks, failed_checks.
+    Columns: relation, rows, checks (declared on it), failed_checks. The
+    staged views and the lookup are listed beside the three stored marts.
     """
     marts, report = build_and_check(spark, source_dir, output_dir, settings)
     per_relation = report.groupBy("relation").agg(
         F.count(F.lit(1)).alias("checks"), F.count_if(~F.col("passed")).alias("failed_checks")
     )
     counts = None
-    for name in ("dim_requesters", "fct_tickets", "fct_ticket_volume_by_close"):
-        c = marts.relations[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("relation"), "rows")
+    for name, df in marts.relations.items():
+        c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("relation"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts.join(per_relation, "relation", "left").select(
         "relation", "rows", F.coalesce("checks", F.lit(0)).alias("checks"),
@@ -188,3 +189,19 @@ def check_relationships(spark: SparkSession, source_dir: str, settings: Settings
     """Foreign keys with no parent in the four declared relationships."""
     models = SupportModels(spark, source_dir, settings)
     return violations_of_type(DECLARED_CHECKS, staged_relations(models), "relationships")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the nightly job: ``python -m deskpulse.plans.nightly SOURCE_DIR OUTPUT_DIR``."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Stage the exports, publish the marts and run every check.")
+    parser.add_argument("source_dir", help="folder holding <name>.parquet for each export")
+    parser.add_argument("output_dir", help="folder the marts and the check report are written to")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("deskpulse-nightly").getOrCreate()
+    build_support_marts(spark, args.source_dir, args.output_dir).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
