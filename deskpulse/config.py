@@ -59,6 +59,10 @@ class Settings:
     # ``hot_key_salts`` tasks when tickets are joined to identities.
     hot_key_share: float = 0.01
     hot_key_salts: int = 32
+    # Folder of marts published by the nightly job. When set, reports read the
+    # stored requester dimension, ticket fact and close counts instead of
+    # rebuilding them from the exports.
+    marts_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.window_days < 1:

@@ -7,6 +7,7 @@ Nothing here runs a Spark job except resolving the default reporting date.
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from functools import cached_property
 
@@ -110,12 +111,25 @@ class SupportModels:
             salts=s.hot_key_salts,
         )
 
+    def _stored(self, name: str, plan: DataFrame) -> DataFrame:
+        """A published mart, read with the schema of the plan that builds it."""
+        path = os.path.join(self.settings.marts_dir, name)
+        return self.spark.read.schema(plan.schema).parquet(path).select(*plan.columns)
+
     @cached_property
     def dim_requesters(self) -> DataFrame:
-        return self.requesters_for(self.staged_tickets)
+        plan = self.requesters_for(self.staged_tickets)
+        return self._stored("dim_requesters", plan) if self.settings.marts_dir else plan
 
     @cached_property
     def fct_tickets(self) -> DataFrame:
+        if self.settings.marts_dir:
+            # Only the schema of the plan is needed, so skew sampling is skipped.
+            plan = enrich.fct_tickets(
+                self.staged_tickets, self.identity, self.label_map, self.staged_partners,
+                self.settings.internal_domains, self.settings.personal_domains, broadcast_row_limit=None,
+            )
+            return self._stored("fct_tickets", plan)
         return self.fct_for(self.staged_tickets)
 
     def volume_for(self, fct: DataFrame) -> DataFrame:
@@ -125,7 +139,8 @@ class SupportModels:
 
     @cached_property
     def fct_ticket_volume_by_close(self) -> DataFrame:
-        return self.volume_for(self.fct_tickets)
+        plan = self.volume_for(self.fct_tickets)
+        return self._stored("fct_ticket_volume_by_close", plan) if self.settings.marts_dir else plan
 
     # settings ------------------------------------------------------------
     @cached_property

@@ -35,3 +35,22 @@ def test_label_lookup_from_csv(spark, work_dir):
                 'alpha,p1,Alpha Wealth\n"alpha & co",p1,"Alpha, Wealth"\n')
     rows = [tuple(r) for r in read_label_map_csv(spark, path).collect()]
     assert rows == [("alpha", "p1", "Alpha Wealth"), ("alpha & co", "p1", "Alpha, Wealth")]
+
+
+def test_reports_read_published_marts(spark, sf001, duck001, work_dir):
+    from dataclasses import replace
+
+    from deskpulse.config import DEFAULT_SETTINGS
+    from deskpulse.plans import nightly, reports, reports_sql
+    from tests.compare import rows_of_duck
+
+    out = os.path.join(work_dir, "marts")
+    nightly.build_support_marts(spark, sf001, out).collect()
+    stored = replace(DEFAULT_SETTINGS, marts_dir=out)
+    for job, sql in [(reports.top_investors, reports_sql.TOP_INVESTORS_SQL),
+                     (reports.upcoming_closes, reports_sql.UPCOMING_CLOSES_SQL),
+                     (reports.requester_mix, reports_sql.REQUESTER_MIX_SQL)]:
+        df = job(spark, sf001, stored)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert os.path.basename(out) in plan and "_id_email" not in plan
+        assert_same_rows(rows_of_spark(df), rows_of_duck(duck001, sql), job.__name__)
