@@ -113,3 +113,27 @@ def test_refresh_empties_a_month_a_ticket_left(spark, work_dir):
     months = sorted((r.ticket_id, r.ticket_month.month) for r in mart.read_mart().collect())
     assert months == [(1, 3), (2, 2)]
     assert sorted(r.ticket_id for r in mart.read_state().collect()) == [1, 2]
+
+
+def test_refresh_rebuilds_in_full_when_a_platform_table_changes(spark, sf0001, work_dir):
+    from pyspark.sql import functions as F
+
+    src = os.path.join(work_dir, "src")
+    os.makedirs(src)
+    for t in RAW_TABLES:
+        if t != "partners" and os.path.exists(os.path.join(sf0001, f"{t}.parquet")):
+            os.symlink(os.path.join(sf0001, f"{t}.parquet"), os.path.join(src, f"{t}.parquet"))
+    partners = spark.read.parquet(os.path.join(sf0001, "partners.parquet"))
+    partners.write.parquet(os.path.join(src, "partners.parquet"))
+    mart = incremental.FctTicketsMart(spark, src, os.path.join(work_dir, "mart"))
+    mart.build()
+    # Rename every partner after the build; months without updates must change too.
+    renamed = spark.read.parquet(os.path.join(sf0001, "partners.parquet")).withColumn(
+        "partner_name", F.concat(F.lit("Renamed "), F.col("partner_name"))
+    )
+    renamed.write.mode("overwrite").parquet(os.path.join(src, "partners.parquet"))
+    fresh = incremental.FctTicketsMart(spark, src, os.path.join(work_dir, "mart"))
+    fresh.apply(fresh.models.sources.ticket_updates)
+    names = {r.partner_name for r in fresh.read_mart().where("partner_resolution_source = 'email_match'")
+             .select("partner_name").distinct().collect()}
+    assert names and all(n is None or n.startswith("Renamed ") for n in names)
