@@ -171,12 +171,16 @@ def signup_cohort_tickets(fct: DataFrame, staged_investors: DataFrame) -> DataFr
         F.col("investor_id").alias("_iid"), month_start(F.col("created_at")).alias("cohort_month")
     )
     sizes = inv.groupBy(F.col("cohort_month").alias("_cm")).agg(_rows("cohort_size"))
-    rows = fct.where(F.col("investor_id").isNotNull()).select("investor_id", "ticket_month")
-    joined = rows.join(inv, rows.investor_id == inv._iid)
+    # One row per (investor, month) before joining: a busy investor's tickets
+    # collapse map-side, so the join sees no hot key.
+    per_month = fct.where(F.col("investor_id").isNotNull()).groupBy("investor_id", "ticket_month").agg(
+        _rows("_n")
+    )
+    joined = per_month.join(inv, per_month.investor_id == inv._iid)
     agg = joined.groupBy(
         "cohort_month",
         months_between_starts(F.col("ticket_month").cast("date"), F.col("cohort_month")).alias("month_offset"),
-    ).agg(_rows("ticket_rows"), F.count_distinct("investor_id").alias("active_investors"))
+    ).agg(F.sum("_n").cast("long").alias("ticket_rows"), _rows("active_investors"))
     return agg.join(sizes, agg.cohort_month == sizes._cm).select(
         "cohort_month", "month_offset", "ticket_rows", "active_investors", "cohort_size"
     )
