@@ -294,3 +294,26 @@ def ticket_date_anomalies(staged_with_raw_created: DataFrame) -> DataFrame:
         F.count_if(~flag & resolved.isNotNull()).alias("date_without_resolution"),
         F.count_if(raw != F.floor(raw)).alias("time_of_day_dropped"),
     )
+
+
+def label_variants_by_partner(
+    raw_tickets: DataFrame, label_map: DataFrame, broadcast_row_limit: int = 100_000
+) -> DataFrame:
+    """Per lookup partner: distinct label spellings as typed, the normalised labels they become, and rows.
+
+    Shows how much the lookup's normalisation (trim and lower case) absorbs
+    for each partner, and which partners' labels are typed most
+    inconsistently. Only labels the lookup maps are counted.
+    """
+    typed = raw_tickets.select(
+        F.col("partner_label").alias("typed"), F.lower(F.trim(F.col("partner_label"))).alias("label")
+    ).where(F.col("label") != F.lit(""))
+    lookup = bounded_broadcast(
+        label_map.select(F.col("partner_label_normalised").alias("_lm_label"), "partner_id"), broadcast_row_limit
+    )
+    mapped = typed.join(lookup, typed.label == lookup._lm_label)
+    return mapped.groupBy("partner_id").agg(
+        F.count_distinct("typed").alias("typed_variants"),
+        F.count_distinct("label").alias("normalised_labels"),
+        _rows("ticket_rows"),
+    )

@@ -329,3 +329,11 @@ def ticket_topic_classifier(spark: SparkSession, source_dir: str, settings: Sett
     """
     fct = _m(spark, source_dir, settings).fct_tickets
     return topics.suggest_topics(fct, reports.ticket_tags(fct), held_out=F.col("ticket_id") % 10 == 0)
+
+
+def label_variants_by_partner(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Per partner, how many ways its labels are typed on tickets and how many rows carry them."""
+    m = _m(spark, source_dir, settings)
+    return platform.label_variants_by_partner(m.sources.tickets, m.label_map, settings.broadcast_row_limit)

@@ -393,3 +393,9 @@ LATERAL (SELECT (SELECT count(*) FROM fct_tickets f WHERE f.partner_id = v.partn
                 / (SELECT d FROM span) AS baseline) b""",
 )
 
+
+LABEL_VARIANTS_BY_PARTNER_SQL = """SELECT lm.partner_id, count(DISTINCT t.partner_label) AS typed_variants,
+       count(DISTINCT lower(trim(t.partner_label, ' '))) AS normalised_labels, count(*) AS ticket_rows
+FROM tickets t JOIN partner_label_map lm ON lm.partner_label_normalised = lower(trim(t.partner_label, ' '))
+WHERE lower(trim(t.partner_label, ' ')) <> ''
+GROUP BY lm.partner_id"""
