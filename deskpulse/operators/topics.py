@@ -66,11 +66,9 @@ def suggest_topics(
         F.log(a / (F.col("n_t") + a * vocab)).alias("log_unseen"),
     )
 
-    per_ticket = fct.select("ticket_id").distinct()
-    n_tokens = tokens.groupBy(F.col("ticket_id").alias("_nid")).agg(F.count(F.lit(1)).alias("n"))
-    sized = per_ticket.join(n_tokens, per_ticket.ticket_id == n_tokens._nid, "left").select(
-        "ticket_id", F.coalesce(F.col("n"), F.lit(0)).alias("n")
-    )
+    # Every ticket has at least its priority and requester tokens, so the token
+    # table alone lists every ticket with its token count.
+    sized = tokens.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("n"))
 
     # Best tag by prior and unseen-token terms, for every token count in use.
     max_n = sized.agg(F.max("n")).scalar()
