@@ -337,3 +337,8 @@ def label_variants_by_partner(
     """Per partner, how many ways its labels are typed on tickets and how many rows carry them."""
     m = _m(spark, source_dir, settings)
     return platform.label_variants_by_partner(m.sources.tickets, m.label_map, settings.broadcast_row_limit)
+
+
+def resolution_within_targets(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Share of resolved tickets closed within two and seven days, per partner and priority."""
+    return activity.resolution_within_targets(_m(spark, source_dir, settings).fct_tickets)

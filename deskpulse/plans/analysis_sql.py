@@ -399,3 +399,12 @@ LABEL_VARIANTS_BY_PARTNER_SQL = """SELECT lm.partner_id, count(DISTINCT t.partne
 FROM tickets t JOIN partner_label_map lm ON lm.partner_label_normalised = lower(trim(t.partner_label, ' '))
 WHERE lower(trim(t.partner_label, ' ')) <> ''
 GROUP BY lm.partner_id"""
+
+RESOLUTION_WITHIN_TARGETS_SQL = with_ctes(
+    *MART_CTES,
+    select="""SELECT partner_id, priority, count(*) AS resolved_rows,
+       count(*) FILTER (WHERE resolution_time_hours <= 48) / count(*) AS share_within_48h,
+       count(*) FILTER (WHERE resolution_time_hours <= 168) / count(*) AS share_within_168h
+FROM fct_tickets WHERE is_resolved AND resolution_time_hours IS NOT NULL
+GROUP BY partner_id, priority""",
+)

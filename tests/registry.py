@@ -45,7 +45,7 @@ WITH_SQL = (
         "partner_resolution_provenance", "resolution_by_priority", "ticket_backlog_daily", "close_window_overlap",
         "first_ticket_after_signup", "signup_cohort_tickets", "requester_bursts", "ticket_spike_days",
         "top_tags_by_partner", "tag_pairs", "investor_rank_within_partner", "open_ticket_aging",
-        "close_pressure_index", "label_variants_by_partner",
+        "close_pressure_index", "label_variants_by_partner", "resolution_within_targets",
     ])
     + [("dim_requesters_changes", analysis.dim_requesters_changes, incremental_sql.DIM_REQUESTERS_CHANGES_SQL)]
     + [("label_map_csv", marts.label_map_csv, marts_sql.LOAD_PARTNER_LABEL_MAP_SQL),
