@@ -375,3 +375,32 @@ def resolution_within_targets(fct: DataFrame, targets_hours: tuple[int, int] = (
         (F.col("_fast") / F.col("resolved_rows")).cast("double").alias(f"share_within_{fast}h"),
         (F.col("_slow") / F.col("resolved_rows")).cast("double").alias(f"share_within_{slow}h"),
     )
+
+
+def ticket_reopen_rate(staged_versions: DataFrame, merged_fct: DataFrame) -> DataFrame:
+    """Per attributed partner: tickets, tickets reopened across export versions, and their share.
+
+    ``staged_versions`` holds every staged version of every ticket with its
+    ``exported_at`` (NULL for the main export, which counts as oldest). A
+    ticket is reopened when a version with status open or pending was
+    exported strictly after one with status resolved or closed. The partner
+    is that of the ticket's rows in ``merged_fct`` (the fact over the merged
+    export); NULL is a group. Each ticket is judged by one aggregate over its
+    versions, so no window runs over a ticket's rows.
+    """
+    floor_ts = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+    at = F.coalesce(F.col("exported_at"), floor_ts)
+    status = F.col("status")
+    per_ticket = staged_versions.groupBy("ticket_id").agg(
+        F.min(F.when(status.isin("resolved", "closed"), at)).alias("_first_done"),
+        F.max(F.when(status.isin("open", "pending"), at)).alias("_last_open"),
+    ).select(
+        F.col("ticket_id").alias("_tid"),
+        F.coalesce(F.col("_last_open") > F.col("_first_done"), F.lit(False)).alias("_reopened"),
+    )
+    partners = merged_fct.select("ticket_id", "partner_id").distinct()
+    joined = partners.join(per_ticket, partners.ticket_id == per_ticket._tid, "left")
+    return joined.groupBy("partner_id").agg(
+        F.count_distinct("ticket_id").alias("tickets"),
+        F.count_distinct(F.when(F.col("_reopened"), F.col("ticket_id"))).alias("reopened_tickets"),
+    ).withColumn("reopen_share", (F.col("reopened_tickets") / F.col("tickets")).cast("double"))

@@ -342,3 +342,13 @@ def label_variants_by_partner(
 def resolution_within_targets(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Share of resolved tickets closed within two and seven days, per partner and priority."""
     return activity.resolution_within_targets(_m(spark, source_dir, settings).fct_tickets)
+
+
+def ticket_reopen_rate(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Share of external tickets per partner that went back to open after being resolved."""
+    m = _m(spark, source_dir, settings)
+    versions = m.staged_tickets.withColumn("exported_at", F.lit(None).cast("timestamp_ntz")).unionByName(
+        m.staged_ticket_updates
+    )
+    merged = exports.upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates).drop("exported_at")
+    return activity.ticket_reopen_rate(versions, m.fct_for(m.staged_tickets_of(merged)))

@@ -76,3 +76,21 @@ LEFT JOIN (SELECT requester_email AS e, 1 AS k, max(requester_type) AS t, max(re
 LEFT JOIN (SELECT requester_email AS e, 1 AS k, max(requester_type) AS t, max(requester_name) AS n
            FROM dim_after GROUP BY requester_email) a ON a.e IS NOT DISTINCT FROM d.requester_email""",
 )
+
+TICKET_REOPEN_RATE_SQL = marts_sql.with_ctes(
+    *MERGED_MART_CTES,
+    "versions AS (" + marts_sql._staged_tickets_select("tickets", extra=",\n        CAST(NULL AS TIMESTAMP) AS exported_at")
+    + "\n    UNION ALL " + marts_sql._staged_tickets_select("ticket_updates", extra=",\n        exported_at") + ")",
+    """per_ticket AS (
+    SELECT ticket_id,
+           coalesce(max(coalesce(exported_at, TIMESTAMP '0001-01-01')) FILTER (WHERE status IN ('open', 'pending'))
+                    > min(coalesce(exported_at, TIMESTAMP '0001-01-01')) FILTER (WHERE status IN ('resolved', 'closed')),
+                    false) AS reopened
+    FROM versions GROUP BY ticket_id)""",
+    select="""SELECT f.partner_id, count(DISTINCT f.ticket_id) AS tickets,
+       count(DISTINCT CASE WHEN p.reopened THEN f.ticket_id END) AS reopened_tickets,
+       count(DISTINCT CASE WHEN p.reopened THEN f.ticket_id END) / count(DISTINCT f.ticket_id) AS reopen_share
+FROM (SELECT DISTINCT ticket_id, partner_id FROM fct_tickets) f
+LEFT JOIN per_ticket p ON p.ticket_id = f.ticket_id
+GROUP BY f.partner_id""",
+)

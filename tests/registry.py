@@ -48,6 +48,7 @@ WITH_SQL = (
         "close_pressure_index", "label_variants_by_partner", "resolution_within_targets",
     ])
     + [("dim_requesters_changes", analysis.dim_requesters_changes, incremental_sql.DIM_REQUESTERS_CHANGES_SQL)]
+    + [("ticket_reopen_rate", analysis.ticket_reopen_rate, incremental_sql.TICKET_REOPEN_RATE_SQL)]
     + [("label_map_csv", marts.label_map_csv, marts_sql.LOAD_PARTNER_LABEL_MAP_SQL),
        ("mart_roundtrip", marts.mart_roundtrip, marts_sql.FCT_TICKETS_SQL)]
     + _pairs(incremental, incremental_sql, ["incremental_refresh_fct_tickets"])
