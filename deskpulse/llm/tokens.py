@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words remembered by one worker process; the memory starts afresh when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -46,11 +47,12 @@ class Encoder:
         if len(self.known) + len(words) > max(REMEMBERED_WORDS, len(words)):
             self._forget()
         new = [w for w in words if w not in self.known]
-        for word, ids in zip(new, self._encode(new)):
-            self.known[word] = len(self.starts)
-            self.starts.append(len(self.ids))
-            self.sizes.append(len(ids))
-            self.ids.extend(ids)
+        coded = self._encode(new)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+        self.starts.frombytes((len(self.ids) + np.cumsum(sizes) - sizes).tobytes())
+        self.sizes.frombytes(sizes.tobytes())
+        self.ids.extend(chain.from_iterable(coded))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def _gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,9 +71,9 @@ class Encoder:
         pieces = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
         counts = np.asarray(pieces.value_lengths(), dtype=np.int64)
         flat = pieces.flatten()
-        lead = np.full(len(flat), " ", dtype=object)
-        lead[np.cumsum(counts) - counts] = ""
-        coded = pc.binary_join_element_wise(pa.array(lead, pa.string()), flat, "").dictionary_encode()
+        inner = np.ones(len(flat), np.int8)
+        inner[np.cumsum(counts) - counts] = 0  # the first piece of a text has no space before it
+        coded = pc.binary_join_element_wise(pa.array(["", " "]).take(pa.array(inner)), flat, "").dictionary_encode()
         words = self._numbers(coded.dictionary.to_pylist())
         ids, sizes = self._gather(words[coded.indices.to_numpy()] if len(words) else words)
         lengths = np.zeros(len(texts), np.int64)
