@@ -24,9 +24,9 @@ from .textbytes import flat_text, prefix_hashes, slices, span_hash
 WINDOW = 100
 ANCHOR = 32
 # Text bytes for each bucket; the number of buckets follows the size of the corpus.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 2 << 20
 # Entries that a task gathers before it sends them on.
-HELD_ENTRIES = 1_000_000
+HELD_ENTRIES = 500_000
 # Size of the filter that marks anchors of segments to be compared by window.
 FILTER_BITS = 1 << 26
 
@@ -106,6 +106,25 @@ def _earlier(entries: Entries) -> np.ndarray:
     return out
 
 
+def _runs(entries: Entries) -> Entries:
+    """Entries with neighbours joined."""
+    order = np.lexsort((entries["start"], entries["copy"], entries["doc"]))
+    entries = {f: x[order] for f, x in entries.items()}
+    if not len(order):
+        return entries
+    doc, copy, start, n = (entries[f] for f in ("doc", "copy", "start", "n"))
+    new = np.ones(len(order), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (copy[1:] != copy[:-1]) | (start[1:] != start[:-1] + n[:-1])
+    first = np.flatnonzero(new)
+    return {"doc": doc[first], "copy": copy[first], "start": start[first], "n": np.add.reduceat(n, first)}
+
+
+def _passed_on(table: pa.Table) -> pa.Table | None:
+    """Runs that a task has found repeated by itself, for their documents' buckets."""
+    bucket = table["bucket"][0].as_py()
+    return table.set_column(0, "bucket", pa.array([-1 - bucket] * len(table), pa.int64())) if bucket < 0 else None
+
+
 def _numbered(docs: DataFrame, folder: str) -> DataFrame:
     """Documents with ``doc`` (null ids before all others) and ``copy`` for repeated ids."""
     chosen = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"), F.lit(0).alias("copy"), "text")
@@ -118,6 +137,15 @@ def _numbered(docs: DataFrame, folder: str) -> DataFrame:
 def _sent(docs: DataFrame, buckets: int, mixed: np.ndarray | None) -> DataFrame:
     """Segments of all texts, or the single windows of segments whose anchor is in ``mixed``."""
 
+    def packed(held: list[Entries]) -> Iterator[pa.RecordBatch]:
+        """What is repeated within the task goes straight to its document, as runs."""
+        entries = _join(held)
+        repeated = _earlier(entries)
+        runs = _runs({f: entries[f][repeated] for f in ("doc", "copy", "start")} | {"n": entries["n"][repeated] if "n" in entries else np.ones(repeated.sum(), np.int64)})
+        yield from _pack(runs, -1 - _home(runs["doc"], buckets).astype(np.int64))
+        first = {f: x[~repeated] for f, x in entries.items()}
+        yield from _pack(first, first.pop("bucket"))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Entries] = []
         for part in slices(batches):
@@ -139,12 +167,10 @@ def _sent(docs: DataFrame, buckets: int, mixed: np.ndarray | None) -> DataFrame:
             doc, copy = part.column("doc").to_numpy(), part.column("copy").to_numpy()
             held.append(entries | {"doc": doc[text], "copy": copy[text], "start": first - offsets[text], "bucket": group})
             if sum(len(x["doc"]) for x in held) >= HELD_ENTRIES:
-                everything = _join(held)
+                yield from packed(held)
                 held = []
-                yield from _pack(everything, everything.pop("bucket"))
         if held:
-            everything = _join(held)
-            yield from _pack(everything, everything.pop("bucket"))
+            yield from packed(held)
 
     return docs.mapInArrow(send, _SCHEMA)
 
@@ -157,6 +183,8 @@ def _compare_segments(buckets: int):
     """Repeated segments by document, and in rows with negative buckets the anchors to look into."""
 
     def compare(table: pa.Table) -> pa.Table:
+        if (known := _passed_on(table)) is not None:
+            return known
         entries, bucket = _unpack(table), table["bucket"][0].as_py()
         repeated = _earlier(entries)
         found = {f: entries[f][repeated] for f in ("doc", "copy", "start", "n")}
@@ -171,6 +199,8 @@ def _compare_segments(buckets: int):
 
 def _compare_windows(buckets: int):
     def compare(table: pa.Table) -> pa.Table:
+        if (known := _passed_on(table)) is not None:
+            return known
         entries = _unpack(table)
         repeated = _earlier(entries)
         found = {f: entries[f][repeated] for f in ("doc", "copy", "start")} | {"n": np.ones(repeated.sum(), np.int32)}
