@@ -28,6 +28,8 @@ BITMAPS = [f"b{i}" for i in range(BITMAP_BITS // 64)]
 BITMAP_SHINGLES = 192
 # Size of the filter that chooses the documents read again for verification.
 FILTER_BITS = 1 << 24
+# Pairs that share several tokens of more sets than this meet under one of them only.
+OFTEN = 50
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_key long, level long, " + ", ".join(f"{b} long" for b in BITMAPS) + ", head array<long>"
 
@@ -80,8 +82,10 @@ def rare_index(classes: DataFrame, percent: int) -> DataFrame:
     prefix = head - (least - _least_overlap(least, percent))
     taken = (prefix - (head - F.size("shared"))).cast("int")
     rows = shared.withColumn("taken", taken).filter("taken > 0")
-    rows = rows.select("set_key", (F.col("weight") / head).alias("weight"), F.explode(F.slice("shared", F.lit(1), F.col("taken"))).alias("s"))
-    return rows.select("set_key", "weight", "s.token", "s.pos").join(classes.select("set_key", "n", "level", *BITMAPS), "set_key")
+    rows = rows.withColumn("shared", F.slice("shared", F.lit(1), F.col("taken")))
+    often = F.transform(F.filter("shared", lambda s: s["sets"] > OFTEN), lambda s: s["token"])
+    rows = rows.select("set_key", (F.col("weight") / head).alias("weight"), often.alias("often"), F.explode("shared").alias("s"))
+    return rows.select("set_key", "weight", "often", "s.token", "s.pos").join(classes.select("set_key", "n", "level", *BITMAPS), "set_key")
 
 
 def _possible(percent: int) -> Column:
@@ -95,11 +99,12 @@ def _possible(percent: int) -> Column:
     return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & (by_position >= least) & by_bitmap
 
 
-def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs (a, b) of set keys whose whole sets are similar enough."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+    keys = write_mart(keys.join(classes.select("set_key", "doc_id"), "set_key"), f"{folder}_keys")
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    wanted = keys.join(classes.select("set_key", "doc_id"), "set_key").filter("doc_id IS NOT NULL").select(slot.alias("slot"))
+    wanted = keys.filter("doc_id IS NOT NULL").select(slot.alias("slot"))
     # At most FILTER_BITS / 64 rows, whatever the number of documents.
     words = wanted.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits")).toArrow()
     chosen = np.zeros(FILTER_BITS // 64, np.int64)
@@ -116,7 +121,8 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, p
                 yield pa.RecordBatch.from_arrays([pa.array(_set_keys(values, offsets)), lists], ["set_key", "shingles"])
 
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("slot", slot)
-    sets = read.mapInArrow(build, "set_key long, shingles array<long>").join(keys, "set_key").dropDuplicates(["set_key"])
+    sets = read.mapInArrow(build, "set_key long, shingles array<long>").join(keys.select("set_key"), "set_key").dropDuplicates(["set_key"])
+    sets = write_mart(sets, f"{folder}_sets")
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     both = both.withColumn("common", F.size(F.array_intersect("sa", "sb")))
     return both.filter(100 * F.col("common") >= percent * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
@@ -147,7 +153,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     same_token = F.col("x.token") == F.col("y.token")
     met = index.alias("x").join(typical.alias("y"), same_token & other & _possible(percent)).select(*pair).distinct()
     met = write_mart(met, f"{folder}/first_pairs")
-    links = write_mart(verified(met, docs, classes, size, percent), f"{folder}/first_links")
+    links = write_mart(verified(met, docs, classes, size, percent, f"{folder}/first"), f"{folder}/first_links")
 
     # Whoever is linked to the typical set of a token needs no link to others that are, too.
     centre = typical.select("token", F.col("set_key").alias("centre"))
@@ -156,9 +162,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     placed = placed.join(known, ["a", "b"], "left").withColumn("linked", F.coalesce("linked", F.col("set_key") == F.col("centre"))).drop("a", "b", "centre")
     placed = write_mart(placed, f"{folder}/placed")
     once_each = F.col("y.linked") | (F.col("x.set_key") < F.col("y.set_key"))
-    rest = placed.filter("NOT linked").alias("x").join(placed.alias("y"), same_token & other & once_each & _possible(percent)).select(*pair).distinct()
+    common = F.array_min(F.array_intersect("x.often", "y.often"))
+    one_token = ~F.array_contains("x.often", F.col("x.token")) | (F.col("x.token") == common)
+    rest = placed.filter("NOT linked").alias("x").join(placed.alias("y"), same_token & other & once_each & _possible(percent) & one_token).select(*pair).distinct()
     rest = write_mart(rest.join(met, ["a", "b"], "left_anti"), f"{folder}/other_pairs")
-    more = verified(rest, docs, classes, size, percent)
+    more = verified(rest, docs, classes, size, percent, f"{folder}/other")
     star = connected_components(links.union(more), f"{folder}/components")
 
     roots = classes.select("set_key", "doc_id").join(star.withColumnRenamed("node", "set_key"), "set_key", "left")
