@@ -48,7 +48,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             values, offsets = shingles(Words(part.column("text")), size)
             n = np.diff(offsets)
             spare = n - (percent * n + 99) // 100
-            head = np.minimum(n, 2 * spare + 1)
+            head = np.minimum(n, spare + spare // 2 + 1)
             owner = np.repeat(np.arange(len(n)), n)
             place = np.arange(len(values)) - offsets[owner]
             level = np.maximum(0, np.ceil(np.log2(np.maximum(n, 1) / BITMAP_SHINGLES))).astype(np.int64)
@@ -77,9 +77,10 @@ def rare_index(classes: DataFrame, percent: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("sets", "token", "pos"))).alias("shared"), F.sum(F.log2("sets")).alias("weight")
     )
     least = _least_overlap(F.col("n"), percent)
-    head = F.least("n", 2 * (F.col("n") - least) + 1)
+    spare = F.col("n") - least
+    head = F.least("n", spare + F.floor(spare / 2) + 1)
     # Smaller partners have a shorter common part, which lengthens the prefix.
-    prefix = head - (least - _least_overlap(least, percent))
+    prefix = head - F.floor((least - _least_overlap(least, percent)) / 2)
     taken = (prefix - (head - F.size("shared"))).cast("int")
     rows = shared.withColumn("taken", taken).filter("taken > 0")
     rows = rows.withColumn("shared", F.slice("shared", F.lit(1), F.col("taken")))
