@@ -8,34 +8,59 @@ partitioned by ``ticket_month``. Applying a batch:
 1. reads the stored state rows of the batch's ticket ids (a semi-join);
 2. merges them with the batch, keeping each id's latest version;
 3. finds the months touched: where replaced rows were and where new ones land;
-4. rebuilds those months of the state and of the mart, and overwrites only
+4. rebuilds those months of the mart and of the state, and overwrites only
    those partitions (dynamic partition overwrite).
 
-A ticket's mart row depends only on its own row and the platform tables, so
-rebuilding a month needs nothing from other months. The platform tables and
-the lookup are fingerprinted; when the fingerprint changes the mart is
-rebuilt in full. The mart is written before the state, so a run that stops
-half-way is repaired by running the same batch again, and rerunning a batch
-that did complete changes nothing.
+Every stored month also holds one marker row that readers skip, so a month that
+lost all its rows is overwritten like any other. A ticket's mart row depends
+only on its own row and the platform tables, so rebuilding a month needs nothing
+from other months. The platform tables and the lookup are fingerprinted; when
+the fingerprint changes the mart is rebuilt in full. The mart is written before
+the state, and the touched months are noted before either, so a batch that
+stopped at any point is repaired by running it again, and rerunning a batch that
+did complete changes nothing.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.functions import month_start, serial_to_timestamp
 from deskpulse.operators.exports import RAW_TICKET_COLUMNS, latest_versions, upsert_ticket_updates
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import new_run_dir, overwrite_partitions
+from deskpulse.sources import is_written, new_run_dir, overwrite_partitions
 
 MONTH = "ticket_month"
+# False in the marker row of each stored month.
+LIVE = "_live"
 STATE_COLUMNS = RAW_TICKET_COLUMNS + ("exported_at",)
 
 
+def in_months(months: DataFrame) -> Column:
+    """A partition filter for the listed months; their number is bounded by the calendar."""
+    found = [row[0] for row in months.select(MONTH).distinct().collect()]
+    listed = [F.lit(m.isoformat(sep=" ")).cast("timestamp_ntz") for m in found if m is not None]
+    chosen = F.col(MONTH).isin(*listed) if listed else F.lit(False)
+    return F.coalesce(chosen, F.lit(False)) | (F.col(MONTH).isNull() if None in found else F.lit(False))
+
+
+def with_markers(rows: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Rows to store, and for each month (by default each one that has rows) its marker."""
+    months = (rows if months is None else months).select(MONTH).distinct()
+    return rows.withColumn(LIVE, F.lit(True)).unionByName(months.withColumn(LIVE, F.lit(False)), allowMissingColumns=True)
+
+
+def read_months(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Stored rows of a table with this schema, without the markers."""
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType())])).parquet(path)
+    return stored.where(LIVE).select(*schema.fieldNames())
+
+
 def _with_month(raw_rows: DataFrame) -> DataFrame:
     """Raw ticket rows with the ``ticket_month`` their staged form falls in."""
     return raw_rows.withColumn(MONTH, month_start(serial_to_timestamp("created_at")).cast("timestamp_ntz"))
@@ -81,8 +106,6 @@ class FctTicketsMart:
         self.fingerprint_path = os.path.join(mart_dir, "platform_fingerprint")
         self._fct_schema = None
         self._state_schema = None
-        # Whether the last applied batch left a month without rows.
-        self.last_batch_emptied_a_month = False
 
     # building blocks -----------------------------------------------------
     def fct_of(self, state_rows: DataFrame) -> DataFrame:
@@ -105,25 +128,23 @@ class FctTicketsMart:
         return self._state_schema
 
     def read_mart(self) -> DataFrame:
-        schema = self.fct_schema
-        return self.spark.read.schema(schema).parquet(self.mart_path).select(*schema.fieldNames())
+        return read_months(self.spark, self.mart_path, self.fct_schema)
 
-    def read_state(self, path: str | None = None) -> DataFrame:
-        schema = self.state_schema
-        return self.spark.read.schema(schema).parquet(path or self.state_path).select(*schema.fieldNames())
+    def read_state(self) -> DataFrame:
+        return read_months(self.spark, self.state_path, self.state_schema)
 
-    def _fingerprint_changed(self) -> bool:
-        current = platform_fingerprint(self.models)
-        try:
-            stored = self.spark.read.parquet(self.fingerprint_path)
-        except Exception:
+    def fingerprint_changed(self) -> bool:
+        """Whether a platform table differs from what the stored tables were built with."""
+        if not is_written(self.spark, self.fingerprint_path):
             return True
+        current = platform_fingerprint(self.models)
+        stored = self.spark.read.parquet(self.fingerprint_path)
         cols = ["table", "rows", "hash"]
         return bool(current.select(cols).exceptAll(stored.select(cols)).limit(1).count()) or bool(
             stored.select(cols).exceptAll(current.select(cols)).limit(1).count()
         )
 
-    def _write_fingerprint(self) -> None:
+    def write_fingerprint(self) -> None:
         platform_fingerprint(self.models).write.mode("overwrite").parquet(self.fingerprint_path)
 
     # jobs ----------------------------------------------------------------
@@ -132,67 +153,58 @@ class FctTicketsMart:
         raw = self.models.sources.tickets if raw_tickets is None else raw_tickets
         empty_updates = self.models.sources.ticket_updates.limit(0)
         state = _with_month(upsert_ticket_updates(raw, empty_updates))
-        state.write.mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
-        return self.rebuild_from_state()
+        with_markers(state).repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
+        self.rebuild_from_state()
+        self.write_fingerprint()
+        return self.read_mart()
 
-    def rebuild_from_state(self) -> DataFrame:
+    def rebuild_from_state(self) -> None:
         """Rebuild every month of the mart from the stored state."""
-        fct = self.fct_of(self.read_state())
-        fct.write.mode("overwrite").partitionBy(MONTH).parquet(self.mart_path)
-        self._write_fingerprint()
-        return self.read_mart()
+        fct = with_markers(self.fct_of(self.read_state()))
+        fct.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.mart_path)
 
-    def apply(self, raw_updates: DataFrame, with_mart: bool = True) -> DataFrame | None:
+    def apply(self, raw_updates: DataFrame, with_mart: bool = True, touched_path: str | None = None) -> DataFrame:
         """Apply one batch of update rows; returns the months it touched (one column).
 
-        With ``with_mart`` false only the ticket state is maintained.
+        With ``with_mart`` false only the ticket state is maintained. A caller
+        that keeps more tables by month names a ``touched_path`` of the batch's
+        own: when the batch is run again, months that it touched before the stop
+        are touched again. That caller also writes the fingerprint, at its end.
         """
-        if with_mart and self._fingerprint_changed():
-            months = self._merge_state(raw_updates, rewrite_mart=False)
+        rebuild = with_mart and self.fingerprint_changed()
+        months = self._merge_state(raw_updates, with_mart and not rebuild, touched_path)
+        if rebuild:
             self.rebuild_from_state()
-            return months
-        return self._merge_state(raw_updates, rewrite_mart=with_mart)
+            if touched_path is None:
+                self.write_fingerprint()
+        return months
 
-    def _merge_state(self, raw_updates: DataFrame, rewrite_mart: bool) -> DataFrame:
+    def _merge_state(self, raw_updates: DataFrame, rewrite_mart: bool, touched_path: str | None) -> DataFrame:
         spark = self.spark
+        changes_path = new_run_dir(spark, "fct_tickets_batch")
+        touched_path = touched_path or os.path.join(changes_path, "months")
         updates = raw_updates.select(*RAW_TICKET_COLUMNS, F.col("exported_at").cast("timestamp_ntz"))
         ids = updates.select(F.col("ticket_id").alias("_id")).distinct()
         state = self.read_state()
         old = state.join(ids, state.ticket_id == ids._id, "left_semi")
         merged = _with_month(latest_versions(old.select(*STATE_COLUMNS).unionByName(updates)))
         # Materialise the changed rows once: they decide the months and feed both writes.
-        changes_path = new_run_dir(spark, "fct_tickets_batch")
         merged.write.parquet(os.path.join(changes_path, "new"))
         new_rows = spark.read.parquet(os.path.join(changes_path, "new"))
-        new_rows.select(MONTH).unionByName(old.select(MONTH)).distinct().write.parquet(
-            os.path.join(changes_path, "months")
-        )
-        months = spark.read.parquet(os.path.join(changes_path, "months"))
-        kept = state.join(months, MONTH, "left_semi").join(ids, state.ticket_id == ids._id, "left_anti")
-        month_state = kept.select(*STATE_COLUMNS, MONTH).unionByName(new_rows.select(*STATE_COLUMNS, MONTH))
+        new_rows.select(MONTH).unionByName(old.select(MONTH)).distinct().write.mode("append").parquet(touched_path)
+        months = spark.read.parquet(touched_path).distinct()
+        kept = state.where(in_months(months)).join(ids, F.col("ticket_id") == ids._id, "left_anti")
         month_state_path = os.path.join(changes_path, "month_state")
-        month_state.write.partitionBy(MONTH).parquet(month_state_path)
-        month_state = self.read_state(month_state_path)
-        emptied = months.join(month_state.select(MONTH).distinct(), MONTH, "left_anti").limit(1).count() > 0
-        self.last_batch_emptied_a_month = emptied
-        if emptied:
-            # A month lost all its rows; partition overwrite cannot empty it, so the
-            # whole state is replaced from a staged copy and the mart rebuilt.
-            full_path = os.path.join(changes_path, "full_state")
-            rest = state.join(ids, state.ticket_id == ids._id, "left_anti").select(*STATE_COLUMNS, MONTH)
-            rest.unionByName(new_rows.select(*STATE_COLUMNS, MONTH)).write.partitionBy(MONTH).parquet(full_path)
-            self.read_state(full_path).write.mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
-            if rewrite_mart:
-                self.rebuild_from_state()
-            return months
+        kept.select(*STATE_COLUMNS, MONTH).unionByName(new_rows.select(*STATE_COLUMNS, MONTH)).write.parquet(month_state_path)
+        month_state = spark.read.parquet(month_state_path)
         if rewrite_mart:
-            overwrite_partitions(self.fct_of(month_state), self.mart_path, (MONTH,))
-        overwrite_partitions(month_state.select(*STATE_COLUMNS, MONTH), self.state_path, (MONTH,))
+            overwrite_partitions(with_markers(self.fct_of(month_state), months).repartition(MONTH), self.mart_path, (MONTH,))
+        overwrite_partitions(with_markers(month_state, months).repartition(MONTH), self.state_path, (MONTH,))
         return months
 
     def read_mart_months(self, months: DataFrame) -> DataFrame:
         """The stored mart rows of some months (partition-pruned)."""
-        return self.read_mart().join(months, MONTH, "left_semi")
+        return self.read_mart().where(in_months(months))
 
 
 def incremental_refresh_fct_tickets(

@@ -56,9 +56,7 @@ _AFTER_CTES = [
     marts_sql.LATEST_NAME_CTE.replace("latest_requester_name AS", "latest_after AS").replace(
         "FROM staged_tickets)", "FROM staged_after)"
     ),
-    marts_sql.DIM_REQUESTERS_CTE.replace("dim_requesters AS", "dim_after AS").replace(
-        "FROM latest_requester_name fe", "FROM latest_after fe"
-    ),
+    marts_sql.requesters_cte("dim_after", "latest_after"),
 ]
 
 DIM_REQUESTERS_CHANGES_SQL = marts_sql.with_ctes(

@@ -1,7 +1,14 @@
 """Sources and sinks: raw export readers, the label lookup, mart writers."""
 
 from deskpulse.sources.readers import Sources, read_label_map_csv, read_source, source_path
-from deskpulse.sources.writers import new_run_dir, overwrite_partitions, publish_view, shared_work_dir, write_mart
+from deskpulse.sources.writers import (
+    is_written,
+    new_run_dir,
+    overwrite_partitions,
+    publish_view,
+    shared_work_dir,
+    write_mart,
+)
 
 __all__ = [
     "Sources",
@@ -10,6 +17,7 @@ __all__ = [
     "read_label_map_csv",
     "publish_view",
     "write_mart",
+    "is_written",
     "overwrite_partitions",
     "shared_work_dir",
     "new_run_dir",

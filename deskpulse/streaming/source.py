@@ -1,8 +1,8 @@
 """The stream of ticket export batches.
 
 Batches arrive as Parquet files, normally one file per batch in a folder of
-their own (``updates_dir``). Without one, the stream reads the single
-``ticket_updates.parquet`` file that sits beside the other exports.
+their own (``updates_dir``). Without one, the stream reads
+``ticket_updates.parquet`` beside the other exports, be it a file or a folder.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ def update_batches(
     reader = spark.readStream.schema(TICKET_UPDATES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if updates_dir:
-        return reader.parquet(updates_dir)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+    # A file stream takes a single file only by a pattern; this one matches just the name.
+    return reader.parquet(updates_dir or f"{source_dir}/{name}.parque[t]")
 
 
 def run_available(stream: DataFrame, handler, checkpoint_dir: str) -> None:

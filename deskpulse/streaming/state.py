@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.operators.lookback import daily_counts_with_totals, ticket_volume_by_close
-from deskpulse.plans.incremental import MONTH, FctTicketsMart
-from deskpulse.sources import new_run_dir, overwrite_partitions, write_mart
+from deskpulse.plans.incremental import MONTH, FctTicketsMart, read_months, with_markers
+from deskpulse.sources import is_written, new_run_dir, overwrite_partitions, write_mart
 from deskpulse.streaming.source import run_available, update_batches
 
 
@@ -51,21 +52,24 @@ class StreamingTicketState:
         self.volume_path = os.path.join(work_dir, "tables", "fct_ticket_volume_by_close")
 
     # starting state ------------------------------------------------------
-    def _is_ready(self) -> bool:
+    def _has_checkpoint(self) -> bool:
         try:
-            return self.spark.read.parquet(self.ready_path).count() > 0
-        except Exception:
+            self.spark.read.text(os.path.join(self.checkpoint_dir, "metadata"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
+        return True
 
     def initialise(self) -> None:
         """Build the starting tables from the export unless a previous run already did."""
-        if self._is_ready():
+        if is_written(self.spark, self.ready_path):
             return
+        if self._has_checkpoint():
+            raise RuntimeError(f"{self.checkpoint_dir} marks updates as done, but their tables are gone; use a new work folder")
         self.mart.build()
         if self.with_close_counts:
-            self._daily_of(self.mart.read_mart()).write.mode("overwrite").partitionBy(MONTH).parquet(
-                self.daily_path
-            )
+            self._rebuild_daily()
             self._write_volume()
         self.spark.range(1).write.mode("overwrite").parquet(self.ready_path)
 
@@ -77,7 +81,11 @@ class StreamingTicketState:
 
     def _read_daily(self) -> DataFrame:
         schema = self._daily_of(self.mart.read_mart().limit(0)).schema
-        return self.spark.read.schema(schema).parquet(self.daily_path).select(*schema.fieldNames())
+        return read_months(self.spark, self.daily_path, schema)
+
+    def _rebuild_daily(self) -> None:
+        daily = with_markers(self._daily_of(self.mart.read_mart()))
+        daily.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.daily_path)
 
     def _write_volume(self) -> None:
         m = self.mart.models
@@ -88,19 +96,21 @@ class StreamingTicketState:
         write_mart(volume, self.volume_path)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with_mart = self.with_close_counts
-        months = self.mart.apply(batch, with_mart=with_mart)
-        if not with_mart:
+        if not self.with_close_counts:
+            self.mart.apply(batch, with_mart=False)
             return
-        if self.mart.last_batch_emptied_a_month:
-            # Partition overwrite cannot empty a month: rebuild the daily rows from the mart.
-            self._daily_of(self.mart.read_mart()).write.mode("overwrite").partitionBy(MONTH).parquet(
-                self.daily_path
-            )
+        # Each step can be repeated: the batch's months and the fingerprint of the
+        # platform tables outlast a stop, and the fingerprint is renewed last.
+        rebuild = self.mart.fingerprint_changed()
+        months = self.mart.apply(batch, touched_path=os.path.join(self.work_dir, "tables", "touched", f"batch_{batch_id}"))
+        if rebuild:
+            self._rebuild_daily()
         else:
-            daily = self._daily_of(self.mart.read_mart_months(months))
-            overwrite_partitions(daily, self.daily_path, (MONTH,))
+            daily = with_markers(self._daily_of(self.mart.read_mart_months(months)), months)
+            overwrite_partitions(daily.repartition(MONTH), self.daily_path, (MONTH,))
         self._write_volume()
+        if rebuild:
+            self.mart.write_fingerprint()
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
         """Consume every batch available now, resuming from the checkpoint."""
@@ -116,17 +126,21 @@ class StreamingTicketState:
         return self.spark.read.parquet(self.volume_path)
 
 
-def streaming_ticket_state(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def streaming_ticket_state(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, work_dir: str | None = None
+) -> DataFrame:
     """Stream the update batches into the ticket state; return the state after the stream."""
-    job = StreamingTicketState(spark, source_dir, new_run_dir(spark, "streaming_ticket_state"), settings)
+    job = StreamingTicketState(spark, source_dir, work_dir or new_run_dir(spark, "streaming_ticket_state"), settings)
     job.run()
     return job.ticket_state()
 
 
-def streaming_close_pressure(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def streaming_close_pressure(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, work_dir: str | None = None
+) -> DataFrame:
     """Stream the update batches and keep the per-close 30-day counts current."""
     job = StreamingTicketState(
-        spark, source_dir, new_run_dir(spark, "streaming_close_pressure"), settings, with_close_counts=True
+        spark, source_dir, work_dir or new_run_dir(spark, "streaming_close_pressure"), settings, with_close_counts=True
     )
     job.run()
     return job.close_volume()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from deskpulse.plans import incremental, incremental_sql
+from deskpulse.sources.schemas import RAW_SCHEMAS
 from deskpulse.streaming import monitor, state, streaming_sql
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import RAW_TABLES, duck_for
@@ -93,26 +97,82 @@ def test_incremental_refresh_equals_rebuild_and_rerun_is_stable(spark, sf0001, w
     assert_same_rows(rows_of_spark(mart.read_mart()), want, "mart after rerun")
 
 
-def test_refresh_empties_a_month_a_ticket_left(spark, work_dir):
-    import datetime as dt
-
-    from deskpulse.sources.schemas import RAW_SCHEMAS
-
-    src = os.path.join(work_dir, "src")
-    # Made-up rows: ticket 1 alone in January 2025 moves to March; ticket 2 stays in February.
+def _tiny_source(spark, src, updates, closes=()):
+    """Made-up rows: ticket 1 alone in January 2025, ticket 2 alone in February."""
     tickets = [(1, "a@x.example", "A", "s", "open", "low", 45673.0, None, None, None),
                (2, "b@x.example", "B", "s", "open", "low", 45700.0, None, None, None)]
-    updates = [(1, "a@x.example", "A", "s", "open", "low", 45720.0, None, None, None, dt.datetime(2025, 4, 1))]
-    empty = {"partners": [], "entities": [], "investors": [], "relationship_managers": [],
-             "partner_label_map": [], "fund_closes": []}
-    for name, rows in {"tickets": tickets, "ticket_updates": updates, **empty}.items():
+    empty = {"partners": [], "entities": [], "investors": [], "relationship_managers": [], "partner_label_map": []}
+    for name, rows in {"tickets": tickets, "ticket_updates": updates, "fund_closes": list(closes), **empty}.items():
         spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(os.path.join(src, f"{name}.parquet"))
+    return src
+
+
+EXPORTED = dt.datetime(2025, 4, 1)
+MOVED = (1, "a@x.example", "A", "s", "open", "low", 45720.0, None, None, None, EXPORTED)
+NOW_INTERNAL = (1, "a@northgate.example", "A", "s", "open", "low", 45673.0, None, None, None, EXPORTED)
+CLOSES = [("c1", "f", "F", None, 1, 45680.0, "completed", 1.0), ("c2", "f", "F", None, 2, 45730.0, "upcoming", 1.0)]
+
+
+@pytest.mark.parametrize(("update", "mart_months", "state_ids"), [(MOVED, [(1, 3), (2, 2)], [1, 2]), (NOW_INTERNAL, [(2, 2)], [1, 2])])
+def test_refresh_empties_a_month_without_touching_others(spark, work_dir, update, mart_months, state_ids):
+    src = _tiny_source(spark, os.path.join(work_dir, "src"), [update])
     mart = incremental.FctTicketsMart(spark, src, os.path.join(work_dir, "mart"))
     mart.build()
+    february = lambda: {f for f in glob.glob(f"{work_dir}/mart/*/ticket_month=2025-02*/*.parquet")}
+    before = february()
     mart.apply(mart.models.sources.ticket_updates)
-    months = sorted((r.ticket_id, r.ticket_month.month) for r in mart.read_mart().collect())
-    assert months == [(1, 3), (2, 2)]
-    assert sorted(r.ticket_id for r in mart.read_state().collect()) == [1, 2]
+    assert sorted((r.ticket_id, r.ticket_month.month) for r in mart.read_mart().collect()) == mart_months
+    assert sorted(r.ticket_id for r in mart.read_state().collect()) == state_ids
+    assert before and february() == before
+
+
+@pytest.mark.parametrize("stop_at", ["fct_tickets", "ticket_state", "daily_counts", "volume"])
+def test_close_counts_after_a_stop_at_any_write(spark, work_dir, monkeypatch, stop_at):
+    src = _tiny_source(spark, os.path.join(work_dir, "src"), [MOVED], CLOSES)
+    job = state.StreamingTicketState(spark, src, os.path.join(work_dir, "job"), with_close_counts=True)
+    job.initialise()
+    batch = spark.read.parquet(os.path.join(src, "ticket_updates.parquet"))
+    write = incremental.overwrite_partitions
+
+    def stops(df, path, columns):
+        if path.endswith(stop_at):
+            raise OSError("made-up fault")
+        write(df, path, columns)
+
+    def no_volume():
+        raise OSError("made-up fault")
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "overwrite_partitions", stops)
+        m.setattr(state, "overwrite_partitions", stops)
+        if stop_at == "volume":
+            m.setattr(job, "_write_volume", no_volume)
+        with pytest.raises(OSError, match="made-up"):
+            job.handle_batch(batch, 0)
+    job.handle_batch(batch, 0)
+    counts = {r.close_id: r.tickets_30d_before_close_all_partners for r in job.close_volume().collect()}
+    assert counts == {"c1": 0, "c2": 2}
+
+
+def test_updates_in_a_folder_count_like_a_file(spark, sf0001, work_dir):
+    src = os.path.join(work_dir, "src")
+    os.makedirs(src)
+    for t in RAW_TABLES:
+        if t != "ticket_updates" and os.path.exists(os.path.join(sf0001, f"{t}.parquet")):
+            os.symlink(os.path.join(sf0001, f"{t}.parquet"), os.path.join(src, f"{t}.parquet"))
+    updates = spark.read.parquet(os.path.join(sf0001, "ticket_updates.parquet"))
+    updates.repartition(3).write.parquet(os.path.join(src, "ticket_updates.parquet"))
+    for job in (state.streaming_ticket_state, monitor.streaming_export_monitor):
+        assert_same_rows(rows_of_spark(job(spark, src)), rows_of_spark(job(spark, sf0001)), job.__name__)
+
+
+def test_lost_tables_are_not_rebuilt_behind_a_checkpoint(spark, work_dir):
+    src = _tiny_source(spark, os.path.join(work_dir, "src"), [MOVED])
+    job = state.StreamingTicketState(spark, src, os.path.join(work_dir, "job"))
+    job.run()
+    job.ready_path += "_elsewhere"
+    with pytest.raises(RuntimeError, match="work folder"):
+        job.run()
 
 
 def test_refresh_rebuilds_in_full_when_a_platform_table_changes(spark, sf0001, work_dir):
