@@ -357,23 +357,25 @@ __all__ = [
 def resolution_within_targets(fct: DataFrame, targets_hours: tuple[int, int] = (48, 168)) -> DataFrame:
     """Per (partner, priority), resolved rows with hours and the share resolved within each target.
 
-    Shares are over resolved rows with a resolution time; rows resolved before
-    they were created count as within target, as their hours are negative.
+    Shares are over resolved rows with a resolution time. Rows resolved before
+    they were created have no true one: they are left out and counted apart.
     """
     h = F.col("resolution_time_hours")
     fast, slow = targets_hours
     rows = fct.where(F.col("is_resolved") & h.isNotNull())
     agg = rows.groupBy("partner_id", "priority").agg(
-        _rows("resolved_rows"),
-        F.count_if(h <= fast).alias("_fast"),
-        F.count_if(h <= slow).alias("_slow"),
+        F.count_if(h >= 0).alias("resolved_rows"),
+        F.count_if(h.between(0, fast)).alias("_fast"),
+        F.count_if(h.between(0, slow)).alias("_slow"),
+        F.count_if(h < 0).alias("resolved_before_creation"),
     )
     return agg.select(
         "partner_id",
         "priority",
         "resolved_rows",
-        (F.col("_fast") / F.col("resolved_rows")).cast("double").alias(f"share_within_{fast}h"),
-        (F.col("_slow") / F.col("resolved_rows")).cast("double").alias(f"share_within_{slow}h"),
+        F.try_divide("_fast", "resolved_rows").cast("double").alias(f"share_within_{fast}h"),
+        F.try_divide("_slow", "resolved_rows").cast("double").alias(f"share_within_{slow}h"),
+        "resolved_before_creation",
     )
 
 

@@ -1,6 +1,6 @@
 """Forecast of pre-close ticket load, learned from past closes.
 
-For every past close whose 30-day window is fully observed, the *uplift* is
+For every past close whose window and baseline are fully observed, the *uplift* is
 its same-partner window count divided by the partner's ordinary load just
 before the window (the preceding ``baseline_days`` scaled to the window
 length). An upcoming close is forecast as its partner's current ordinary load
@@ -53,8 +53,12 @@ def ticket_volume_forecast(
         "days_until_close",
         F.col("tickets_30d_before_close_same_partner").alias("observed"),
     )
+    # Tickets before the export's first day are unknown, not absent.
+    first_day = daily.agg(F.min("day")).scalar()
     past = closes.where(
-        (F.col("close_status") == "completed") & (F.col("scheduled_close_date") <= F.lit(as_of))
+        (F.col("close_status") == "completed")
+        & (F.col("scheduled_close_date") <= F.lit(as_of))
+        & (F.date_sub("scheduled_close_date", baseline_days + window_days) >= first_day)
     )
     past_base = _window_sums(past, daily, "scheduled_close_date", baseline_days, window_days)
     history = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions import split_topics
@@ -142,11 +142,13 @@ def label_coverage(staged_tickets: DataFrame, label_map: DataFrame, broadcast_ro
 
 
 def source_freshness(
-    sources: dict[str, tuple[DataFrame, str]], as_of: date, max_age_days: int
+    sources: dict[str, tuple[DataFrame, str]], as_of: date | None, max_age_days: int
 ) -> DataFrame:
     """Latest record time per source against ``as_of``; stale past ``max_age_days`` or when empty.
 
-    ``sources`` maps a source name to (relation, timestamp column).
+    ``sources`` maps a source name to (relation, timestamp column). Without an
+    ``as_of`` the newest record of all sources sets it, so a source that fell
+    behind the others shows as stale.
     """
     frames = []
     for name, (df, col) in sources.items():
@@ -154,7 +156,12 @@ def source_freshness(
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    age = F.datediff(F.lit(as_of), F.col("latest_at").cast("date")).cast("int")
+    if as_of is None:
+        # One row per source, so the window is tiny.
+        today = F.max(F.col("latest_at").cast("date")).over(Window.partitionBy())
+    else:
+        today = F.lit(as_of)
+    age = F.datediff(today, F.col("latest_at").cast("date")).cast("int")
     return out.select(
         "source",
         F.col("latest_at").cast("timestamp_ntz").alias("latest_at"),

@@ -32,14 +32,14 @@ def distinct_requesters_per_month(fct: DataFrame, relative_sd: float = 0.01) ->
     )
 
 
-def heavy_requesters(fct: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Requester emails raising at least ``min_share`` of all external ticket rows.
+def heavy_requesters(fct: DataFrame, min_share: float = 0.01, most: int = 200, tracked: int = 20_000) -> DataFrame:
+    """Requester emails raising about ``min_share`` or more of all external ticket rows.
 
-    Per-email counts are combined map-side (the busiest mailbox is one
-    partial count per task) and the total comes from a scalar subquery over
-    the same rows, so the threshold is applied without a join.
+    One pass: each task keeps a sketch of ``tracked`` emails, and ``most`` must
+    be over ``1 / min_share``. The sketch is off by far less than a tenth of the
+    threshold, which is lowered by that much so that no email is missed.
     """
     rows = fct.where(F.col("requester_email").isNotNull())
-    counts = rows.groupBy("requester_email").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("est_rows") >= total * F.lit(min_share))
+    top = rows.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(requester_email, {most}, {tracked})").alias("top"))
+    found = top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("n") * F.lit(0.9 * min_share))
+    return found.select(F.col("t.item").alias("requester_email"), F.col("t.count").alias("est_rows"))

@@ -402,9 +402,10 @@ GROUP BY lm.partner_id"""
 
 RESOLUTION_WITHIN_TARGETS_SQL = with_ctes(
     *MART_CTES,
-    select="""SELECT partner_id, priority, count(*) AS resolved_rows,
-       count(*) FILTER (WHERE resolution_time_hours <= 48) / count(*) AS share_within_48h,
-       count(*) FILTER (WHERE resolution_time_hours <= 168) / count(*) AS share_within_168h
+    select="""SELECT partner_id, priority, count(*) FILTER (resolution_time_hours >= 0) AS resolved_rows,
+       avg(CAST(resolution_time_hours <= 48 AS INTEGER)) FILTER (resolution_time_hours >= 0) AS share_within_48h,
+       avg(CAST(resolution_time_hours <= 168 AS INTEGER)) FILTER (resolution_time_hours >= 0) AS share_within_168h,
+       count(*) FILTER (resolution_time_hours < 0) AS resolved_before_creation
 FROM fct_tickets WHERE is_resolved AND resolution_time_hours IS NOT NULL
 GROUP BY partner_id, priority""",
 )

@@ -64,8 +64,8 @@ def source_freshness(
 ) -> DataFrame:
     """Latest record time of tickets, update batches and investors against ``as_of``.
 
-    ``as_of`` defaults to the reporting date of ``settings`` (the newest
-    staged ticket date unless fixed).
+    ``as_of`` defaults to the fixed reporting date of ``settings``, else to the
+    newest record of the three.
     """
     m = SupportModels(spark, source_dir, settings)
     sources = {
@@ -73,7 +73,7 @@ def source_freshness(
         "ticket_updates": (m.sources.ticket_updates, "exported_at"),
         "investors": (m.staged_investors, "created_at"),
     }
-    return reports.source_freshness(sources, as_of or m.as_of, max_age_days)
+    return reports.source_freshness(sources, as_of or settings.as_of, max_age_days)
 
 
 def tag_counts_by_requester_type(

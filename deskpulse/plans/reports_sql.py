@@ -82,11 +82,11 @@ LEFT JOIN partner_label_map lm ON lm.partner_label_normalised = t.partner_label_
 SOURCE_FRESHNESS_SQL = with_ctes(
     STAGED_TICKETS_CTE,
     STAGED_INVESTORS_CTE,
-    "as_of AS (SELECT max(CAST(created_at AS DATE)) AS d FROM staged_tickets)",
     """latest AS (
     SELECT 'tickets' AS source, max(created_at) AS latest_at FROM staged_tickets
     UNION ALL SELECT 'ticket_updates', max(exported_at) FROM ticket_updates
     UNION ALL SELECT 'investors', max(created_at) FROM staged_investors)""",
+    "as_of AS (SELECT max(CAST(latest_at AS DATE)) AS d FROM latest)",
     select="""SELECT source, latest_at,
        CAST(date_diff('day', CAST(latest_at AS DATE), (SELECT d FROM as_of)) AS INTEGER) AS age_days,
        latest_at IS NULL OR date_diff('day', CAST(latest_at AS DATE), (SELECT d FROM as_of)) > 2 AS is_stale

@@ -178,3 +178,14 @@ def test_exactly_three_checks_fail(spark, fixture_dir):
         ("not_null", "dim_requesters", "requester_email", 1),
         ("relationships", "staged_investors", "entity_id", 1),
     }
+
+
+def test_a_source_behind_the_others_is_stale(spark):
+    import datetime as dt
+
+    from deskpulse.operators.reports import source_freshness
+
+    day = lambda d: spark.createDataFrame([(dt.datetime(2025, 5, d),)], "at timestamp_ntz")
+    sources = {"tickets": (day(1), "at"), "investors": (day(9), "at"), "ticket_updates": (day(1).limit(0), "at")}
+    found = {r.source: (r.age_days, r.is_stale) for r in source_freshness(sources, None, 2).collect()}
+    assert found == {"tickets": (8, True), "investors": (0, False), "ticket_updates": (None, True)}
