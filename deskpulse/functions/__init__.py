@@ -4,6 +4,7 @@ from deskpulse.functions.dates import (
     SERIAL_EPOCH,
     blank_serial_to_timestamp,
     day_of_week_sunday0,
+    hours_between,
     month_start,
     months_between_starts,
     serial_to_date,
@@ -25,6 +26,7 @@ __all__ = [
     "SERIAL_EPOCH",
     "blank_serial_to_timestamp",
     "day_of_week_sunday0",
+    "hours_between",
     "month_start",
     "months_between_starts",
     "serial_to_date",

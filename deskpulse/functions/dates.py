@@ -44,6 +44,16 @@ def whole_hours_between(start: Column, end: Column) -> Column:
     return (F.datediff(end.cast("date"), start.cast("date")).cast("long") * F.lit(24)).cast("long")
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from one ``timestamp_ntz`` to another, with fractions and without time zones."""
+
+    def seconds(ts: Column) -> Column:
+        return F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60) + F.extract(F.lit("SECOND"), ts).cast("double")
+
+    days = F.datediff(end.cast("date"), start.cast("date"))
+    return days * F.lit(24.0) + (seconds(end) - seconds(start)) / F.lit(3600.0)
+
+
 def month_start(ts: Column) -> Column:
     """First day of the month, as a date."""
     return F.trunc(ts.cast("date"), "month")

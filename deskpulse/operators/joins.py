@@ -68,16 +68,16 @@ def salted_left_join(
     salts: int,
     salt_from: list[str],
 ) -> DataFrame:
-    """Left outer equi-join that spreads the rows of hot keys over ``salts`` tasks.
+    """Left outer equi-join that spreads the rows of hot keys, and those without a key, over ``salts`` tasks.
 
-    Left rows of a hot key get a salt from a hash of ``salt_from`` columns
+    Left rows of a hot key or a NULL one get a salt from a hash of ``salt_from`` columns
     (deterministic, so a retried task salts the same way); right rows of a hot
     key are repeated once per salt. Other keys join on salt 0 as usual. The
     result is exactly the plain left join's.
     """
-    if not hot or salts <= 1:
+    if salts <= 1:
         return left.join(right, left[left_key] == right[right_key], "left")
-    left_hot = F.coalesce(F.col(left_key).isin(*hot), F.lit(False))
+    left_hot = F.col(left_key).isNull() | F.col(left_key).isin(*hot)
     salted_left = left.withColumn(
         "_salt", F.when(left_hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(salts))).otherwise(0)
     )

@@ -11,7 +11,7 @@ from deskpulse.config import DEFAULT_SETTINGS, TICKET_PRIORITIES, TICKET_STATUSE
 from deskpulse.operators import activity, changes, exports, forecast, platform, quality, reports, sketches, staging, topics
 from deskpulse.operators.lookback import partner_daily_counts
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import write_mart
+from deskpulse.sources import new_run_dir, write_mart
 
 
 def _m(spark: SparkSession, source_dir: str, settings: Settings) -> SupportModels:
@@ -38,15 +38,15 @@ def upsert_ticket_updates(spark: SparkSession, source_dir: str, settings: Settin
 
 
 def publish_merged_tickets(
-    spark: SparkSession, source_dir: str, output_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Write the merged ticket table to ``output_dir`` and return it read back.
+    """Write the merged ticket table to ``output_dir`` (default: a new run folder) and return it read back.
 
     The merge keeps the newest exported version per ticket, so it does not
     depend on batch order, and the table is replaced in full: running the job
     again after a stop, or twice, leaves the same table.
     """
-    return write_mart(upsert_ticket_updates(spark, source_dir, settings), output_dir)
+    return write_mart(upsert_ticket_updates(spark, source_dir, settings), output_dir or new_run_dir(spark, "merged_tickets"))
 
 
 def _flagged_tickets(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:
@@ -54,10 +54,15 @@ def _flagged_tickets(spark: SparkSession, source_dir: str, settings: Settings) -
     return quality.quarantine_reasons(staged, TICKET_STATUSES, TICKET_PRIORITIES)
 
 
-def quarantine_bad_tickets(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Staged tickets failing a declared ticket rule, with the rules they fail, in rule order."""
-    flagged = _flagged_tickets(spark, source_dir, settings)
-    return flagged.where(F.size("reasons") > 0).select("ticket_id", "requester_email", "status", "priority", "reasons")
+def quarantine_bad_tickets(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
+    """Staged tickets failing a declared ticket rule, with the rules they fail, in rule order.
+
+    They and the passing tickets are stored apart (see ``split_quarantine``).
+    """
+    _, quarantined = split_quarantine(spark, source_dir, output_dir or new_run_dir(spark, "quarantine"), settings)
+    return quarantined.select("ticket_id", "requester_email", "status", "priority", "reasons")
 
 
 def split_quarantine(

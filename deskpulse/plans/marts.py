@@ -1,17 +1,25 @@
 """Jobs for the staging views and marts, each taking ``(spark, source_dir)``.
 
-``source_dir`` holds the raw exports as ``<name>.parquet``. Each job returns
-a lazy DataFrame; callers decide whether to collect, write or join it.
+``source_dir`` holds the raw exports as ``<name>.parquet``. Staging jobs return
+lazy DataFrames. The three mart jobs store their table, replacing it in full,
+below ``output_dir`` (by default a new folder under the shared work folder)
+and return it read back.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.operators import quality
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import new_run_dir, publish_view, read_label_map_csv
+from deskpulse.sources import new_run_dir, publish_view, read_label_map_csv, write_mart
+
+
+def _stored(mart: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    return write_mart(mart, os.path.join(output_dir or new_run_dir(mart.sparkSession, "marts"), name))
 
 
 def stage_tickets(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -71,21 +79,26 @@ def latest_requester_name(spark: SparkSession, source_dir: str, settings: Settin
     return latest(SupportModels(spark, source_dir, settings).staged_tickets)
 
 
-def dim_requesters(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def dim_requesters(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
     """One row per requester email with its class, identity and partner."""
-    return SupportModels(spark, source_dir, settings).dim_requesters
+    return _stored(SupportModels(spark, source_dir, settings).dim_requesters, "dim_requesters", output_dir)
 
 
-def fct_tickets(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def fct_tickets(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
     """One row per external ticket with identity, attributed partner and calendar fields."""
-    return SupportModels(spark, source_dir, settings).fct_tickets
+    return _stored(SupportModels(spark, source_dir, settings).fct_tickets, "fct_tickets", output_dir)
 
 
 def fct_ticket_volume_by_close(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, output_dir: str | None = None
 ) -> DataFrame:
     """One row per counted fund close with its 30-day look-back ticket counts."""
-    return SupportModels(spark, source_dir, settings).fct_ticket_volume_by_close
+    volume = SupportModels(spark, source_dir, settings).fct_ticket_volume_by_close
+    return _stored(volume, "fct_ticket_volume_by_close", output_dir)
 
 
 def label_map_csv(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

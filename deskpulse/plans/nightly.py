@@ -11,7 +11,9 @@ never raised.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from deskpulse.config import (
     TICKET_STATUSES,
     Settings,
 )
+from deskpulse.operators import reports
+from deskpulse.operators.exports import upsert_ticket_updates
 from deskpulse.operators.quality import Check, run_checks, violations_of_type
 from deskpulse.plans.models import SupportModels
 from deskpulse.sources import new_run_dir, publish_view, write_mart
@@ -157,6 +161,45 @@ def build_support_marts(
     )
 
 
+def daily_support_run(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    as_of: date = date(2026, 2, 1),
+) -> DataFrame:
+    """Merge the update batches, store and check the marts, and store the four analyst reports over them.
+
+    Nine tables go below ``output_dir``, each in a folder of its name; one row
+    comes back for each with its row count. Every table is replaced in full and
+    built from tables that are already stored, and the merge takes the newest
+    version of each ticket. So a run that stopped is simply started again, and
+    the order of the batches doesn't matter.
+    """
+    output_dir = output_dir or new_run_dir(spark, "daily_support_run")
+    stored: dict[str, DataFrame] = {}
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        stored[name] = write_mart(df, os.path.join(output_dir, name))
+        return stored[name]
+
+    exports = SupportModels(spark, source_dir).sources
+    store("merged_tickets", upsert_ticket_updates(exports.tickets, exports.ticket_updates))
+    models = SupportModels(
+        spark, source_dir, replace(settings, as_of=as_of, marts_dir=None), {"tickets": os.path.join(output_dir, "merged_tickets")}
+    )
+    store("dim_requesters", models.dim_requesters)
+    fct = store("fct_tickets", models.fct_tickets)
+    volume = store("fct_ticket_volume_by_close", models.volume_for(fct))
+    store("check_suite", run_checks(DECLARED_CHECKS, staged_relations(models) | stored))
+    store("top_investors", reports.top_investors(fct))
+    store("investor_topics", reports.investor_topics(fct))
+    store("resolution_by_partner", reports.resolution_by_partner(fct))
+    store("upcoming_closes", reports.upcoming_closes(volume, settings.upcoming_horizon_days))
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in stored.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def check_suite(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """All 45 declared checks, one summary row each, computed over freshly published marts."""
     _, report = build_and_check(spark, source_dir, settings=settings)

@@ -33,6 +33,10 @@ TICKETS = _schema(
 
 TICKET_UPDATES = _schema(*[(f.name, f.dataType) for f in TICKETS.fields], ("exported_at", T.TimestampNTZType()))
 
+TICKET_MESSAGES = _schema(
+    ("message_id", _L), ("ticket_id", _L), ("kind", _S), ("sent_at", T.TimestampNTZType())
+)
+
 PARTNERS = _schema(("partner_id", _S), ("partner_name", _S), ("partner_type", _S))
 
 PARTNER_LABEL_MAP = _schema(
@@ -70,6 +74,7 @@ FUND_CLOSES = _schema(
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "tickets": TICKETS,
     "ticket_updates": TICKET_UPDATES,
+    "ticket_messages": TICKET_MESSAGES,
     "partners": PARTNERS,
     "partner_label_map": PARTNER_LABEL_MAP,
     "relationship_managers": RELATIONSHIP_MANAGERS,

@@ -15,6 +15,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 RAW_TABLES = (
     "tickets",
     "ticket_updates",
+    "ticket_messages",
     "partners",
     "partner_label_map",
     "relationship_managers",

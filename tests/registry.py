@@ -13,6 +13,8 @@ from deskpulse.plans import (
     nightly_sql,
     reports,
     reports_sql,
+    service,
+    service_sql,
 )
 from deskpulse.streaming import monitor, state, streaming_sql
 
@@ -49,6 +51,9 @@ WITH_SQL = (
     ])
     + [("dim_requesters_changes", analysis.dim_requesters_changes, incremental_sql.DIM_REQUESTERS_CHANGES_SQL)]
     + [("ticket_reopen_rate", analysis.ticket_reopen_rate, incremental_sql.TICKET_REOPEN_RATE_SQL)]
+    + _pairs(service, service_sql, [
+        "first_response_times", "reply_queue_before_close", "close_readiness", "repeat_contacts_by_topic",
+    ])
     + [("label_map_csv", marts.label_map_csv, marts_sql.LOAD_PARTNER_LABEL_MAP_SQL),
        ("mart_roundtrip", marts.mart_roundtrip, marts_sql.FCT_TICKETS_SQL)]
     + _pairs(incremental, incremental_sql, ["incremental_refresh_fct_tickets"])

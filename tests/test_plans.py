@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import pytest
 
-from deskpulse.plans import analysis
+from deskpulse.config import TICKET_PRIORITIES, TICKET_STATUSES
+from deskpulse.operators import quality
+from deskpulse.plans import analysis, service
+from deskpulse.plans.models import SupportModels
 from tests.registry import WITH_SQL
 
 WRITES_TABLES = {"check_unique", "check_not_null", "check_accepted_values", "check_suite",
                  "incremental_refresh_fct_tickets", "streaming_ticket_state", "streaming_close_pressure",
-                 "streaming_export_monitor", "label_map_csv", "mart_roundtrip"}
+                 "streaming_export_monitor", "label_map_csv", "mart_roundtrip", "dim_requesters", "fct_tickets",
+                 "fct_ticket_volume_by_close", "quarantine_bad_tickets"}
 JOBS = [(n, j) for n, j, _ in WITH_SQL if n not in WRITES_TABLES] + [
     ("resolution_percentiles_approx", analysis.resolution_percentiles_approx),
     ("distinct_requesters_approx", analysis.distinct_requesters_approx),
     ("heavy_requesters_approx", analysis.heavy_requesters_approx),
     ("ticket_volume_forecast", analysis.ticket_volume_forecast),
     ("ticket_topic_classifier", analysis.ticket_topic_classifier),
+    ("close_forecast_backtest", service.close_forecast_backtest),
+    ("requester dimension", lambda spark, folder: SupportModels(spark, folder).dim_requesters),
+    ("ticket mart", lambda spark, folder: SupportModels(spark, folder).fct_tickets),
+    ("close counts", lambda spark, folder: SupportModels(spark, folder).fct_ticket_volume_by_close),
+    ("quarantine reasons", lambda spark, folder: quality.quarantine_reasons(
+        SupportModels(spark, folder).staged_tickets, TICKET_STATUSES, TICKET_PRIORITIES)),
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 ALL_PAIRS = ("BroadcastNestedLoopJoin", "CartesianProduct")
