@@ -128,24 +128,21 @@ def ticket_backlog_daily(fct: DataFrame) -> DataFrame:
 
 
 def close_window_overlap(fct: DataFrame, staged_closes: DataFrame, window_days: int = 30) -> DataFrame:
-    """Tickets in the windows of two or more closes of their partner, with the close count."""
-    closes = counted_closes(staged_closes)
-    close_days = close_window_days(closes, window_days).select(
-        F.col("close_id"), F.col("partner_id").alias("_cp"), F.col("day").alias("_cd")
-    )
-    tickets = (
-        fct.where(F.col("partner_id").isNotNull())
-        .select("ticket_id", "partner_id", F.col("created_at").cast("date").alias("day"))
-        .distinct()
-    )
-    joined = tickets.join(
-        close_days, (tickets.partner_id == close_days._cp) & (tickets.day == close_days._cd)
-    )
-    return (
-        joined.groupBy("ticket_id", "partner_id")
-        .agg(F.count_distinct("close_id").alias("close_count"))
-        .where(F.col("close_count") >= 2)
-    )
+    """Tickets in the windows of two or more closes of their partner, with the close count.
+
+    Closes are counted per partner and day first, so a ticket looks up one number.
+    Only the few tickets whose rows differ in their date are joined to single closes.
+    """
+    close_days = close_window_days(counted_closes(staged_closes), window_days)
+    tickets = fct.where(F.col("partner_id").isNotNull()).groupBy("ticket_id", "partner_id").agg(
+        F.collect_set(F.to_date("created_at")).alias("days")
+    )
+    per_day = close_days.groupBy("partner_id", "day").agg(F.count_distinct("close_id").alias("close_count"))
+    one_day = tickets.where(F.size("days") == 1).withColumn("day", F.col("days")[0]).join(per_day, ["partner_id", "day"])
+    several = tickets.where(F.size("days") > 1).withColumn("day", F.explode("days")).join(close_days, ["partner_id", "day"])
+    columns = ("ticket_id", "partner_id", "close_count")
+    counted = several.groupBy("ticket_id", "partner_id").agg(F.count_distinct("close_id").alias("close_count"))
+    return one_day.select(*columns).unionByName(counted.select(*columns)).where(F.col("close_count") >= 2)
 
 
 def first_ticket_after_signup(fct: DataFrame, staged_investors: DataFrame) -> DataFrame:

@@ -1,107 +1,48 @@
 """Topic suggestion for tickets: multinomial naive Bayes over subject words.
 
-Training pairs each tagged ticket's distinct tokens (lower-cased subject
-words, plus its priority and requester class as tokens) with each of its
-tags. With Laplace smoothing ``a``, vocabulary size ``V`` and ``N_t`` token
-occurrences under tag ``t``, the log score of tag ``t`` for a ticket with
-``n`` tokens is::
-
-    log P(t) + n * log(a / (N_t + a V)) + sum over tokens seen with t of log((c + a) / a)
-
-The first two terms depend only on (t, n); the last only on tokens that
-occurred with ``t`` in training. So the best tag is the better of
-
-* the best tag among those sharing a token with the ticket (a join on token),
-* the best tag by the first two terms alone for the ticket's ``n`` (a small
-  table of tags by token count),
-
-which is the exact argmax over all tags without pairing every ticket with
-every tag. ``score`` is the softmax probability of the chosen tag among
-those candidates.
+Each ticket becomes one vector of its distinct words (lower-cased subject words,
+plus its priority and requester class), hashed to a fixed number of features.
+Every tag of a tagged ticket is one training example. A suggestion is computed
+within the ticket's own row, so tickets are never paired with tags.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def ticket_tokens(fct: DataFrame) -> DataFrame:
-    """Distinct (ticket_id, token) over all rows of each ticket."""
+def ticket_words(fct: DataFrame) -> DataFrame:
+    """One row per ticket with the distinct words over all its rows."""
     words = F.filter(F.split(F.lower(F.coalesce(F.col("subject"), F.lit(""))), r"[^\p{L}\p{N}]+"),
                      lambda w: F.length(w) > 1)
     extras = F.array(
         F.concat(F.lit("priority="), F.coalesce(F.col("priority"), F.lit("none"))),
         F.concat(F.lit("requester="), F.coalesce(F.col("requester_type"), F.lit("none"))),
     )
-    return fct.select("ticket_id", F.explode(F.concat(words, extras)).alias("token")).distinct()
-
-
-def _best(score: Column, tag: Column) -> Column:
-    """Aggregate picking the highest score, ties to the lowest tag."""
-    return F.min(F.struct((-score).alias("neg"), tag.alias("tag")))
+    return fct.groupBy("ticket_id").agg(F.array_distinct(F.flatten(F.collect_set(F.concat(words, extras)))).alias("words"))
 
 
 def suggest_topics(
-    fct: DataFrame, tags: DataFrame, held_out: Column | None = None, smoothing: float = 1.0
+    fct: DataFrame, tags: DataFrame, held_out: Column | None = None, smoothing: float = 1.0, features: int = 1 << 14
 ) -> DataFrame:
-    """One row per distinct ticket_id of ``fct``: ``predicted_tag`` and ``score`` in [0, 1].
+    """One row per distinct ticket_id of ``fct``: ``predicted_tag`` and its probability ``score``.
 
     ``tags`` is ``ticket_tags``; tickets matching ``held_out`` (a condition on
-    ``ticket_id``) are not used for training.
+    ``ticket_id``) are not used for training. Without any tag to learn from, both
+    columns are NULL.
     """
-    a = F.lit(float(smoothing))
-    tokens = ticket_tokens(fct)
+    tickets = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True).transform(ticket_words(fct))
     labels = tags if held_out is None else tags.where(~held_out)
-    train = tokens.join(labels.select(F.col("ticket_id").alias("_tid"), "tag"), F.col("ticket_id") == F.col("_tid"))
-
-    tag_docs = labels.groupBy("tag").agg(F.count(F.lit(1)).alias("docs"))
-    total_docs = labels.agg(F.count(F.lit(1))).scalar()
-    pair_counts = train.groupBy("token", "tag").agg(F.count(F.lit(1)).alias("c"))
-    vocab = train.agg(F.count_distinct("token")).scalar()
-    tag_tokens = pair_counts.groupBy(F.col("tag").alias("_t")).agg(F.sum("c").alias("n_t"))
-    stats = tag_docs.join(tag_tokens, tag_docs.tag == tag_tokens._t).select(
-        "tag",
-        F.log(F.col("docs") / total_docs).alias("log_prior"),
-        F.log(a / (F.col("n_t") + a * vocab)).alias("log_unseen"),
-    )
-
-    # Every ticket has at least its priority and requester tokens, so the token
-    # table alone lists every ticket with its token count.
-    sized = tokens.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("n"))
-
-    # Best tag by prior and unseen-token terms, for every token count in use.
-    max_n = sized.agg(F.max("n")).scalar()
-    by_count = stats.select(
-        "tag", "log_prior", "log_unseen", F.explode(F.sequence(F.lit(0), max_n)).alias("n")
-    ).select("tag", "n", (F.col("log_prior") + F.col("n") * F.col("log_unseen")).alias("s"))
-    base_best = by_count.groupBy(F.col("n").alias("_bn")).agg(_best(F.col("s"), F.col("tag")).alias("_b"))
-    base = sized.join(base_best, sized.n == base_best._bn).select(
-        "ticket_id", F.col("_b.tag").alias("tag"), (-F.col("_b.neg")).alias("s")
-    )
-
-    # Tags sharing at least one token with the ticket, scored in full.
-    gains = pair_counts.select(
-        F.col("token").alias("_tok"), F.col("tag").alias("_gt"), F.log((F.col("c") + a) / a).alias("g")
-    )
-    matched_sum = tokens.join(gains, tokens.token == gains._tok).groupBy("ticket_id", F.col("_gt").alias("tag")).agg(
-        F.sum("g").alias("g")
-    )
-    matched = (
-        matched_sum.join(sized.select(F.col("ticket_id").alias("_sid"), "n"), F.col("ticket_id") == F.col("_sid"))
-        .join(stats, "tag")
-        .select("ticket_id", "tag", (F.col("log_prior") + F.col("n") * F.col("log_unseen") + F.col("g")).alias("s"))
-    )
-
-    candidates = matched.unionByName(base).groupBy("ticket_id", "tag").agg(F.max("s").alias("s"))
-    top = candidates.groupBy(F.col("ticket_id").alias("_cid")).agg(
-        _best(F.col("s"), F.col("tag")).alias("_w"), F.max("s").alias("_m")
-    )
-    norm = candidates.join(top, candidates.ticket_id == top._cid).groupBy("ticket_id").agg(
-        F.first("_w").alias("_w"), F.sum(F.exp(F.col("s") - F.col("_m"))).alias("_z")
-    )
-    return norm.select(
-        "ticket_id",
-        F.col("_w.tag").alias("predicted_tag"),
-        (F.lit(1.0) / F.col("_z")).alias("score"),
+    if labels.isEmpty():
+        return tickets.select("ticket_id", F.lit(None).cast("string").alias("predicted_tag"), F.lit(None).cast("double").alias("score"))
+    indexer = StringIndexer(inputCol="tag", outputCol="label").fit(labels)
+    examples = indexer.transform(labels.join(tickets, "ticket_id"))
+    model = NaiveBayes(smoothing=smoothing).fit(examples)
+    named = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=indexer.labels)
+    return named.transform(model.transform(tickets)).select(
+        "ticket_id", "predicted_tag", F.array_max(vector_to_array("probability")).alias("score")
     )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import functions as F
 
+from deskpulse.operators import activity, topics
 from deskpulse.operators.reports import ticket_tags
 from deskpulse.plans import analysis, incremental_sql
 from deskpulse.plans.models import SupportModels
@@ -40,3 +43,28 @@ def test_forecast_covers_upcoming_closes(spark, sf001):
 def test_dimension_changes_match_sql(spark, sf001, duck001):
     got = rows_of_spark(analysis.dim_requesters_changes(spark, sf001))
     assert_same_rows(got, rows_of_duck(duck001, incremental_sql.DIM_REQUESTERS_CHANGES_SQL), "changes")
+
+
+def test_topics_are_suggested_without_pairing_tickets_and_tags(spark):
+    # Made-up tickets: the subject tells the topic, and every ticket shares priority and class.
+    rows = [(i, f"question about {'fees' if i % 2 else 'password'}", "low", "investor") for i in range(40)]
+    fct = spark.createDataFrame(rows, "ticket_id long, subject string, priority string, requester_type string")
+    tags = fct.where("ticket_id < 30").select("ticket_id", F.when(F.col("ticket_id") % 2 == 1, "billing").otherwise("login").alias("tag"))
+    out = topics.suggest_topics(fct, tags)
+    assert {(r.ticket_id % 2, r.predicted_tag) for r in out.collect()} == {(0, "login"), (1, "billing")}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan
+    untagged = topics.suggest_topics(fct, tags.limit(0)).collect()
+    assert len(untagged) == 40 and all(r.predicted_tag is None and r.score is None for r in untagged)
+
+
+def test_a_ticket_inside_several_close_windows(spark):
+    # Made-up closes of one partner on days 40 and 50; ticket 3 was exported with two dates.
+    def day(n):
+        return date(2025, 1, 1) + timedelta(n)
+
+    closes = spark.createDataFrame([("a", "p", "upcoming", day(40)), ("b", "p", "completed", day(50)), ("c", "p", "cancelled", day(45))],
+                                   "close_id string, partner_id string, close_status string, scheduled_close_date date")
+    fct = spark.createDataFrame([(1, "p", day(15)), (2, "p", day(30)), (3, "p", day(15)), (3, "p", day(45)), (4, "q", day(30)), (2, "p", day(30))],
+                                "ticket_id long, partner_id string, created_at date")
+    assert sorted(tuple(r) for r in activity.close_window_overlap(fct, closes).collect()) == [(2, "p", 2), (3, "p", 2)]
