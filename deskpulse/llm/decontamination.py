@@ -5,6 +5,8 @@ bounds rule most passages out: first words that are common among the items
 cannot reach the threshold alone, then the best possible score in each block of
 items is summed up. What passes is scored exactly, and items above the
 threshold must share most word shingles of both their question and their answer.
+In short questions and answers one changed word can undo most shingles, so there
+it is enough that most words stand in their places. Marks around words do not count.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ BLOCK_ITEMS = 32
 LEAST_SCORE = 0.5
 LEAST_OVERLAP = 0.6
 SHINGLE = 5
+# With fewer words than this, one changed word can bring the overlap below the least.
+SHORT = SHINGLE - 1 + SHINGLE / (1 - LEAST_OVERLAP)
+# Words that may be missing or added between the two parts of an item.
+SHIFT = 2
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 
@@ -45,6 +51,35 @@ def _sequences(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _bare_words(texts: pa.Array) -> Words:
+    words = Words(texts)
+    words.trim_marks()
+    return words
+
+
+def _place(item: np.ndarray, passage: np.ndarray) -> int:
+    """Where in the passage the item would begin, by most of its word pairs (or words, if it has one)."""
+    size = min(2, len(item))
+    known, at = np.unique(_sequences(passage, size), return_index=True)
+    wanted = _sequences(item, size)
+    if not len(known):
+        return 0
+    near = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    hit = np.flatnonzero(known[near] == wanted)
+    begins, votes = np.unique(at[near[hit]] - hit, return_counts=True)
+    return int(begins[votes.argmax()]) if len(begins) else 0
+
+
+def _in_place(part: np.ndarray, passage: np.ndarray, begin: int) -> float:
+    """Largest share of the part's words that stand in the passage in order from about ``begin`` on."""
+    best = 0.0
+    for first in range(begin - SHIFT, begin + SHIFT + 1):
+        skip = max(0, -first)
+        there = passage[first + skip : max(0, first + len(part))]
+        best = max(best, np.count_nonzero(part[skip : skip + len(there)] == there) / len(part))
+    return best
+
+
 @dataclass
 class ItemIndex:
     """Inverted index with impacts as shares of each item's own score."""
@@ -106,11 +141,18 @@ class ItemIndex:
         return np.divmod(pairs, len(self.item_ids))
 
     def _overlaps(self, passage: np.ndarray, item: int) -> bool:
-        """Whether the passage holds most shingles of the item's question and of its answer."""
+        """Whether the passage holds most of the item's question and of its answer."""
+        begin = None
+        done = 0
         for part in self.parts[item]:
             size = min(SHINGLE, len(part))
             if size and np.isin(_sequences(part, size), _sequences(passage, size)).mean() < LEAST_OVERLAP:
-                return False
+                if len(part) >= SHORT:
+                    return False
+                begin = _place(np.concatenate(self.parts[item]), passage) if begin is None else begin
+                if _in_place(part, passage, begin + done) < LEAST_OVERLAP:
+                    return False
+            done += len(part)
         return True
 
 
@@ -120,6 +162,10 @@ def build_index(item_ids: list, texts: list[str | None]) -> ItemIndex:
     Items without words are left out, since nothing could match them.
     """
     words = Words(pa.array(texts, pa.string()))
+    sentence_ends = words.ends[np.isin(words.data[words.ends - 1], list(b".?!"))]
+    words.trim_marks()
+    # Numbers of the words that follow the end of a sentence.
+    begins_sentence = np.unique(np.searchsorted(words.starts, sentence_ends))
     hashes = words.hashes()
     sizes = np.diff(words.first)
     used = np.flatnonzero(sizes)
@@ -145,11 +191,10 @@ def build_index(item_ids: list, texts: list[str | None]) -> ItemIndex:
     common = np.zeros(len(terms), bool)
     common[order[np.cumsum(highest[order]) < LEAST_SCORE]] = True
     parts = []
-    ends_sentence = np.isin(words.data[words.ends - 1], list(b".?!")) if len(hashes) else np.empty(0, bool)
     for i in used:
         a, b = words.first[i], words.first[i + 1]
-        stops = np.flatnonzero(ends_sentence[a : b - 1])
-        cut = a + stops[-1] + 1 if len(stops) else b
+        last = np.searchsorted(begins_sentence, b) - 1
+        cut = begins_sentence[last] if last >= 0 and begins_sentence[last] > a else b
         parts.append((hashes[a:cut], hashes[cut:b]))
     edges = np.arange(len(terms) + 1)
     return ItemIndex(
@@ -179,7 +224,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
-                text, item = index.search(Words(part.column("text")))
+                text, item = index.search(_bare_words(part.column("text")))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(index.item_ids[item], pa.int64())], ["doc_id", "item_id"])
 
         one = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(search, "doc_id long, item_id long")
@@ -196,7 +241,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
                 keep = np.ones(len(part), bool)
-                keep[index.search(Words(part.column("text")))[0]] = False
+                keep[index.search(_bare_words(part.column("text")))[0]] = False
                 yield part.filter(pa.array(keep))
 
         docs = docs.mapInArrow(clean, docs.schema)

@@ -6,6 +6,7 @@ tasks, so no Python object is made per word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -70,6 +71,28 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             start = end
 
 
+@lru_cache(maxsize=1)
+def _mark_codes() -> np.ndarray:
+    """Which code points are punctuation or symbols; those from 0x20000 on never are."""
+    return np.array([unicodedata.category(chr(c))[0] in "PS" for c in range(0x20000)])
+
+
+def marks(data: np.ndarray) -> np.ndarray:
+    """Whether each byte belongs to a punctuation mark or symbol."""
+    codes = _mark_codes()
+    out = np.concatenate([codes[:128], np.zeros(128, bool)])[data]
+    wide = np.flatnonzero(data >= 0xC0)
+    for width, low, high in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0), (4, 0xF0, 0xF8)):
+        at = wide[(data[wide] >= low) & (data[wide] < high)]
+        code = data[at].astype(np.int64) - low
+        for k in range(1, width):
+            code = code << 6 | data[at + k] & 0x3F
+        at = at[codes[np.minimum(code, len(codes) - 1)]]
+        for k in range(width):
+            out[at + k] = True
+    return out
+
+
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Running hash sums; ``span_hash`` reads the hash of any span from them."""
     up, _ = powers(len(data))
@@ -109,6 +132,18 @@ class Words:
         self.ends = np.flatnonzero(inside & ~after) + 1
         self.first = np.searchsorted(self.starts, self.text_offsets)
 
+    def trim_marks(self) -> None:
+        """Cut marks off both ends of each word; words of nothing but marks are left out."""
+        mark = marks(self.data)
+        solid = np.concatenate([[-1], np.flatnonzero(~mark), [len(mark)]])
+        at = np.flatnonzero(mark[self.starts])
+        self.starts[at] = solid[np.searchsorted(solid, self.starts[at])]
+        at = np.flatnonzero(mark[self.ends - 1])
+        self.ends[at] = solid[np.searchsorted(solid, self.ends[at]) - 1] + 1
+        keep = self.starts < self.ends
+        self.starts, self.ends = self.starts[keep], self.ends[keep]
+        self.first = np.searchsorted(self.starts, self.text_offsets)
+
     def hashes(self) -> np.ndarray:
         return span_hash(prefix_hashes(self.data), self.starts, self.ends)
 

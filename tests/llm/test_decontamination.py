@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from deskpulse.llm.decontamination import contaminated, remove_contaminated
+import pyarrow as pa
+import pytest
+
+from deskpulse.llm.decontamination import _bare_words, build_index, contaminated, remove_contaminated
 
 from .rows import ODD_TEXTS, frame
 
@@ -32,3 +35,29 @@ def test_finds_whole_items_and_leaves_others(spark):
     assert kept == {i for i, _ in rows} - {i for i, _ in expected}
     assert contaminated(frame(spark, []), benchmark).count() == 0
     assert contaminated(docs, benchmark.limit(0)).count() == 0 and remove_contaminated(docs, benchmark.limit(0)).count() == len(rows)
+
+
+# Invented items, and texts that hold them between other marks or with a changed word.
+ITEMS = [
+    "Die. Ber enachver als lichgete erachein ßü schau. Keitein schge tzkeit bech erauung.\nErpfsch in ieungber keitau chbeheitä.",
+    "Nd thernd thhe erntor hation and, ofheedre thaton at inghe of ersh thon atea nt thes thor is ingin ntstti estionth reheer anthea of anderatates. That tionreen oureer theaention thenanen.",
+    "Le trepament la auxelle ré le la, ç du tionon tioneauier, treçpa èle. Oichan aiment anelle leeau réère.",
+    "The heatou ononat to to the anor shheed eronnten onnt thin ndonsh, of. Is the was that of.",
+]
+
+
+def found(text):
+    return build_index(list(range(len(ITEMS))), ITEMS).search(_bare_words(pa.array([text])))[1].tolist()
+
+
+@pytest.mark.parametrize("number, before, after", [(0, "Èré%%% ", "%%% eauenre%%%"), (1, "ly.&&& ", "$$$ nd%%%"), (2, "ntly,### ", "&&& haor***"), (3, "", "!! THOUBLEWH!!")])
+def test_marks_around_an_item_do_not_hide_it(number, before, after):
+    assert found(before + ITEMS[number] + after) == [number]
+    assert found(f"so «{ITEMS[number]}», — said") == [number]
+
+
+def test_one_changed_or_added_word_in_a_short_answer():
+    assert found("so " + ITEMS[1].replace("oureer", "other") + " and on") == [1]
+    assert found("so " + ITEMS[1].replace("oureer", "two oureer") + " and on") == [1]
+    question = ITEMS[1].split(". ")[0]
+    assert found(f"so {question}. Nothing of the answer follows here at all") == []
