@@ -4,7 +4,9 @@ Frequent words get classes by exchange clustering of their bigram counts; all
 other words fall in classes by how often they occur. A text's probability is the
 product of class transitions and of the words' shares in their classes. Counts
 cover the whole training text. For transitions each training word counts as if
-it had occurred once less, so that words seen once stand for unseen ones.
+it had occurred once less, so that words seen once stand for unseen ones. Unseen
+words share the probability of their class; the numbers of words seen once and
+twice tell how many there may be (the Chao1 estimate).
 
 Texts are held as chunks: a vocabulary, and each word as its number in it. Only
 vocabularies travel to be counted, not every word.
@@ -96,7 +98,7 @@ def corpus_counts(chunks: DataFrame) -> DataFrame:
     """For each chunk and bucket the corpus counts of its words, in the chunk's order.
 
     Chunk -1 has each bucket's most frequent words, chunk -2 its number of
-    distinct words and their occurrences by band.
+    distinct words, how many of them occur once and twice, and their occurrences by band.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +122,7 @@ def corpus_counts(chunks: DataFrame) -> DataFrame:
         bands = np.bincount(_band(total[total > 0]), total[total > 0], BANDS).astype("<i8")
         bucket = table["bucket"][0].as_py()
         rows = [[*table["chunk"].to_pylist(), _TOP, _BY_BAND], [bucket] * (len(keys) + 2)]
-        rows += [[None] * len(keys) + [distinct[top].tobytes(), np.array([(total > 0).sum()], "<i8").tobytes()]]
+        rows += [[None] * len(keys) + [distinct[top].tobytes(), np.array([(total > 0).sum(), (total == 1).sum(), (total == 2).sum()], "<i8").tobytes()]]
         rows += [[*(_planes(f) for f in found), total[top].tobytes(), bands.tobytes()]]
         return pa.Table.from_batches([_row(_COUNTS, rows)])
 
@@ -238,7 +240,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     stats = counts.filter(F.col("chunk") == _BY_BAND).select("keys", "counts").toArrow().to_pylist()
     bands = np.sum([np.frombuffer(r["counts"], "<i8") for r in stats], axis=0) if stats else np.zeros(BANDS, np.int64)
     tokens = int(bands.sum()) + texts
-    distinct = sum(int(np.frombuffer(r["keys"], "<i8")[0]) for r in stats) + (texts > 0)
+    distinct, once, twice = np.sum([np.frombuffer(r["keys"], "<i8") for r in stats], axis=0).tolist() if stats else (0, 0, 0)
+    distinct += texts > 0
+    unseen_words = max(1.0, once * (once - 1) / (2 * (twice + 1)))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,7 +275,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             is_top = top[order[at]] == keys
             kind = np.where(is_top, classes[order[at]], kind)
             once_less = np.where(is_top, kind, once_less)
-        share = np.where(seen > 0, np.log10(np.maximum(seen, 1) / totals[kind]), 0.0)
+        share = np.where(seen > 0, np.log10(np.maximum(seen, 1) / totals[kind]), -np.log10(unseen_words))
         base = np.log10((seen + PSEUDO_COUNT) / floor)
         ends = np.cumsum(lengths)
         summed = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[codes])])[np.concatenate([[0], ends])])

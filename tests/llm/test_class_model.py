@@ -40,6 +40,17 @@ def test_scores_of_all_documents(spark):
     assert score_texts(frame(spark, [])).count() == 0
 
 
+def test_random_words_are_less_likely_than_ordinary_text(spark):
+    draw = random.Random(3)
+    known = [f"word{i}" for i in range(200)]
+    out = lambda i: zlib.crc32(str(i).encode()) % 10 == 0
+    odd = {i for i in range(400) if out(i) and i % 2}  # held-out texts of invented words
+    invent = lambda: "".join(draw.choices("bcdfghjklm", k=9))
+    rows = [(i, " ".join(invent() if i in odd or draw.random() < 0.06 else draw.choice(known) for _ in range(50))) for i in range(400)]
+    mean = {r.doc_id: r.score / r.n_tokens for r in score_texts(frame(spark, rows)).collect() if r.held_out}
+    assert odd and max(mean[i] for i in odd) < min(v for i, v in mean.items() if i not in odd)
+
+
 def test_exchange_finds_the_two_kinds_of_words():
     draw = np.random.default_rng(1)
     kind = draw.permutation(np.arange(40) % 2)
