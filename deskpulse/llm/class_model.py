@@ -1,7 +1,10 @@
 """Corpus scoring with a Brown class bigram model.
 
-Frequent words get classes by exchange clustering of their bigram counts; all
-other words fall in classes by how often they occur. A text's probability is the
+Every word that occurs often enough to have a context gets a class from its
+neighbours. Exchange clustering of the most frequent words gives first classes;
+then, in rounds over the whole vocabulary, each word moves to the class that makes
+the classes next to it most likely. The rarest words fall in classes by how
+often they occur. A text's probability is the
 product of class transitions and of the words' shares in their classes. Counts
 cover the whole training text. For transitions each training word counts as if
 it had occurred once less, so that words seen once stand for unseen ones. Unseen
@@ -25,12 +28,18 @@ from pyspark.sql import functions as F
 from ..sources.writers import new_run_dir, write_mart
 from .textbytes import Words, slices
 
-CLUSTERED_WORDS = 1000
+# Words with fewer occurrences have too few neighbours to tell their class.
+LEAST_COUNT = 5
+# The most frequent words, from which the first classes are made.
+FIRST_WORDS = 1000
 CLASSES = 48
 EXCHANGE_ROUNDS = 6
-# Classes after the clustered ones: the end, words never seen, and words by powers of two.
-END, UNSEEN, BANDS = CLASSES, CLASSES + 1, 45
+VOCABULARY_ROUNDS = 2
+# Classes after the clustered ones: the end, words never seen, and rare words by powers of two.
+END, UNSEEN, BANDS = CLASSES, CLASSES + 1, (LEAST_COUNT - 1).bit_length()
 ALL_CLASSES = UNSEEN + 1 + BANDS
+# What can stand next to a word while classes are made: a class, the end, or a word without class.
+NO_CLASS, NEIGHBOURS = CLASSES + 1, CLASSES + 2
 CHUNK_WORDS = 3_000_000
 BUCKET_BYTES = 16 << 20
 PSEUDO_COUNT = 0.1
@@ -98,7 +107,8 @@ def corpus_counts(chunks: DataFrame) -> DataFrame:
     """For each chunk and bucket the corpus counts of its words, in the chunk's order.
 
     Chunk -1 has each bucket's most frequent words, chunk -2 its number of
-    distinct words, how many of them occur once and twice, and their occurrences by band.
+    distinct words, how many of them occur once and twice, and the occurrences of
+    all words and of rare ones by band.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +127,10 @@ def corpus_counts(chunks: DataFrame) -> DataFrame:
         total = np.zeros(len(distinct), np.int64)
         np.add.at(total, inverse, counts)
         found = np.split(total[inverse], np.cumsum([len(k) for k in keys])[:-1])
-        top = np.lexsort((distinct, -total))[:CLUSTERED_WORDS]
+        top = np.lexsort((distinct, -total))[:FIRST_WORDS]
         top = top[total[top] > 0]
-        bands = np.bincount(_band(total[total > 0]), total[total > 0], BANDS).astype("<i8")
+        rare = total[(total > 0) & (total < LEAST_COUNT)]
+        bands = np.concatenate([[total.sum()], np.bincount(_band(rare), rare, BANDS)]).astype("<i8")
         bucket = table["bucket"][0].as_py()
         rows = [[*table["chunk"].to_pylist(), _TOP, _BY_BAND], [bucket] * (len(keys) + 2)]
         rows += [[None] * len(keys) + [distinct[top].tobytes(), np.array([(total > 0).sum(), (total == 1).sum(), (total == 2).sum()], "<i8").tobytes()]]
@@ -218,6 +229,119 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, rounds: int =
     return of
 
 
+_PROFILES = "chunk long, bucket long, keys binary, words binary, neighbours binary, counts binary, pairs binary"
+_KINDS = "chunk long, bucket long, kinds binary"
+_BY_CLASS = -1
+
+
+def _in_order(found: pa.Table, column: str, kind: str) -> np.ndarray:
+    """A chunk's values from all buckets, in the order of its vocabulary."""
+    parts = sorted((b, v) for b, v in zip(found["bucket"].to_pylist(), found[column].to_pylist()) if v is not None)
+    return np.concatenate([np.empty(0, kind), *(_from_planes(v, kind) for _, v in parts)])
+
+
+def neighbour_profiles(chunks: DataFrame, found: DataFrame, top: np.ndarray, first: np.ndarray) -> DataFrame:
+    """For each chunk and bucket, how often each class stands before and after each word.
+
+    Without ``kinds`` in ``found`` only the words in ``top`` have classes, those
+    in ``first``. One row of each chunk also has the counts of all class pairs.
+    """
+    order = np.argsort(top)
+
+    def count(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        if not len(chunk):
+            return pa.Table.from_batches([_row(_PROFILES, [[]] * 7)])
+        row = chunk.to_pylist()[0]
+        keys, codes = _from_planes(row["vocabulary"], "<u8"), _from_planes(row["codes"], "<u4")
+        frequent = _in_order(found, "counts", "<i8") >= LEAST_COUNT
+        kinds = np.full(len(keys), NO_CLASS, np.int64)
+        known = _in_order(found, "kinds", "u1")
+        if len(known):
+            kinds[frequent] = known
+        elif len(top) and len(keys):
+            at = order[np.minimum(np.searchsorted(top, keys, sorter=order), len(top) - 1)]
+            kinds = np.where(top[at] == keys, first[at], NO_CLASS)
+        lengths = np.frombuffer(row["lengths"], "<i8")
+        training = ~np.frombuffer(row["held"], bool)
+        line, stops = _with_ends(kinds[codes], lengths, END)
+        line = np.concatenate([[END], line])
+        use = np.repeat(training, lengths + 1)
+        pairs = np.bincount((line[:-1] * NEIGHBOURS + line[1:])[use], minlength=NEIGHBOURS**2)
+        is_word = np.ones(len(use), bool)
+        is_word[stops] = False
+        at = np.flatnonzero(use & is_word) + 1
+        words = codes[np.repeat(training, lengths)].astype(np.int64)
+        at, words = at[frequent[words]], words[frequent[words]]
+        width = 2 * NEIGHBOURS
+        seen, counts = np.unique(np.concatenate([words * width + line[at - 1], words * width + NEIGHBOURS + line[at + 1]]), return_counts=True)
+        words, neighbours = np.divmod(seen, width)
+        edges = np.frombuffer(row["edges"], "<i8")
+        number = np.concatenate([[0], np.cumsum(frequent)])
+        rows: list[list] = [[] for _ in range(7)]
+        for bucket in np.flatnonzero(np.diff(number[edges])):
+            a, b = edges[bucket], edges[bucket + 1]
+            low, high = np.searchsorted(words, [a, b])
+            packed = [_planes(keys[a:b][frequent[a:b]]), _planes((number[words[low:high]] - number[a]).astype("<u4"))]
+            packed += [_planes(neighbours[low:high].astype("u1")), _planes(counts[low:high].astype("<u4")), None]
+            for column, value in zip(rows, [row["chunk"], int(bucket), *packed]):
+                column.append(value)
+        for column, value in zip(rows, [row["chunk"], None, None, None, None, None, _planes(pairs.astype("<i8"))]):
+            column.append(value)
+        return pa.Table.from_batches([_row(_PROFILES, rows)])
+
+    lean = chunks.select("chunk", "held", "lengths", "codes", "vocabulary", "edges")
+    return lean.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(count, _PROFILES)
+
+
+def likeliest_classes(profiles: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """For each chunk and bucket the best classes of its frequent words, in the chunk's order.
+
+    ``pairs`` has the counts of class pairs so far. Chunk -1 has each bucket's
+    occurrences by class.
+    """
+    smooth = pairs + 0.5
+    link = np.log(smooth * smooth.sum() / (smooth.sum(axis=1, keepdims=True) * smooth.sum(axis=0)))
+    weights = np.concatenate([link[:, :CLASSES], link[:CLASSES].T])
+
+    def choose(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        keys = [_from_planes(r["keys"], "<u8") for r in rows]
+        distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+        value, total = np.zeros((len(distinct), CLASSES)), np.zeros(len(distinct), np.int64)
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        for row, own in zip(rows, np.split(inverse, cuts)):
+            words, counts = own[_from_planes(row["words"], "<u4")], _from_planes(row["counts"], "<u4").astype(np.int64)
+            neighbours = _from_planes(row["neighbours"], "u1")
+            after = neighbours >= NEIGHBOURS
+            np.add.at(total, words[after], counts[after])
+            # Entries are in the order of the words, so those of a word are added up in one go.
+            begins = np.flatnonzero(np.diff(words, prepend=-1))
+            for a in range(0, len(begins), 1 << 14):
+                part = begins[a : a + (1 << 14)]
+                end = begins[a + (1 << 14)] if a + (1 << 14) < len(begins) else len(words)
+                value[words[part]] += np.add.reduceat(weights[neighbours[part[0] : end]] * counts[part[0] : end, None], part - part[0])
+        kinds = value.argmax(axis=1)
+        by_class = np.bincount(kinds, total, CLASSES).astype("<i8")
+        found = [_planes(k.astype("u1")) for k in np.split(kinds[inverse], cuts)]
+        bucket = rows[0]["bucket"]
+        return pa.Table.from_batches([_row(_KINDS, [[*(r["chunk"] for r in rows), _BY_CLASS], [bucket] * (len(rows) + 1), [*found, by_class.tobytes()]])])
+
+    return profiles.filter("bucket IS NOT NULL").drop("pairs").groupBy("bucket").applyInArrow(choose, _KINDS)
+
+
+def _add_up(parts: DataFrame, column: str, size: int) -> np.ndarray:
+    """Sum of a column of flat square matrices."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size**2, np.int64)
+        for batch in batches:
+            for raw in batch.column(column).to_pylist():
+                total += _from_planes(raw, "<i8")
+        yield _lines(total.reshape(size, size))
+
+    return _sum_matrix(parts.select(column).filter(F.col(column).isNotNull()).mapInArrow(add, "line long, sums binary"), size)
+
+
 _SCORED = "chunk long, doc_ids binary, held binary, lengths binary, classes binary, known binary, base binary, words binary, transitions binary"
 
 
@@ -238,8 +362,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     # Bounded by the number of buckets: a list of frequent words and a few sums from each.
     stats = counts.filter(F.col("chunk") == _BY_BAND).select("keys", "counts").toArrow().to_pylist()
-    bands = np.sum([np.frombuffer(r["counts"], "<i8") for r in stats], axis=0) if stats else np.zeros(BANDS, np.int64)
-    tokens = int(bands.sum()) + texts
+    bands = np.sum([np.frombuffer(r["counts"], "<i8") for r in stats], axis=0) if stats else np.zeros(1 + BANDS, np.int64)
+    tokens = int(bands[0]) + texts
     distinct, once, twice = np.sum([np.frombuffer(r["keys"], "<i8") for r in stats], axis=0).tolist() if stats else (0, 0, 0)
     distinct += texts > 0
     unseen_words = max(1.0, once * (once - 1) / (2 * (twice + 1)))
@@ -250,13 +374,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 yield _row("word long, n long", [np.frombuffer(row["keys"], "<i8"), np.frombuffer(row["counts"], "<i8")])
 
     frequent = counts.filter(F.col("chunk") == _TOP).select("keys", "counts").mapInArrow(each, "word long, n long")
-    frequent = frequent.orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).toArrow()
-    top, top_counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    classes = exchange_classes(frequent_bigrams(chunks, top).astype(np.float64)) if len(top) else np.empty(0, np.int64)
+    frequent = frequent.orderBy(F.desc("n"), "word").limit(FIRST_WORDS).toArrow()
+    top = frequent["word"].to_numpy().view(np.uint64)
+    first = exchange_classes(frequent_bigrams(chunks, top).astype(np.float64)) if len(top) else np.empty(0, np.int64)
+    counts = counts.filter("chunk >= 0").select("chunk", "bucket", "counts", F.lit(None).cast("binary").alias("kinds"))
+    found = counts
+    for number in range(VOCABULARY_ROUNDS):
+        profiles = write_mart(neighbour_profiles(chunks, found, top, first), f"{folder}/profiles_{number}")
+        kinds = write_mart(likeliest_classes(profiles, _add_up(profiles, "pairs", NEIGHBOURS)), f"{folder}/kinds_{number}")
+        found = counts.unionByName(kinds.filter("chunk >= 0"), allowMissingColumns=True)
+    # Again a few sums from each bucket.
+    by_class = [np.frombuffer(r["kinds"], "<i8") for r in kinds.filter(F.col("chunk") == _BY_CLASS).select("kinds").toArrow().to_pylist()]
     totals = np.ones(ALL_CLASSES)
-    totals[:CLASSES] = np.maximum(1, np.bincount(classes, top_counts, CLASSES))
-    totals[UNSEEN + 1 :] = np.maximum(1, bands - np.bincount(_band(top_counts), top_counts, BANDS))
-    order = np.argsort(top)
+    totals[:CLASSES] = np.maximum(1, np.sum([np.zeros(CLASSES), *by_class], axis=0))
+    totals[UNSEEN + 1 :] = np.maximum(1, bands[1:])
     floor = tokens + PSEUDO_COUNT * (distinct + 1)
 
     def look_up(chunk: pa.Table, found: pa.Table) -> pa.Table:
@@ -264,17 +395,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
         if not len(chunk):
             return pa.Table.from_batches([_row(_SCORED, [[]] * 9)])
         row = chunk.to_pylist()[0]
-        parts = sorted(zip(found["bucket"].to_pylist(), found["counts"].to_pylist()))
-        seen = np.concatenate([np.empty(0, np.int64), *(_from_planes(c, "<i8") for _, c in parts)])
-        keys, codes = _from_planes(row["vocabulary"], "<u8"), _from_planes(row["codes"], "<u4")
+        seen = _in_order(found, "counts", "<i8")
+        codes = _from_planes(row["codes"], "<u4")
         lengths, out = np.frombuffer(row["lengths"], "<i8"), np.frombuffer(row["held"], bool)
         kind = np.where(seen > 0, UNSEEN + 1 + _band(seen), UNSEEN)
         once_less = np.where(seen > 1, UNSEEN + 1 + _band(seen - 1), UNSEEN)
-        if len(top) and len(keys):
-            at = np.minimum(np.searchsorted(top, keys, sorter=order), len(top) - 1)
-            is_top = top[order[at]] == keys
-            kind = np.where(is_top, classes[order[at]], kind)
-            once_less = np.where(is_top, kind, once_less)
+        kind[seen >= LEAST_COUNT] = _in_order(found, "kinds", "u1")
+        once_less = np.where(seen > LEAST_COUNT, kind, once_less)
         share = np.where(seen > 0, np.log10(np.maximum(seen, 1) / totals[kind]), -np.log10(unseen_words))
         base = np.log10((seen + PSEUDO_COUNT) / floor)
         ends = np.cumsum(lengths)
@@ -286,18 +413,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         values = [_planes(kind[codes].astype(np.uint8)), summed(seen > 0).astype("<i8").tobytes(), summed(base).tobytes(), summed(share).tobytes(), _planes(transitions.astype("<i8"))]
         return pa.Table.from_batches([_row(_SCORED, [[row[k]] for k in ("chunk", "doc_ids", "held", "lengths")] + [[v] for v in values])])
 
-    lean = chunks.select("chunk", "doc_ids", "held", "lengths", "codes", "vocabulary")
-    found = counts.filter("chunk >= 0").select("chunk", "bucket", "counts")
+    lean = chunks.select("chunk", "doc_ids", "held", "lengths", "codes")
     scored = write_mart(lean.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(look_up, _SCORED), f"{folder}/scored")
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ALL_CLASSES**2, np.int64)
-        for batch in batches:
-            for raw in batch.column("transitions").to_pylist():
-                total += _from_planes(raw, "<i8")
-        yield _lines(total.reshape(ALL_CLASSES, -1))
-
-    seen = _sum_matrix(scored.select("transitions").mapInArrow(add_up, "line long, sums binary"), ALL_CLASSES)
+    seen = _add_up(scored, "transitions", ALL_CLASSES)
     share = (seen.sum(axis=0) + PSEUDO_COUNT) / (seen.sum() + PSEUDO_COUNT * ALL_CLASSES)
     steps = np.log10((seen + TRANSITION_WEIGHT * share) / (seen.sum(axis=1, keepdims=True) + TRANSITION_WEIGHT))
     end_score = float(np.log10((texts + PSEUDO_COUNT) / floor))

@@ -51,6 +51,17 @@ def test_random_words_are_less_likely_than_ordinary_text(spark):
     assert odd and max(mean[i] for i in odd) < min(v for i, v in mean.items() if i not in odd)
 
 
+def test_rarer_words_have_classes_from_their_neighbours(spark):
+    draw = random.Random(6)
+    # Two kinds of words take turns; most words are none of the thousand most frequent ones.
+    kinds = [[f"{k}{i}" for i in range(2500)] for k in "nv"]
+    pick = lambda kind: kind[draw.randrange(500) if draw.random() < 0.5 else draw.randrange(500, 2500)]
+    rows = [(i, " ".join(pick(kinds[n % 2]) for n in range(100))) for i in range(1000)]
+    held = [r for r in score_texts(frame(spark, rows)).collect() if r.held_out]
+    gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
+    assert gain > 0.2  # knowing the kind of each word is worth log10(2) = 0.3
+
+
 def test_exchange_finds_the_two_kinds_of_words():
     draw = np.random.default_rng(1)
     kind = draw.permutation(np.arange(40) % 2)
