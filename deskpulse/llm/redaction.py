@@ -3,13 +3,15 @@
 Four patterns with their checks give the base spans. Wider patterns propose
 further, overlapping spans; boosted trees judge them by format and context, and
 a threshold per kind, calibrated on held-out candidates, selects those that are
-redacted too. Trees learn from what the exact patterns confirm and reject.
+redacted too. Trees learn wider forms from confirmed spans that are rewritten in
+their own contexts, and what to leave from numbers that only look like such data.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +37,14 @@ WIDER = {
     "card": re.compile(r"[0-9](?:[\x20./_-]{0,2}[0-9]){11,18}(?![0-9])"),
     "phone": re.compile(r"(?:\+|00)?[0-9(][\x20()./0-9-]{7,18}[0-9]"),
 }
+# How confirmed spans are written in wider forms: pairs of signs to replace and their replacements.
+REWRITTEN = {
+    "email": [{"@": at, ".": dot} for at, dot in ((" (at) ", "."), ("(at)", "(dot)"), (" [at] ", " [dot] "), (" @ ", "."), ("[at]", "."), (" (at) ", " (dot) "))],
+    "ip": [{".": dot} for dot in ("[.]", "(.)", " . ", " [.] ", ". ", " (.) ")],
+    "card": ["/", ".", "_", " - ", "  ", "--"],
+    "phone": [{"+": ""}, {"+": "00"}, {"+": "", " ": "/"}, {"+": "", " ": "-"}, {"+": "00", " ": "."}, {"+": "", "-": " "}],
+}
+_DATE = re.compile(r"(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})(?![0-9])")
 # Runs that can hold a match, so that long texts are searched in one pass.
 _DIGIT_RUN = re.compile(r"[0-9][0-9.]*")
 _MAIL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-@")
@@ -101,6 +111,47 @@ def candidates(text: str) -> list[Span]:
     return found
 
 
+def rewritten(kind: str, found: str) -> list[str]:
+    """A confirmed span in all wider forms of its kind."""
+    if kind == "card":
+        digits = "".join(c for c in found if c.isdigit())
+        return [sign.join(digits[i : i + 4] for i in range(0, len(digits), 4)) for sign in REWRITTEN[kind]]
+    if kind == "email":
+        name, _, host = found.partition("@")
+        return [name + signs["@"] + host.replace(".", signs["."]) for signs in REWRITTEN[kind]]
+    return ["".join(signs.get(c, c) for c in found) for signs in REWRITTEN[kind]]
+
+
+def _only_looks_alike(kind: str, found: str) -> bool:
+    """Whether a candidate cannot be such data: it fails the checks, or is a date or a plain number."""
+    if kind == "email":
+        return not any(c.isalpha() for c in re.split(r"[.)\]]", found)[-1])
+    if kind == "ip":
+        return any(int(part) > 255 for part in re.findall("[0-9]+", found))
+    return not _valid(kind, found) or kind == "phone" and (found.isdigit() or bool(_DATE.match(found)))
+
+
+def examples(text: str) -> Iterator[tuple[list[int], int, bool]]:
+    """Descriptions of wider forms and of look-alikes, whether right, and whether held out.
+
+    All forms of one value are held out together. Candidates that could be
+    either are left out.
+    """
+    base = base_spans(text)
+    held = lambda found: zlib.crc32(found.encode("utf-8", "replace")) % 3 == 0
+    for start, kind, end in base:
+        before, after = text[max(0, start - 80) : start], text[end : end + 80]
+        for form in rewritten(KINDS[kind], text[start:end]):
+            span = len(before), kind, len(before) + len(form)
+            changed = before + form + after
+            if span in candidates(changed):
+                yield describe(changed, span), 1, held(text[start:end])
+    for span in candidates(text):
+        found = text[span[0] : span[2]]
+        if _only_looks_alike(KINDS[span[1]], found) and not any(b[0] < span[2] and span[0] < b[2] for b in base):
+            yield describe(text, span), 0, held(found)
+
+
 def describe(text: str, span: Span) -> list[int]:
     """Format and context of a candidate as small integers."""
     start, kind, end = span
@@ -167,22 +218,21 @@ def fit_spans(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, limit: int =
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            rows, right = [], []
+            rows, right, held = [], [], []
             for text in part.column("text").to_pylist():
-                if text:
-                    base = set(base_spans(text))
-                    for span in candidates(text):
-                        rows.append([int(v) for v in describe(text, span)])
-                        right.append(int(span in base))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int64())), pa.array(right, pa.int64())], ["x", "y"])
-
-    found = sample.mapInArrow(collect, "x array<long>, y long").limit(limit).toArrow()
+                for row, is_right, is_held in examples(text or ""):
+                    rows.append([int(v) for v in row])
+                    right.append(int(is_right))
+                    held.append(is_held)
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int64())), pa.array(right, pa.int64()), pa.array(held, pa.bool_())], ["x", "y", "held"])
+
+    found = sample.mapInArrow(collect, "x array<long>, y long, held boolean").limit(limit).toArrow()
     if not found.num_rows:
         return SpanModel(None, np.full(len(KINDS), np.inf))
     x = np.array(found["x"].to_pylist(), np.float64)
     y = found["y"].to_numpy().astype(np.float64)
-    held = np.arange(len(y)) % 3 == 0
-    if held.all() or y.min() == y.max():
+    held = found["held"].to_numpy()
+    if held.all() or y[~held].min() == y[~held].max():
         return SpanModel(None, np.full(len(KINDS), np.inf))
     trees = fit_trees(x[~held], y[~held])
     score = trees.score(x[held])

@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from deskpulse.llm.boosting import fit_trees, threshold_for_precision
-from deskpulse.llm.redaction import BASE, KINDS, _valid, base_spans, find_personal_data, fit_spans, redact_documents
+from deskpulse.llm.redaction import BASE, KINDS, _valid, base_spans, find_personal_data, fit_spans, passes_luhn, redact_documents, rewritten
 
 from .rows import ODD_TEXTS, frame
 
@@ -49,6 +49,31 @@ def test_query_columns_and_redaction(spark):
     assert find_personal_data(empty, fit_spans(empty)).count() == 0
 
 
+def test_wider_forms_are_found_and_look_alikes_left(spark):
+    draw = random.Random(8)
+    number = lambda n: "".join(draw.choices("0123456789", k=n))
+    # Made-up personal data for the test, and numbers that are none.
+    def card(right=True):
+        digits = "4" + number(14)
+        return next(digits + c for c in "0123456789" if passes_luhn(digits + c) == right)
+
+    make = {
+        "email": lambda: f"{draw.choice(['ann', 'bo.li', 'kim'])}{number(2)}@mail{number(1)}.example",
+        "ip": lambda: ".".join(str(draw.randrange(256)) for _ in range(4)),
+        "card": card,
+        "phone": lambda: f"+{draw.randint(10, 99)} {number(3)} {number(3)}-{number(4)}",
+    }
+    text = lambda found: f"{draw.choice(['so', 'then', 'and'])} came {found} to us"
+    train = [text(make[k]()) for k in KINDS for _ in range(150)] + [text(card(False)) for _ in range(300)]
+    model = fit_spans(frame(spark, list(enumerate(train))))
+    for kind in KINDS:
+        texts = [text(form) for _ in range(30) for form in rewritten(kind, make[kind]())]
+        touched = [bool((base := base_spans(t)) or model.more_spans(t, base)) for t in texts]
+        assert np.mean(touched) > 0.9, kind
+    left = [text(card(False)) for _ in range(200)]
+    assert np.mean([bool(model.more_spans(t, base_spans(t))) for t in left]) < 0.02
+
+
 def test_trees_learn_an_interaction_and_keep_precision():
     draw = np.random.default_rng(2)
     x = draw.integers(0, 5, (6000, 4)).astype(float)
