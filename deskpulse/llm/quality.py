@@ -80,6 +80,7 @@ class QualityModel:
     keys: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    fitted: bool = True
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Probability that a text reaches each grade from 1 on: one row per text."""
@@ -153,7 +154,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, n_grades: int = 3, limit: i
 
     sample = chosen.mapInArrow(extract, "grade long, features array<long>").toArrow().combine_chunks()
     if not len(sample):
-        return QualityModel(np.empty(0, np.uint64), np.empty(0), np.arange(n_grades - 1) * 0.0)
+        return QualityModel(np.empty(0, np.uint64), np.empty(0), np.arange(n_grades - 1) * 0.0, fitted=False)
     lists = sample["features"].combine_chunks()
     hashes = lists.flatten().to_numpy().view(np.uint64)
     rows = np.repeat(np.arange(len(sample)), np.asarray(lists.value_lengths()))
@@ -177,7 +178,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = LEAST_TOP) -> DataFrame:
-    """Documents whose highest grade is at least this probable, with all their columns."""
+    """Documents whose highest grade is at least this probable, with all their columns.
+
+    A model without any rated document tells nothing, so then all are kept.
+    """
+    if not model.fitted:
+        return docs
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -199,5 +205,5 @@ def corpus_model(spark: SparkSession, sf_dir: str, docs: DataFrame) -> QualityMo
 def corpus_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected grade and selection decision for every document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    scored = score_quality(docs, corpus_model(spark, sf_dir, docs))
-    return scored.withColumn("keep", F.col("p_top") >= LEAST_TOP)
+    model = corpus_model(spark, sf_dir, docs)
+    return score_quality(docs, model).withColumn("keep", F.col("p_top") >= (LEAST_TOP if model.fitted else 0.0))

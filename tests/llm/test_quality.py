@@ -34,3 +34,10 @@ def test_held_out_grades_and_odd_rows(spark):
     unfitted = fit_quality(docs, ratings.limit(0))
     assert score_quality(docs, unfitted).filter("p_top != 0.5").count() == 0
     assert keep_good(frame(spark, []), model).count() == 0
+
+
+def test_all_documents_are_kept_without_ratings(spark):
+    docs = frame(spark, list(enumerate(ODD_TEXTS)))
+    for ratings in ([], [(10**6, 2)]):
+        model = fit_quality(docs, spark.createDataFrame(ratings, "doc_id long, grade long"))
+        assert keep_good(docs, model).count() == len(ODD_TEXTS)
