@@ -111,12 +111,12 @@ class Words:
     """Words of a batch of texts: byte spans, hashes, and the first word of each text.
 
     ``first`` has one entry more than there are texts, so the words of text i
-    are ``first[i]:first[i + 1]``. A-Z count as a-z.
+    are ``first[i]:first[i + 1]``. A-Z count as a-z unless ``fold`` is off.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, fold: bool = True):
         data, self.text_offsets = flat_text(texts)
-        self.data = _LOWER[data]
+        self.data = _LOWER[data] if fold else data
         inside = _IS_WORD[self.data]
         before = np.empty_like(inside)
         before[:1] = False
