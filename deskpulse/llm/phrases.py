@@ -27,7 +27,7 @@ from .textbytes import Words, mix, powers, slices
 
 PHRASE = 13
 # Text bytes whose phrases one bucket compares; the number of buckets follows the size of the corpus.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 # Words are written in symbols for the automaton, so that no state has more successors than this.
 SYMBOLS = 256
 NO_ID = -(2**63)
@@ -66,8 +66,21 @@ def _first_places(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
     return order, np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(ranked)])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Bytes of equal weight together, so that those of no weight compress to nothing."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(raw: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 def _sent(chunks: DataFrame, buckets: int) -> DataFrame:
-    """For each chunk and bucket the distinct phrases with the first document that has them."""
+    """For each chunk and bucket the distinct phrases with the first document that has them.
+
+    The bucket is the remainder of a phrase's hash and only the quotient is sent.
+    Entries are in order of documents, whose ids are sent as steps.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -81,28 +94,33 @@ def _sent(chunks: DataFrame, buckets: int) -> DataFrame:
                 order, begins = _first_places(key, doc)
                 key, doc = key[order[begins]], doc[order[begins]]
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
+                order = np.lexsort((doc, bucket))
                 used, cuts = np.unique(bucket[order], return_index=True)
-                cut = lambda x: [v.tobytes() for v in np.split(x[order], cuts[1:])] if len(used) else []
-                columns = [pa.array(used), pa.array(np.full(len(used), chunk)), pa.array(cut(key), pa.binary()), pa.array(cut(doc), pa.binary())]
+                cut = lambda x: np.split(x[order], cuts[1:]) if len(used) else []
+                packed = [_packed(k // np.uint64(buckets)) for k in cut(key)], [_packed(np.diff(d, prepend=0)) for d in cut(doc)]
+                columns = [pa.array(used), pa.array(np.full(len(used), chunk)), *(pa.array(p, pa.binary()) for p in packed)]
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", "chunk", "keys", "docs"])
 
     return chunks.select("doc", "text", "chunk").mapInArrow(send, "bucket long, chunk long, keys binary, docs binary")
 
 
-def _confirm(table: pa.Table) -> pa.Table:
+def _confirm(buckets: int):
     """Of one bucket's phrases, those that an earlier document of another chunk has, by chunk."""
-    keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-    docs = np.concatenate([np.frombuffer(x, np.int64) for x in table["docs"].to_pylist()])
-    sizes = [len(k) for k in keys]
-    keys = np.concatenate(keys)
-    order, begins = _first_places(keys, docs)
-    first = np.repeat(docs[order[begins]], np.diff(np.append(begins, len(order))))
-    later = np.zeros(len(keys), bool)
-    later[order] = docs[order] > first
-    cuts = np.cumsum(sizes)[:-1]
-    found = [k[l].tobytes() for k, l in zip(np.split(keys, cuts), np.split(later, cuts))]
-    return pa.table({"chunk": table["chunk"], "keys": pa.array(found, pa.binary())}).filter(pa.array([bool(f) for f in found]))
+
+    def confirm(table: pa.Table) -> pa.Table:
+        keys = [_unpacked(x, "<u8") for x in table["keys"].to_pylist()]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        keys = np.concatenate(keys)
+        docs = np.concatenate([np.cumsum(_unpacked(x, "<i8")) for x in table["docs"].to_pylist()])
+        order, begins = _first_places(keys, docs)
+        first = np.repeat(docs[order[begins]], np.diff(np.append(begins, len(order))))
+        later = np.zeros(len(keys), bool)
+        later[order] = docs[order] > first
+        whole = keys * np.uint64(buckets) + np.uint64(table["bucket"][0].as_py())
+        found = [k[l].tobytes() for k, l in zip(np.split(whole, cuts), np.split(later, cuts))]
+        return pa.table({"chunk": table["chunk"], "keys": pa.array(found, pa.binary())}).filter(pa.array([bool(f) for f in found]))
+
+    return confirm
 
 
 def occurrences(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +182,7 @@ def remove_phrases(docs: DataFrame, keep_text: bool = False) -> DataFrame:
     chunks = docs.sparkSession.read.parquet(f"{folder}/chunks")
     total = chunks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-total // BUCKET_BYTES))
-    confirmed = _sent(chunks, buckets).groupBy("bucket").applyInArrow(_confirm, "chunk long, keys binary")
+    confirmed = _sent(chunks, buckets).groupBy("bucket").applyInArrow(_confirm(buckets), "chunk long, keys binary")
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
