@@ -59,10 +59,12 @@ class Settings:
     # ``hot_key_salts`` tasks when tickets are joined to identities.
     hot_key_share: float = 0.01
     hot_key_salts: int = 32
-    # Folder of marts published by the nightly job. When set, reports read the
-    # stored requester dimension, ticket fact and close counts instead of
-    # rebuilding them from the exports.
+    # Folder of marts published by the nightly job, which reports then read.
     marts_dir: str | None = None
+    # Without ``marts_dir``, reports store each mart they need once for the same
+    # exports and settings, and read it from then on. When off, every report
+    # rebuilds its marts from the exports.
+    store_marts: bool = True
 
     def __post_init__(self) -> None:
         if self.window_days < 1:

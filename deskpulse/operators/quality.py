@@ -16,9 +16,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.functions import serial_to_date
+from deskpulse.sources.schemas import SERIAL_COLUMNS
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -190,6 +193,22 @@ def violations_of_type(checks: Sequence[Check], relations: Mapping[str, DataFram
     return _union([builders[check_type](c) for c in selected])
 
 
+def rejected_serials(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per serial-date column of some raw exports, the values that are filled but no date and so become NULL.
+
+    One pass over these columns of each export; columns without such values are listed with 0.
+    """
+
+    def rejected(column: str) -> Column:
+        filled = F.trim(F.col(column).cast("string")) != ""
+        return F.struct(F.lit(column).alias("column_name"), F.count_if(filled & serial_to_date(column).isNull()).alias("rejected_values"))
+
+    return _union([
+        df.agg(F.array(*map(rejected, SERIAL_COLUMNS[name])).alias("_each")).select(F.lit(name).alias("relation"), F.inline("_each"))
+        for name, df in raw.items()
+    ])
+
+
 class InvalidLookupError(ValueError):
     """Raised when the label lookup has a NULL value or a repeated label."""
 

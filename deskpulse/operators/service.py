@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions import hours_between, normalise
+from deskpulse.operators.medians import exact_medians
 from deskpulse.operators.reports import ticket_tags
 
 
@@ -41,14 +42,18 @@ def first_response_times(fct: DataFrame, messages: DataFrame) -> DataFrame:
 
     Tickets without a request message count as tickets only.
     """
-    tickets = fct.select("ticket_id", "partner_id", "priority").distinct()
-    return tickets.join(first_responses(messages), "ticket_id", "left").groupBy("partner_id", "priority").agg(
+    tickets = fct.select("ticket_id", "partner_id", "priority").distinct().join(first_responses(messages), "ticket_id", "left")
+    # A day's replies differ by the minute, so each bin has few distinct values.
+    medians = exact_medians(tickets, ("partner_id", "priority"), "hours", 24.0, "median_hours")
+    medians = medians.withColumnsRenamed({"partner_id": "_partner", "priority": "_priority"})
+    figures = tickets.groupBy("partner_id", "priority").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count("hours").alias("answered_tickets"),
         F.count_if(F.col("opened_at").isNotNull() & F.col("hours").isNull()).alias("unanswered_tickets"),
         F.avg("hours").alias("mean_hours"),
-        F.median("hours").alias("median_hours"),
     )
+    same = F.col("partner_id").eqNullSafe(F.col("_partner")) & F.col("priority").eqNullSafe(F.col("_priority"))
+    return figures.join(medians, same, "left").drop("_partner", "_priority")
 
 
 def waiting_tickets(messages: DataFrame) -> DataFrame:

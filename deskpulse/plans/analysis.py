@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, TICKET_PRIORITIES, TICKET_STATUSES, Settings
-from deskpulse.operators import activity, changes, exports, forecast, platform, quality, reports, sketches, staging, topics
+from deskpulse.operators import activity, changes, exports, forecast, history, platform, quality, reports, sketches, staging, topics
 from deskpulse.operators.lookback import partner_daily_counts
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import new_run_dir, write_mart
+from deskpulse.sources import new_run_dir, publish_mart, write_mart
 
 
 def _m(spark: SparkSession, source_dir: str, settings: Settings) -> SupportModels:
@@ -46,7 +46,16 @@ def publish_merged_tickets(
     depend on batch order, and the table is replaced in full: running the job
     again after a stop, or twice, leaves the same table.
     """
-    return write_mart(upsert_ticket_updates(spark, source_dir, settings), output_dir or new_run_dir(spark, "merged_tickets"))
+    return publish_mart(upsert_ticket_updates(spark, source_dir, settings), output_dir or new_run_dir(spark, "merged_tickets"))
+
+
+def ticket_version_history(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
+    """Write every version of every ticket with the time it was valid, and return the table read back."""
+    m = _m(spark, source_dir, settings)
+    versions = history.ticket_version_history(m.sources.tickets, m.sources.ticket_updates)
+    return publish_mart(versions, output_dir or new_run_dir(spark, "ticket_versions"))
 
 
 def _flagged_tickets(spark: SparkSession, source_dir: str, settings: Settings) -> DataFrame:

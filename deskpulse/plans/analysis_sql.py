@@ -37,6 +37,19 @@ newest AS (SELECT ticket_id AS nid, max(exported_at) AS m FROM all_rows GROUP BY
 SELECT DISTINCT a.* FROM all_rows a JOIN newest n ON a.ticket_id = n.nid
 WHERE a.exported_at IS NOT DISTINCT FROM n.m"""
 
+TICKET_VERSION_HISTORY_SQL = f"""WITH versions AS (
+    SELECT DISTINCT {_RAW_COLS}, CAST(NULL AS TIMESTAMP) AS valid_from FROM tickets
+    UNION ALL SELECT DISTINCT {_RAW_COLS}, exported_at FROM ticket_updates),
+states AS (
+    SELECT ticket_id AS id, valid_from, list_sort(list(to_json(struct_pack({", ".join(f"{c} := {c}" for c in _RAW_COLS.split(", "))})))) AS state
+    FROM versions GROUP BY ticket_id, valid_from),
+compared AS (
+    SELECT *, lag(state) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS before FROM states),
+remaining AS (
+    SELECT id, valid_from AS begins, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS valid_to
+    FROM compared WHERE before IS NULL OR before <> state)
+SELECT v.*, r.valid_to FROM versions v JOIN remaining r ON v.ticket_id = r.id AND v.valid_from IS NOT DISTINCT FROM r.begins"""
+
 QUARANTINE_BAD_TICKETS_SQL = with_ctes(
     STAGED_TICKETS_CTE,
     select="""SELECT ticket_id, requester_email, status, priority, reasons FROM (

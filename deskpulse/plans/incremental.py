@@ -3,13 +3,18 @@
 The mart is maintained over the *ticket state*: the export with every batch
 merged in, latest exported version per ticket (see
 ``exports.upsert_ticket_updates``). Both the state and the mart are stored
-partitioned by ``ticket_month``. Applying a batch:
+partitioned by ``ticket_month``. An index lists the months of each ticket id, in
+blocks of neighbouring ids. Applying a batch:
 
-1. reads the stored state rows of the batch's ticket ids (a semi-join);
-2. merges them with the batch, keeping each id's latest version;
-3. finds the months touched: where replaced rows were and where new ones land;
-4. rebuilds those months of the mart and of the state, and overwrites only
-   those partitions (dynamic partition overwrite).
+1. looks up the months of the batch's ticket ids, in their blocks of the index;
+2. reads the stored rows of these ids from these months alone;
+3. merges them with the batch, keeping each id's latest version;
+4. rebuilds the months touched, where replaced rows were and where new ones
+   land, and overwrites only those partitions (dynamic partition overwrite).
+
+New months of an id are added to the index before its rows are stored there, and
+nothing is ever taken out: an entry that no longer holds costs one month read in
+vain.
 
 Every stored month also holds one marker row that readers skip, so a month that
 lost all its rows is overwritten like any other. A ticket's mart row depends
@@ -33,12 +38,15 @@ from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.functions import month_start, serial_to_timestamp
 from deskpulse.operators.exports import RAW_TICKET_COLUMNS, latest_versions, upsert_ticket_updates
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import is_written, new_run_dir, overwrite_partitions
+from deskpulse.sources import gathered_by, is_written, new_run_dir, overwrite_partitions
 
 MONTH = "ticket_month"
 # False in the marker row of each stored month.
 LIVE = "_live"
 STATE_COLUMNS = RAW_TICKET_COLUMNS + ("exported_at",)
+# Ticket ids in one block of the index.
+ID_BLOCK = 1_000_000
+INDEX_SCHEMA = f"ticket_id long, {MONTH} timestamp_ntz, id_block long"
 
 
 def in_months(months: DataFrame) -> Column:
@@ -103,6 +111,7 @@ class FctTicketsMart:
         self.models = SupportModels(spark, source_dir, settings, paths)
         self.mart_path = os.path.join(mart_dir, "fct_tickets")
         self.state_path = os.path.join(mart_dir, "ticket_state")
+        self.index_path = os.path.join(mart_dir, "ticket_months")
         self.fingerprint_path = os.path.join(mart_dir, "platform_fingerprint")
         self._fct_schema = None
         self._state_schema = None
@@ -153,7 +162,8 @@ class FctTicketsMart:
         raw = self.models.sources.tickets if raw_tickets is None else raw_tickets
         empty_updates = self.models.sources.ticket_updates.limit(0)
         state = _with_month(upsert_ticket_updates(raw, empty_updates))
-        with_markers(state).repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
+        gathered_by(with_markers(state), MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
+        self._index(self.read_state(), "overwrite")
         self.rebuild_from_state()
         self.write_fingerprint()
         return self.read_mart()
@@ -161,7 +171,20 @@ class FctTicketsMart:
     def rebuild_from_state(self) -> None:
         """Rebuild every month of the mart from the stored state."""
         fct = with_markers(self.fct_of(self.read_state()))
-        fct.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.mart_path)
+        gathered_by(fct, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.mart_path)
+
+    def _index(self, rows: DataFrame, mode: str) -> None:
+        """Note in which months rows are."""
+        entries = rows.select("ticket_id", MONTH, F.floor(F.col("ticket_id") / ID_BLOCK).alias("id_block")).distinct()
+        gathered_by(entries, "id_block").write.mode(mode).partitionBy("id_block").parquet(self.index_path)
+
+    def stored_rows(self, ids: DataFrame) -> DataFrame:
+        """The stored state rows of some tickets (column ``_id``), from the months that can have them."""
+        blocks = [r[0] for r in ids.select(F.floor(F.col("_id") / ID_BLOCK)).distinct().collect()]
+        index = self.spark.read.schema(INDEX_SCHEMA).parquet(self.index_path).where(F.col("id_block").isin(blocks))
+        months = index.join(ids, index.ticket_id == ids._id, "left_semi")
+        state = self.read_state().where(in_months(months))
+        return state.join(ids, state.ticket_id == ids._id, "left_semi")
 
     def apply(self, raw_updates: DataFrame, with_mart: bool = True, touched_path: str | None = None) -> DataFrame:
         """Apply one batch of update rows; returns the months it touched (one column).
@@ -185,21 +208,21 @@ class FctTicketsMart:
         touched_path = touched_path or os.path.join(changes_path, "months")
         updates = raw_updates.select(*RAW_TICKET_COLUMNS, F.col("exported_at").cast("timestamp_ntz"))
         ids = updates.select(F.col("ticket_id").alias("_id")).distinct()
-        state = self.read_state()
-        old = state.join(ids, state.ticket_id == ids._id, "left_semi")
+        old = self.stored_rows(ids)
         merged = _with_month(latest_versions(old.select(*STATE_COLUMNS).unionByName(updates)))
         # Materialise the changed rows once: they decide the months and feed both writes.
         merged.write.parquet(os.path.join(changes_path, "new"))
         new_rows = spark.read.parquet(os.path.join(changes_path, "new"))
         new_rows.select(MONTH).unionByName(old.select(MONTH)).distinct().write.mode("append").parquet(touched_path)
         months = spark.read.parquet(touched_path).distinct()
-        kept = state.where(in_months(months)).join(ids, F.col("ticket_id") == ids._id, "left_anti")
+        self._index(new_rows, "append")
+        kept = self.read_state().where(in_months(months)).join(ids, F.col("ticket_id") == ids._id, "left_anti")
         month_state_path = os.path.join(changes_path, "month_state")
         kept.select(*STATE_COLUMNS, MONTH).unionByName(new_rows.select(*STATE_COLUMNS, MONTH)).write.parquet(month_state_path)
         month_state = spark.read.parquet(month_state_path)
         if rewrite_mart:
-            overwrite_partitions(with_markers(self.fct_of(month_state), months).repartition(MONTH), self.mart_path, (MONTH,))
-        overwrite_partitions(with_markers(month_state, months).repartition(MONTH), self.state_path, (MONTH,))
+            overwrite_partitions(gathered_by(with_markers(self.fct_of(month_state), months), MONTH), self.mart_path, (MONTH,))
+        overwrite_partitions(gathered_by(with_markers(month_state, months), MONTH), self.state_path, (MONTH,))
         return months
 
     def read_mart_months(self, months: DataFrame) -> DataFrame:

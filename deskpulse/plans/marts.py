@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.operators import quality
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import new_run_dir, publish_view, read_label_map_csv, write_mart
+from deskpulse.sources import gathered_by, new_run_dir, publish_mart, publish_view, read_label_map_csv
 
 
 def _stored(mart: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    return write_mart(mart, os.path.join(output_dir or new_run_dir(mart.sparkSession, "marts"), name))
+    return publish_mart(mart, os.path.join(output_dir or new_run_dir(mart.sparkSession, "marts"), name))
 
 
 def stage_tickets(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -83,22 +83,24 @@ def dim_requesters(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, output_dir: str | None = None
 ) -> DataFrame:
     """One row per requester email with its class, identity and partner."""
-    return _stored(SupportModels(spark, source_dir, settings).dim_requesters, "dim_requesters", output_dir)
+    m = SupportModels(spark, source_dir, settings)
+    return _stored(m.requesters_for(m.staged_tickets), "dim_requesters", output_dir)
 
 
 def fct_tickets(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, output_dir: str | None = None
 ) -> DataFrame:
     """One row per external ticket with identity, attributed partner and calendar fields."""
-    return _stored(SupportModels(spark, source_dir, settings).fct_tickets, "fct_tickets", output_dir)
+    m = SupportModels(spark, source_dir, settings)
+    return _stored(m.fct_for(m.staged_tickets), "fct_tickets", output_dir)
 
 
 def fct_ticket_volume_by_close(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, output_dir: str | None = None
 ) -> DataFrame:
     """One row per counted fund close with its 30-day look-back ticket counts."""
-    volume = SupportModels(spark, source_dir, settings).fct_ticket_volume_by_close
-    return _stored(volume, "fct_ticket_volume_by_close", output_dir)
+    m = SupportModels(spark, source_dir, settings)
+    return _stored(m.volume_for(m.fct_tickets), "fct_ticket_volume_by_close", output_dir)
 
 
 def label_map_csv(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -119,6 +121,4 @@ def mart_roundtrip(spark: SparkSession, source_dir: str, settings: Settings = DE
     """The ticket mart written in full, partitioned by month, and scanned back from storage."""
     m = SupportModels(spark, source_dir, settings)
     fct = m.fct_tickets
-    path = new_run_dir(spark, "mart_roundtrip")
-    fct.write.mode("overwrite").partitionBy("ticket_month").parquet(path)
-    return spark.read.schema(fct.schema).parquet(path).select(*fct.columns)
+    return publish_mart(gathered_by(fct, "ticket_month"), new_run_dir(spark, "mart_roundtrip"), ("ticket_month",))

@@ -2,12 +2,16 @@
 
 ``SupportModels`` builds each relation lazily from the raw exports, once per
 instance, so reports composed from it share one logical plan per relation.
-Nothing here runs a Spark job except resolving the default reporting date.
+The marts are stored when they are first needed: a later report over the same
+exports and settings reads them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -17,7 +21,12 @@ from pyspark.sql import functions as F
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.operators import enrich, lookback, resolve, staging
 from deskpulse.operators.joins import broadcast_if_small, hot_keys
-from deskpulse.sources import Sources
+from deskpulse.sources import Sources, has_work_dir, is_published, publish_mart, read_mart, shared_work_dir
+
+# Exports that the requester dimension is built from.
+PLATFORM_TABLES = ("tickets", "investors", "entities", "relationship_managers", "partners")
+# To be raised when a mart's contents change, so that marts stored before are not read.
+MARTS_FORMAT = 1
 
 
 class SupportModels:
@@ -111,26 +120,31 @@ class SupportModels:
             salts=s.hot_key_salts,
         )
 
-    def _stored(self, name: str, plan: DataFrame) -> DataFrame:
-        """A published mart, read with the schema of the plan that builds it."""
-        path = os.path.join(self.settings.marts_dir, name)
-        return self.spark.read.schema(plan.schema).parquet(path).select(*plan.columns)
+    def _inputs_key(self, tables: tuple[str, ...]) -> str:
+        """A digest of the settings and of the files of some exports: names, sizes and times of change."""
+        paths = [self.sources.path(t) for t in tables]
+        # Only the listing is read, not the files.
+        files = self.spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+        count, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        known = (MARTS_FORMAT, replace(self.settings, marts_dir=None), tables, count, total)
+        return hashlib.sha256(repr(known).encode()).hexdigest()[:32]
+
+    def _mart(self, name: str, tables: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+        """A mart from where it is published, or stored now for all reports over these exports."""
+        if self.settings.marts_dir:
+            return read_mart(self.spark, os.path.join(self.settings.marts_dir, name))
+        if not self.settings.store_marts or not has_work_dir(self.spark):
+            return build()
+        path = os.path.join(shared_work_dir(self.spark), "deskpulse", "stored_marts", name, self._inputs_key(tables))
+        return read_mart(self.spark, path) if is_published(self.spark, path) else publish_mart(build(), path)
 
     @cached_property
     def dim_requesters(self) -> DataFrame:
-        plan = self.requesters_for(self.staged_tickets)
-        return self._stored("dim_requesters", plan) if self.settings.marts_dir else plan
+        return self._mart("dim_requesters", PLATFORM_TABLES, lambda: self.requesters_for(self.staged_tickets))
 
     @cached_property
     def fct_tickets(self) -> DataFrame:
-        if self.settings.marts_dir:
-            # Only the schema of the plan is needed, so skew sampling is skipped.
-            plan = enrich.fct_tickets(
-                self.staged_tickets, self.identity, self.label_map, self.staged_partners,
-                self.settings.internal_domains, self.settings.personal_domains, broadcast_row_limit=None,
-            )
-            return self._stored("fct_tickets", plan)
-        return self.fct_for(self.staged_tickets)
+        return self._mart("fct_tickets", (*PLATFORM_TABLES, "partner_label_map"), lambda: self.fct_for(self.staged_tickets))
 
     def volume_for(self, fct: DataFrame) -> DataFrame:
         return lookback.ticket_volume_by_close(
@@ -139,8 +153,8 @@ class SupportModels:
 
     @cached_property
     def fct_ticket_volume_by_close(self) -> DataFrame:
-        plan = self.volume_for(self.fct_tickets)
-        return self._stored("fct_ticket_volume_by_close", plan) if self.settings.marts_dir else plan
+        tables = (*PLATFORM_TABLES, "partner_label_map", "fund_closes")
+        return self._mart("fct_ticket_volume_by_close", tables, lambda: self.volume_for(self.fct_tickets))
 
     # settings ------------------------------------------------------------
     @cached_property

@@ -33,9 +33,9 @@ from deskpulse.config import (
 )
 from deskpulse.operators import reports
 from deskpulse.operators.exports import upsert_ticket_updates
-from deskpulse.operators.quality import Check, run_checks, violations_of_type
+from deskpulse.operators.quality import Check, rejected_serials, run_checks, violations_of_type
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import new_run_dir, publish_view, write_mart
+from deskpulse.sources import gathered_by, live_path, new_run_dir, publish_mart, publish_view
 
 FCT_PARTITIONS = ("ticket_month",)
 
@@ -118,12 +118,10 @@ def staged_relations(models: SupportModels) -> dict[str, DataFrame]:
 def publish_marts(models: SupportModels, output_dir: str) -> PublishedMarts:
     """Build the three marts in dependency order, writing each before the next."""
     relations = staged_relations(models)
-    dim = write_mart(models.dim_requesters, os.path.join(output_dir, "dim_requesters"))
-    fct_plan = models.fct_for(models.staged_tickets)
-    fct_path = os.path.join(output_dir, "fct_tickets")
-    fct_plan.write.mode("overwrite").partitionBy(*FCT_PARTITIONS).parquet(fct_path)
-    fct = models.spark.read.schema(fct_plan.schema).parquet(fct_path).select(*fct_plan.columns)
-    volume = write_mart(models.volume_for(fct), os.path.join(output_dir, "fct_ticket_volume_by_close"))
+    dim = publish_mart(models.requesters_for(models.staged_tickets), os.path.join(output_dir, "dim_requesters"))
+    fct_plan = gathered_by(models.fct_for(models.staged_tickets), *FCT_PARTITIONS)
+    fct = publish_mart(fct_plan, os.path.join(output_dir, "fct_tickets"), FCT_PARTITIONS)
+    volume = publish_mart(models.volume_for(fct), os.path.join(output_dir, "fct_ticket_volume_by_close"))
     relations.update({"dim_requesters": dim, "fct_tickets": fct, "fct_ticket_volume_by_close": volume})
     return PublishedMarts(output_dir, relations)
 
@@ -131,14 +129,24 @@ def publish_marts(models: SupportModels, output_dir: str) -> PublishedMarts:
 def build_and_check(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> tuple[PublishedMarts, DataFrame]:
-    """Publish the marts, then write the check report next to them."""
+    """Publish the marts, then the check report and the counts of unreadable dates next to them."""
     output_dir = output_dir or new_run_dir(spark, "support_marts")
     models = SupportModels(spark, source_dir, settings)
     marts = publish_marts(models, output_dir)
-    report = write_mart(run_checks(DECLARED_CHECKS, marts.relations), os.path.join(output_dir, "check_report"))
+    report = publish_mart(run_checks(DECLARED_CHECKS, marts.relations), os.path.join(output_dir, "check_report"))
+    publish_mart(_rejected_serials(models), os.path.join(output_dir, "rejected_serials"))
     return marts, report
 
 
+def _rejected_serials(models: SupportModels) -> DataFrame:
+    return rejected_serials({name: getattr(models.sources, name) for name in ("tickets", "investors", "fund_closes")})
+
+
+def rejected_serial_dates(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How many filled serial dates of the exports are no dates, per column, so that staging leaves them NULL."""
+    return _rejected_serials(SupportModels(spark, source_dir, settings))
+
+
 def build_support_marts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -180,13 +188,14 @@ def daily_support_run(
     stored: dict[str, DataFrame] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        stored[name] = write_mart(df, os.path.join(output_dir, name))
+        stored[name] = publish_mart(df, os.path.join(output_dir, name))
         return stored[name]
 
     exports = SupportModels(spark, source_dir).sources
     store("merged_tickets", upsert_ticket_updates(exports.tickets, exports.ticket_updates))
+    # Everything below is stored by this job itself, from the tables it has stored before.
     models = SupportModels(
-        spark, source_dir, replace(settings, as_of=as_of, marts_dir=None), {"tickets": os.path.join(output_dir, "merged_tickets")}
+        spark, source_dir, replace(settings, as_of=as_of, marts_dir=None, store_marts=False), {"tickets": live_path(spark, os.path.join(output_dir, "merged_tickets"))}
     )
     store("dim_requesters", models.dim_requesters)
     fct = store("fct_tickets", models.fct_tickets)
@@ -207,10 +216,10 @@ def check_suite(spark: SparkSession, source_dir: str, settings: Settings = DEFAU
 
 
 def _detail(spark: SparkSession, source_dir: str, settings: Settings, check_type: str) -> DataFrame:
+    """Violations in the staged relations and the stored marts."""
     models = SupportModels(spark, source_dir, settings)
-    output_dir = new_run_dir(spark, f"check_{check_type}")
-    relations = publish_marts(models, output_dir).relations
-    return violations_of_type(DECLARED_CHECKS, relations, check_type)
+    marts = {name: getattr(models, name) for name in ("dim_requesters", "fct_tickets", "fct_ticket_volume_by_close")}
+    return violations_of_type(DECLARED_CHECKS, staged_relations(models) | marts, check_type)
 
 
 def check_unique(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
-from deskpulse.operators import exports, forecast, pseudonyms, service
+from deskpulse.operators import exports, forecast, pseudonyms, service, weekly_load
 from deskpulse.operators.lookback import partner_daily_counts
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import new_run_dir, write_mart
+from deskpulse.sources import new_run_dir, publish_mart
 
 
 def first_response_times(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -49,6 +49,14 @@ def close_forecast_backtest(spark: SparkSession, source_dir: str, settings: Sett
     return forecast.backtest(m.fct_ticket_volume_by_close, partner_daily_counts(m.fct_tickets), settings.window_days)
 
 
+def weekly_load_forecast(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, first_week: date = date(2025, 12, 29)
+) -> DataFrame:
+    """Expected external tickets of the twelve weeks from ``first_week`` on, and of the twelve before it as a test."""
+    m = SupportModels(spark, source_dir, settings)
+    return weekly_load.weekly_load_forecast(m.fct_tickets, m.staged_fund_closes, first_week, window_days=settings.window_days)
+
+
 def publish_pseudonymised_tickets(
     spark: SparkSession,
     source_dir: str,
@@ -63,4 +71,4 @@ def publish_pseudonymised_tickets(
     """
     fct = SupportModels(spark, source_dir, settings).fct_tickets
     shared = pseudonyms.pseudonymised_tickets(fct, secret if secret is not None else secrets.token_hex(32))
-    return write_mart(shared, output_dir or new_run_dir(spark, "pseudonymised_tickets"))
+    return publish_mart(shared, output_dir or new_run_dir(spark, "pseudonymised_tickets"))

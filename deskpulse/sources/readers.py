@@ -78,6 +78,9 @@ class Sources:
         self.paths = dict(paths or {})
         self._cache: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str:
+        return self.paths.get(name) or source_path(self.source_dir, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.RAW_SCHEMAS:
             raise AttributeError(name)

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -16,9 +18,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_mart(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace a mart in full and return it read back from storage.
+    """Write a job's own table, replacing it in full, and return it read back from storage.
 
-    Reading back cuts the lineage, so later marts start from stored rows
+    For tables that others read, see ``publish_mart``. Reading back cuts the lineage, so later marts start from stored rows
     instead of recomputing this one.
     """
     writer = df.write.mode("overwrite")
@@ -28,6 +30,57 @@ def write_mart(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def publish_mart(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace a published mart in full and return it read back.
+
+    Each version has a folder of its own below ``path``. It becomes the live one
+    with a row added to ``path/live`` once it is complete, so readers always find
+    a whole mart: a write that stops leaves the version before. Versions that are
+    no longer live stay until the operators' own rules remove them.
+    """
+    spark = df.sparkSession
+    before = _live_version(spark, path)
+    version = uuid.uuid4().hex
+    df.write.partitionBy(*partition_by).parquet(os.path.join(path, version))
+    live = spark.createDataFrame([(before[0] + 1 if before else 1, version)], "number long, version string")
+    live.coalesce(1).write.mode("append").parquet(os.path.join(path, "live"))
+    return read_mart(spark, path, df.schema)
+
+
+def _live_version(spark: SparkSession, path: str) -> tuple | None:
+    path = os.path.join(path, "live")
+    if not is_written(spark, path):
+        return None
+    return spark.read.parquet(path).orderBy(F.desc("number"), "version").first()
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a published mart with a complete version."""
+    return _live_version(spark, path) is not None
+
+
+def live_path(spark: SparkSession, path: str) -> str:
+    """The folder of a published mart's live version."""
+    live = _live_version(spark, path)
+    if live is None:
+        raise FileNotFoundError(f"no published mart at {path}")
+    return os.path.join(path, live["version"])
+
+
+def read_mart(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The live version of a published mart, with the columns of ``schema`` if given."""
+    found = (spark.read if schema is None else spark.read.schema(schema)).parquet(live_path(spark, path))
+    return found if schema is None else found.select(*schema.fieldNames())
+
+
+def gathered_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows of equal values together for a partitioned write, large groups split over several tasks.
+
+    Without this, every task would write a small file for each value it meets.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Replace only the partitions present in ``df``; others stay as they are."""
     (
@@ -38,6 +91,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]
     )
 
 
+def has_work_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder for tables."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
+from deskpulse.operators.joins import bounded_broadcast
 from deskpulse.sources import Sources, new_run_dir, overwrite_partitions
 from deskpulse.sources.schemas import TICKET_UPDATES
 from deskpulse.streaming.source import run_available, update_batches
 
+# Ticket ids of the updated days that are broadcast at most.
+BROADCAST_IDS = 500_000
 RAW_UPDATE_COLUMNS = tuple(f.name for f in TICKET_UPDATES.fields)
 
 
@@ -37,8 +40,10 @@ def export_day_stats(rows: DataFrame, known_ids: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_distinct_rows"))
     )
     ids = dated.select(F.col("export_date").alias("_d2"), "ticket_id").distinct()
-    new_ids = ids.join(known_ids.select(F.col("ticket_id").alias("_k")).distinct(), F.col("ticket_id") == F.col("_k"),
-                       "left_anti")
+    # The export is cut to these ids first: a small batch is sent to it, not the export to the batch.
+    sought = bounded_broadcast(ids.select("ticket_id").distinct(), BROADCAST_IDS)
+    present = known_ids.select("ticket_id").join(sought, "ticket_id", "left_semi").distinct()
+    new_ids = ids.join(present, "ticket_id", "left_anti")
     new = new_ids.groupBy("_d2").agg(F.count(F.lit(1)).alias("new_tickets"))
     out = base.join(distinct_rows, base.export_date.eqNullSafe(distinct_rows._d1), "left").join(
         new, base.export_date.eqNullSafe(new._d2), "left"

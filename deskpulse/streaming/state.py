@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.operators.lookback import daily_counts_with_totals, ticket_volume_by_close
 from deskpulse.plans.incremental import MONTH, FctTicketsMart, read_months, with_markers
-from deskpulse.sources import is_written, new_run_dir, overwrite_partitions, write_mart
+from deskpulse.sources import gathered_by, is_written, new_run_dir, overwrite_partitions, publish_mart, read_mart
 from deskpulse.streaming.source import run_available, update_batches
 
 
@@ -85,7 +85,7 @@ class StreamingTicketState:
 
     def _rebuild_daily(self) -> None:
         daily = with_markers(self._daily_of(self.mart.read_mart()))
-        daily.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.daily_path)
+        gathered_by(daily, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.daily_path)
 
     def _write_volume(self) -> None:
         m = self.mart.models
@@ -93,7 +93,7 @@ class StreamingTicketState:
             m.staged_fund_closes, None, m.staged_partners, m.as_of, m.settings.window_days,
             daily=self._read_daily().drop(MONTH),
         )
-        write_mart(volume, self.volume_path)
+        publish_mart(volume, self.volume_path)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self.with_close_counts:
@@ -107,7 +107,7 @@ class StreamingTicketState:
             self._rebuild_daily()
         else:
             daily = with_markers(self._daily_of(self.mart.read_mart_months(months)), months)
-            overwrite_partitions(daily.repartition(MONTH), self.daily_path, (MONTH,))
+            overwrite_partitions(gathered_by(daily, MONTH), self.daily_path, (MONTH,))
         self._write_volume()
         if rebuild:
             self.mart.write_fingerprint()
@@ -123,7 +123,7 @@ class StreamingTicketState:
         return self.mart.read_state().drop(MONTH)
 
     def close_volume(self) -> DataFrame:
-        return self.spark.read.parquet(self.volume_path)
+        return read_mart(self.spark, self.volume_path)
 
 
 def streaming_ticket_state(

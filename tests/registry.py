@@ -38,7 +38,7 @@ WITH_SQL = (
         "tag_counts_by_requester_type",
     ])
     + _pairs(analysis, analysis_sql, [
-        "dedupe_ticket_export", "duplicate_ticket_versions", "upsert_ticket_updates", "quarantine_bad_tickets",
+        "dedupe_ticket_export", "duplicate_ticket_versions", "upsert_ticket_updates", "ticket_version_history", "quarantine_bad_tickets",
         "ticket_date_anomalies", "email_collisions", "label_email_conflicts", "label_partner_votes",
         "unchecked_references", "unmatched_business_domains", "rm_workload", "kyc_status_ticket_rates",
         "partner_scorecard", "fund_close_calendar", "dormant_investors", "entity_rm_partner_mismatch",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from deskpulse.operators import forecast
 from deskpulse.plans import nightly, reports, service
 from deskpulse.plans.models import SupportModels
+from deskpulse.sources import read_mart
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -85,10 +86,10 @@ def test_pseudonyms_are_stable_and_tell_nothing(spark, sf0001, work_dir):
 
 def test_daily_run_stores_its_tables_and_can_be_repeated(spark, sf0001, work_dir):
     first = {r.table_name: r.row_count for r in nightly.daily_support_run(spark, sf0001, work_dir).collect()}
-    tables = {name: rows_of_spark(spark.read.parquet(os.path.join(work_dir, name))) for name in first}
+    tables = {name: rows_of_spark(read_mart(spark, os.path.join(work_dir, name))) for name in first}
     assert {name: len(rows) for name, rows in tables.items()} == first and len(first) == 9
     assert {r.table_name: r.row_count for r in nightly.daily_support_run(spark, sf0001, work_dir).collect()} == first
     for name, rows in tables.items():
-        assert_same_rows(rows_of_spark(spark.read.parquet(os.path.join(work_dir, name))), rows, name)
+        assert_same_rows(rows_of_spark(read_mart(spark, os.path.join(work_dir, name))), rows, name)
     assert first["check_suite"] == 45
-    assert spark.read.parquet(os.path.join(work_dir, "top_investors")).columns == reports.top_investors(spark, sf0001).columns
+    assert read_mart(spark, os.path.join(work_dir, "top_investors")).columns == reports.top_investors(spark, sf0001).columns
