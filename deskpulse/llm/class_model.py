@@ -40,8 +40,8 @@ END, UNSEEN, BANDS = CLASSES, CLASSES + 1, (LEAST_COUNT - 1).bit_length()
 ALL_CLASSES = UNSEEN + 1 + BANDS
 # What can stand next to a word while classes are made: a class, the end, or a word without class.
 NO_CLASS, NEIGHBOURS = CLASSES + 1, CLASSES + 2
-CHUNK_WORDS = 3_000_000
-BUCKET_BYTES = 16 << 20
+CHUNK_WORDS = 1_000_000
+BUCKET_BYTES = 8 << 20
 PSEUDO_COUNT = 0.1
 TRANSITION_WEIGHT = 20.0
 

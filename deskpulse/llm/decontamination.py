@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .textbytes import Words, mix, slices
 
-# Items in one index; a larger benchmark is searched with several indexes.
+# Items in one index; a larger benchmark is searched with several indexes that share their word statistics.
 INDEX_ITEMS = 20_000
 BLOCK_ITEMS = 32
 # Share of its own score that an item must reach, and of its shingles that must occur.
@@ -156,11 +157,55 @@ class ItemIndex:
         return True
 
 
-def build_index(item_ids: list, texts: list[str | None]) -> ItemIndex:
+@dataclass
+class WordStatistics:
+    """How many items there are and have each word, and their mean and greatest length."""
+
+    items: int
+    words: int
+    longest: int
+    terms: np.ndarray
+    spread: np.ndarray
+
+
+def count_words(texts: list[str | None] | pa.Array) -> WordStatistics:
+    words = _bare_words(pa.array(texts, pa.string()) if isinstance(texts, list) else texts)
+    sizes = np.diff(words.first)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    pairs = np.unique(np.stack([words.hashes(), owner], axis=1), axis=0)
+    terms, spread = np.unique(pairs[:, 0], return_counts=True)
+    return WordStatistics(int((sizes > 0).sum()), int(sizes.sum()), int(sizes.max(initial=1)), terms, spread)
+
+
+def benchmark_statistics(items: DataFrame) -> WordStatistics:
+    """Statistics of all items; what is gathered is as large as the benchmark's vocabulary."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = count_words(part.column("text"))
+            figures = np.array([found.items, found.words, found.longest])
+            names = pa.array(["items", "words", "longest"] + ["term"] * len(found.terms))
+            terms = np.concatenate([np.zeros(3, np.int64), found.terms.view(np.int64)])
+            yield pa.RecordBatch.from_arrays([names, pa.array(terms), pa.array(np.concatenate([figures, found.spread]))], ["name", "term", "n"])
+
+    counted = items.select("text").mapInArrow(count, "name string, term long, n long").groupBy("name", "term")
+    table = counted.agg(F.sum("n").alias("total"), F.max("n").alias("most")).toArrow()
+    one = {r["name"]: r for r in table.filter(pa.compute.not_equal(table["name"], "term")).to_pylist()}
+    terms = table.filter(pa.compute.equal(table["name"], "term"))
+    if not one:
+        return WordStatistics(0, 0, 1, np.empty(0, np.uint64), np.empty(0, np.int64))
+    keys, spread = terms["term"].to_numpy().view(np.uint64), terms["total"].to_numpy()
+    order = np.argsort(keys)
+    return WordStatistics(one["items"]["total"], one["words"]["total"], one["longest"]["most"], keys[order], spread[order])
+
+
+def build_index(item_ids: list, texts: list[str | None], known: WordStatistics | None = None) -> ItemIndex:
     """Index items by their words. The last sentence of an item counts as its answer.
 
+    ``known`` has the statistics of all items, if these are only a part of them.
     Items without words are left out, since nothing could match them.
     """
+    known = known or count_words(texts)
     words = Words(pa.array(texts, pa.string()))
     sentence_ends = words.ends[np.isin(words.data[words.ends - 1], list(b".?!"))]
     words.trim_marks()
@@ -174,10 +219,9 @@ def build_index(item_ids: list, texts: list[str | None]) -> ItemIndex:
     number = np.cumsum(sizes > 0) - 1
     pairs, counts = np.unique(coded * max(1, len(used)) + number[owner], return_counts=True)
     term, item = np.divmod(pairs, max(1, len(used)))
-    spread = np.bincount(term, minlength=len(terms))
-    rarity = np.log(1 + (len(used) - spread + 0.5) / (spread + 0.5))
-    length = sizes[used]
-    norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length / max(1.0, length.mean() if len(used) else 1.0))
+    spread = known.spread[np.searchsorted(known.terms, terms)]
+    rarity = np.log(1 + (known.items - spread + 0.5) / (spread + 0.5))
+    norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * sizes[used] / max(1.0, known.words / max(1, known.items)))
     impact = rarity[term] * counts * (SATURATION + 1) / (counts + norm[item])
     impact /= np.bincount(item, impact, len(used))[item] if len(item) else 1.0
     keys, inverse = np.unique(term * (len(used) + 1) + item // BLOCK_ITEMS, return_inverse=True)
@@ -199,28 +243,35 @@ def build_index(item_ids: list, texts: list[str | None]) -> ItemIndex:
     edges = np.arange(len(terms) + 1)
     return ItemIndex(
         np.array(item_ids, dtype=object)[used], terms, common, np.searchsorted(term, edges), item, impact,
-        np.searchsorted(block_term, edges), blocks, best, parts, int(max(length, default=1)),
+        np.searchsorted(block_term, edges), blocks, best, parts, known.longest,
     )
 
 
-def indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of at most ``INDEX_ITEMS`` items each; items without an id or text are left out."""
+def indexes(benchmark: DataFrame, size: int = INDEX_ITEMS) -> Iterator[ItemIndex]:
+    """Indexes of at most ``size`` items each; items without an id or text are left out.
+
+    An item has the same score in a passage whichever items share its index.
+    """
     ids, texts = [], []
     rows = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
+    known = benchmark_statistics(rows)
     for row in rows.toLocalIterator():
         ids.append(row[0])
         texts.append(row[1])
-        if len(ids) == INDEX_ITEMS:
-            yield build_index(ids, texts)
+        if len(ids) == size:
+            yield build_index(ids, texts, known)
             ids, texts = [], []
     if ids:
-        yield build_index(ids, texts)
+        yield build_index(ids, texts, known)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id`` and ``item_id`` of every benchmark item found in a document, each pair once."""
+def contaminated(docs: DataFrame, benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> DataFrame:
+    """``doc_id`` and ``item_id`` of every benchmark item found in a document, each pair once.
+
+    Null texts hold no item. Repeated rows of either table change nothing.
+    """
     found = None
-    for index in indexes(benchmark):
+    for index in indexes(benchmark, index_items):
 
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
@@ -235,7 +286,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item occurs, with all their columns."""
+    """The documents in which no benchmark item occurs, with all their columns; null texts and repeated rows stay."""
     for index in indexes(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:

@@ -30,11 +30,11 @@ BASE = {
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-# Wider forms: spelled-out signs, other separators, no country code.
+# Wider forms: spelled-out signs, other separators, no country code. For emails, what follows the sign.
 WIDER = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{2,63})+"),
-    "ip": re.compile(r"[0-9]{1,3}(?: ?(?:\.|\[\.\]|\(\.\)) ?[0-9]{1,3}){3}(?![0-9])"),
-    "card": re.compile(r"[0-9](?:[\x20./_-]{0,2}[0-9]){11,18}(?![0-9])"),
+    "email": re.compile(r" ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{2,63})+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]{1,3}(?: ?(?:\.|\[\.\]|\(\.\)) ?[0-9]{1,3}){3}(?![0-9])"),
+    "card": re.compile(r"(?<![0-9])[0-9](?:[\x20./_-]{0,2}[0-9]){11,18}(?![0-9])"),
     "phone": re.compile(r"(?:\+|00)?[0-9(][\x20()./0-9-]{7,18}[0-9]"),
 }
 # How confirmed spans are written in wider forms: pairs of signs to replace and their replacements.
@@ -45,9 +45,10 @@ REWRITTEN = {
     "phone": [{"+": ""}, {"+": "00"}, {"+": "", " ": "/"}, {"+": "", " ": "-"}, {"+": "00", " ": "."}, {"+": "", "-": " "}],
 }
 _DATE = re.compile(r"(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})(?![0-9])")
-# Runs that can hold a match, so that long texts are searched in one pass.
-_DIGIT_RUN = re.compile(r"[0-9][0-9.]*")
-_MAIL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-@")
+# Parts of the exact patterns, so that long runs are read only once.
+_MAIL_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _AT_SIGN = re.compile(r"@|\(at\)|\[at\]")
 # Documents looked at for fitting at most, and candidates used from them.
 TRAINING_DOCUMENTS = 20_000
@@ -72,26 +73,32 @@ def _valid(kind: str, found: str) -> bool:
     return 9 <= len(digits) <= 15 if kind == "phone" else 12 <= len(digits) <= 19 and passes_luhn(digits)
 
 
-def _mail_runs(text: str) -> Iterator[tuple[int, int]]:
-    at, done = text.find("@"), 0
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Matches of the email pattern, looked for from each at sign."""
+    done, at = 0, text.find("@")
     while at >= 0:
-        start = end = at
-        while start > done and text[start - 1] in _MAIL_CHARACTERS:
-            start -= 1
-        while end < len(text) and text[end] in _MAIL_CHARACTERS:
-            end += 1
-        yield start, end
-        done, at = end, text.find("@", end)
+        before = text[done:at]
+        name = len(before) - len(before.rstrip(_MAIL_CHARACTERS))
+        host = _HOST.match(text, at + 1) if name else None
+        done = host.end() if host else at + 1
+        if host:
+            yield at - name, done
+        at = text.find("@", done)
+
+
+def _ips(text: str) -> Iterator[tuple[int, int]]:
+    """Matches of the address pattern: each four numbers of a dotted row in turn."""
+    for row in _DOTTED.finditer(text):
+        if row[0].count(".") >= 3:
+            numbers = [(m.start(), m.end()) for m in re.finditer("[0-9]+", row[0])]
+            for first in range(0, len(numbers) - 3, 4):
+                yield row.start() + numbers[first][0], row.start() + numbers[first + 3][1]
 
 
 def base_spans(text: str) -> list[Span]:
     """Spans of the four exact patterns that pass their checks, by start, then kind."""
-    found: list[Span] = []
-    for start, end in _mail_runs(text):
-        found += [(m.start(), 0, m.end()) for m in BASE["email"].finditer(text, start, end)]
-    for run in _DIGIT_RUN.finditer(text):
-        if run[0].count(".") >= 3:
-            found += [(m.start(), 1, m.end()) for m in BASE["ip"].finditer(text, run.start(), run.end()) if _valid("ip", m[0])]
+    found: list[Span] = [(start, 0, end) for start, end in _emails(text)]
+    found += [(start, 1, end) for start, end in _ips(text) if _valid("ip", text[start:end])]
     found += [(m.start(), 2, m.end()) for m in BASE["card"].finditer(text) if m.end() - m.start() >= 12 and _valid("card", m[0])]
     if "+" in text:
         found += [(m.start(), 3, m.end()) for m in BASE["phone"].finditer(text) if _valid("phone", m[0])]
@@ -102,10 +109,12 @@ def candidates(text: str) -> list[Span]:
     """Spans that look like personal data at all; they may overlap each other and base spans."""
     found = []
     for sign in _AT_SIGN.finditer(text):
-        near = max(0, sign.start() - 65)
-        m = next((m for m in WIDER["email"].finditer(text, near, sign.end() + 260) if m.end() > sign.start()), None)
-        if m:
-            found.append((m.start(), 0, m.end()))
+        end = sign.start() - text.endswith(" ", 0, sign.start())
+        before = text[max(0, end - 64) : end]
+        name = len(before) - len(before.rstrip(_MAIL_CHARACTERS))
+        host = WIDER["email"].match(text, sign.end()) if name else None
+        if host:
+            found.append((end - name, 0, host.end()))
     for number in (1, 2, 3):
         found += [(m.start(), number, m.end()) for m in WIDER[KINDS[number]].finditer(text)]
     return found
@@ -226,7 +235,8 @@ def fit_spans(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, limit: int =
                     held.append(is_held)
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int64())), pa.array(right, pa.int64()), pa.array(held, pa.bool_())], ["x", "y", "held"])
 
-    found = sample.mapInArrow(collect, "x array<long>, y long, held boolean").limit(limit).toArrow()
+    # Examples are chosen by their hash, so the model does not depend on how rows are dealt.
+    found = sample.mapInArrow(collect, "x array<long>, y long, held boolean").orderBy(F.xxhash64("x", "y", "held"), "x", "y", "held").limit(limit).toArrow()
     if not found.num_rows:
         return SpanModel(None, np.full(len(KINDS), np.inf))
     x = np.array(found["x"].to_pylist(), np.float64)

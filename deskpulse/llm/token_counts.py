@@ -4,10 +4,12 @@ A store is a folder with two tables, each with one folder per committed batch:
 ``entries`` holds signed token counts per document, ``deltas`` their sums per
 group. A batch that deletes or revises documents writes the opposite of what
 these documents count so far, so totals are always a plain sum of all deltas.
+Only entries of batches with deltas count: a batch that stopped is not there.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,20 +50,25 @@ def _committed(spark: SparkSession, store: str, table: str) -> DataFrame:
 def commit_batch(spark: SparkSession, store: str, batch: str, upserts: DataFrame | None, deletes: DataFrame | None, tokenizer_file: str, version: str) -> None:
     """Apply one batch: ``upserts`` are new or revised documents, ``deletes`` has ``doc_id``.
 
-    The deltas are written last and make the batch count. A batch that stopped
-    before is written anew, and one that is committed is left alone, so a
+    Upserts are counted for this tokenizer version, and revise what it counted
+    before; deletes take documents out of the totals of every version. The deltas
+    are written last and make the batch count. A batch that stopped before is
+    written anew, and one that is committed for the version is left alone, so a
     repeated call changes nothing. Documents without an id can be added but not
-    revised or deleted. Batches are applied one after another.
+    revised or deleted. Batches are applied one after another; their names may
+    hold any characters.
     """
+    # Folders are named by a digest, which is safe in any path.
+    batch = hashlib.sha256(repr((batch, version)).encode()).hexdigest()
     deltas = _committed(spark, store, "deltas")
     if not deltas.filter(F.col("batch") == batch).isEmpty():
         return
     counted = [count_tokens(upserts, tokenizer_file, version)] if upserts is not None else []
-    touched = [x.select(F.col("doc_id").cast("long").alias("doc_id")) for x in (upserts, deletes) if x is not None]
-    earlier = _committed(spark, store, "entries").filter(F.col("batch") != batch)
+    touched = [x.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(gone).alias("gone")) for x, gone in ((upserts, False), (deletes, True)) if x is not None]
     if touched and not deltas.isEmpty():
-        ids = touched[0] if len(touched) == 1 else touched[0].union(touched[1])
-        old = earlier.filter(F.col("tokenizer") == version).join(ids.distinct(), "doc_id", "left_semi")
+        ids = (touched[0] if len(touched) == 1 else touched[0].union(touched[1])).groupBy("doc_id").agg(F.max("gone").alias("gone"))
+        earlier = _committed(spark, store, "entries").join(deltas.select("batch").distinct(), "batch", "left_semi")
+        old = earlier.join(ids, "doc_id").filter(F.col("gone") | (F.col("tokenizer") == version))
         old = old.groupBy("doc_id", *GROUP).agg((-F.sum("documents")).alias("documents"), (-F.sum("tokens")).alias("tokens"))
         counted.append(old.filter("documents != 0"))
     if not counted:

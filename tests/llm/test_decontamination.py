@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from deskpulse.llm.decontamination import _bare_words, build_index, contaminated, remove_contaminated
+from deskpulse.llm.decontamination import LEAST_SCORE, LENGTH_WEIGHT, SATURATION, _bare_words, build_index, contaminated, remove_contaminated
 
 from .rows import ODD_TEXTS, frame
 
@@ -37,6 +39,39 @@ def test_finds_whole_items_and_leaves_others(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == 0 and remove_contaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_hits_equal_exhaustive_scoring_however_items_are_split(spark):
+    draw = random.Random(7)
+    vocabulary = ["".join(draw.choices("abcdefgh", k=4)) for _ in range(300)]
+    pick = lambda n: [vocabulary[int(len(vocabulary) * draw.random() ** 3)] for _ in range(n)]
+    items = [(i, pick(draw.randint(8, 30))) for i in range(90)]
+    rows = []
+    for i in range(250):
+        words = list(draw.choice(items)[1])
+        for _ in range(draw.choice([0, 1, 3, 6])):
+            words[draw.randrange(len(words))] = draw.choice(vocabulary)
+        rows.append((i, pick(draw.randint(0, 90)) + words + pick(draw.randint(0, 60))))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items] + [(0, " ".join(items[0][1]))], "item_id long, text string").repartition(5)
+    docs = frame(spark, [(i, " ".join(w)) for i, w in rows])
+    # BM25 by hand: every passage of two strides against every item, then the same check of the overlap.
+    spread = Counter(w for _, words in items for w in set(words))
+    mean, stride = sum(len(w) for _, w in items) / len(items), max(len(w) for _, w in items)
+    index = build_index([i for i, _ in items], [" ".join(w) for _, w in items])
+    expected = set()
+    for item, words in items:
+        norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * len(words) / mean)
+        rarity = lambda w: math.log(1 + (len(items) - spread[w] + 0.5) / (spread[w] + 0.5))
+        impact = {w: rarity(w) * n * (SATURATION + 1) / (n + norm) for w, n in Counter(words).items()}
+        for doc, text in rows:
+            for begin in range(-stride, len(text), stride):
+                passage = text[max(0, begin) : begin + 2 * stride]
+                if passage and sum(impact.get(w, 0) for w in set(passage)) >= LEAST_SCORE * sum(impact.values()):
+                    if index._overlaps(_bare_words(pa.array([" ".join(passage)])).hashes(), item):
+                        expected.add((doc, item))
+    assert len(expected) > 150
+    for size in (1000, 7):
+        assert {tuple(r) for r in contaminated(docs, benchmark, size).collect()} == expected
+
+
 # Invented items, and texts that hold them between other marks or with a changed word.
 ITEMS = [
     "Die. Ber enachver als lichgete erachein ßü schau. Keitein schge tzkeit bech erauung.\nErpfsch in ieungber keitau chbeheitä.",

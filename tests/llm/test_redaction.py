@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 
 from deskpulse.llm.boosting import fit_trees, threshold_for_precision
-from deskpulse.llm.redaction import BASE, KINDS, _valid, base_spans, find_personal_data, fit_spans, passes_luhn, redact_documents, rewritten
+from deskpulse.llm.redaction import BASE, KINDS, _valid, base_spans, candidates, find_personal_data, fit_spans, passes_luhn, redact_documents, rewritten
 
 from .rows import ODD_TEXTS, frame
 
@@ -31,6 +32,23 @@ def test_base_spans_equal_plain_search():
         assert base_spans(text) == plain(text), text
 
 
+def test_long_runs_are_read_once():
+    # Made-up texts of about a megabyte without spaces; reading a run again from each place would take minutes.
+    for text in ("a" * 10**6 + "@", "7" * 10**6 + "...", "1.1.1" * 200_000, "x@" * 500_000, "a@b." * 250_000, "+1" + "-" * 10**6):
+        begin = time.process_time()
+        base_spans(text)
+        candidates(text)
+        assert time.process_time() - begin < 6, text[:9]
+    assert base_spans("a" * 10**6 + "@b.c") == [(0, 0, 10**6 + 4)]
+
+
+def test_random_characters_equal_plain_search():
+    draw = random.Random(6)
+    for _ in range(20_000):
+        text = "".join(draw.choices("a1.@-+ 20(", k=draw.randint(1, 24)))
+        assert base_spans(text) == plain(text), text
+
+
 def test_query_columns_and_redaction(spark):
     texts = [*ODD_TEXTS, *(f"word {p} word {q}" for p in PIECES for q in PIECES)]
     docs = frame(spark, [(i, t) for i, t in enumerate(texts)] + [(None, "10.0.0.1"), (3, "again 10.0.0.1")])

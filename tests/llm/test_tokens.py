@@ -8,6 +8,8 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from deskpulse.llm.range_coder import CHECKPOINT_STEPS, LANES, Coder, frequency_table
 from deskpulse.llm.token_counts import commit_batch, totals
@@ -60,6 +62,34 @@ def test_token_files_of_an_empty_table(spark, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/out").count() == 0
 
 
+def test_deletes_reach_all_versions_and_stopped_batches_count_nothing(spark, tmp_path):
+    file, store = tokenizer_path("byte_bpe_50k.json"), str(tmp_path)
+    ids = lambda *i: spark.createDataFrame([(x,) for x in i], "doc_id long")
+    documents = lambda: {v: sum(r.documents for r in totals(spark, store).collect() if r.tokenizer == v) for v in "vw"}
+    first = frame(spark, [(i, "some words") for i in range(6)])
+    for version in "vw":
+        commit_batch(spark, store, "2027/01/10", first, None, file, version)
+    assert documents() == {"v": 6, "w": 6}
+    commit_batch(spark, store, "delete", None, ids(1), file, "v")
+    assert documents() == {"v": 5, "w": 5}
+    # A batch that stops before its deltas are written.
+    broken = first.withColumn("source", F.lit("other"))
+    write = DataFrameWriter.parquet
+
+    def stop(writer, path, *args, **kwargs):
+        if "/deltas/" in path:
+            raise RuntimeError("stopped")
+        return write(writer, path, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(DataFrameWriter, "parquet", stop)
+        commit_batch(spark, store, "half", broken, None, file, "v")
+    commit_batch(spark, store, "next", frame(spark, [(2, "revised"), (9, "new")]), None, file, "v")
+    assert documents() == {"v": 6, "w": 5}
+    commit_batch(spark, store, "half", broken, None, file, "v")
+    assert documents() == {"v": 7, "w": 5}
+
+
 def test_totals_follow_inserts_revisions_deletes_and_repeats(spark, tmp_path):
     file, store = tokenizer_path("byte_bpe_50k.json"), str(tmp_path)
     assert totals(spark, store).count() == 0
