@@ -40,8 +40,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 4096."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), 1)
+    """Place the token ids of all documents in sequences of 4096."""
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), 1, keep_ids=True)
 
 
 STAGES = [
