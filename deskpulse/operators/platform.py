@@ -73,6 +73,29 @@ def label_partner_votes(fct: DataFrame, label_map: DataFrame, broadcast_row_limi
     )
 
 
+def propose_label_map_rows(fct: DataFrame, label_map: DataFrame, staged_partners: DataFrame, broadcast_row_limit: int = 100_000) -> DataFrame:
+    """Per typed label, the partner that it most likely means, for staff to approve.
+
+    Tickets whose partner is known by email vote for it. A partner is proposed
+    when, at 95% confidence, more than half of all such tickets would be its own
+    (the lower end of Wilson's interval); otherwise none is. The lookup itself has
+    no say, so that proposals can be tested on the labels it has.
+    """
+    partners = staged_partners.select("partner_id").distinct()
+    votes = fct.where(F.col("partner_label_raw").isNotNull()).groupBy("partner_label_raw", "partner_id", "partner_resolution_source").agg(_rows("n"))
+    source = F.col("partner_resolution_source")
+    known = votes.where(source == "email_match").join(partners, "partner_id", "left_semi")
+    best = known.groupBy("partner_label_raw").agg(F.sum("n").alias("all"), F.max("n").alias("top"), F.max_by("partner_id", F.struct("n", "partner_id")).alias("_partner"))
+    share, z = F.col("top") / F.col("all"), 1.96
+    low = (share + z * z / (2 * F.col("all")) - z * F.sqrt((share * (1 - share) + z * z / (4 * F.col("all"))) / F.col("all"))) / (1 + z * z / F.col("all"))
+    proposals = best.where(low > 0.5).select("partner_label_raw", F.col("_partner").alias("proposed_partner_id"))
+    labels = votes.groupBy("partner_label_raw").agg(F.coalesce(F.sum(F.when(source == "unresolved", F.col("n"))), F.lit(0)).alias("unresolved_rows"))
+    lookup = bounded_broadcast(label_map.select(F.col("partner_label_normalised").alias("partner_label_raw"), F.lit(True).alias("_listed")), broadcast_row_limit)
+    return labels.join(lookup, "partner_label_raw", "left").join(proposals, "partner_label_raw", "left").select(
+        "partner_label_raw", F.coalesce("_listed", F.lit(False)).alias("in_lookup"), "unresolved_rows", "proposed_partner_id"
+    )
+
+
 def unchecked_references(
     staged_investors: DataFrame, staged_rms: DataFrame, label_map: DataFrame, staged_partners: DataFrame
 ) -> DataFrame:

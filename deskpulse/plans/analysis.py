@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, TICKET_PRIORITIES, TICKET_STATUSES, Settings
-from deskpulse.operators import activity, changes, exports, forecast, history, platform, quality, reports, sketches, staging, topics
+from deskpulse.operators import activity, changes, deliveries, exports, forecast, history, platform, quality, reports, sketches, staging, topics
 from deskpulse.operators.lookback import partner_daily_counts
 from deskpulse.plans.models import SupportModels
 from deskpulse.sources import new_run_dir, publish_mart, write_mart
@@ -316,6 +316,29 @@ def heavy_requesters_approx(
     return sketches.heavy_requesters(_m(spark, source_dir, settings).fct_tickets)
 
 
+def propose_label_map_rows(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """A partner for each typed label, judged by the tickets whose partner is known by email."""
+    m = _m(spark, source_dir, settings)
+    return platform.propose_label_map_rows(m.fct_tickets, m.label_map, m.staged_partners, settings.broadcast_row_limit)
+
+
+# deliveries ----------------------------------------------------------------------
+def audit_export_batches(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
+    """Compare each export file with the help desk's list, and write the missing versions to request them again."""
+    s = _m(spark, source_dir, settings).sources
+    missing = publish_mart(deliveries.missing_versions(s.export_manifest, s.ticket_updates), output_dir or new_run_dir(spark, "missing_ticket_versions"))
+    return deliveries.audit_batches(s.export_manifest, s.ticket_updates, missing)
+
+
+def profile_sources(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Gaps, spelling variants, numbers kept as text and dominant values of every column of the six exports."""
+    s = _m(spark, source_dir, settings).sources
+    names = ("tickets", "partners", "relationship_managers", "entities", "investors", "fund_closes")
+    return deliveries.profile_columns({name: getattr(s, name) for name in names})
+
+
 # changes, forecasts and suggestions -------------------------------------------
 def dim_requesters_changes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Requester emails added, removed or reclassified once the update batches are merged in."""

@@ -6,9 +6,10 @@ import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
-from deskpulse.operators import exports, forecast, pseudonyms, service, weekly_load
+from deskpulse.operators import exports, forecast, pseudonyms, rota, service, weekly_load
 from deskpulse.operators.lookback import partner_daily_counts
 from deskpulse.plans.models import SupportModels
 from deskpulse.sources import new_run_dir, publish_mart
@@ -57,6 +58,14 @@ def weekly_load_forecast(
     return weekly_load.weekly_load_forecast(m.fct_tickets, m.staged_fund_closes, first_week, window_days=settings.window_days)
 
 
+def support_rota_load(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Requesters waiting for a reply in each hour of the week, over external tickets with all updates merged in."""
+    m = SupportModels(spark, source_dir, settings)
+    merged = m.staged_tickets_of(exports.upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates))
+    external = merged.where(~F.col("is_internal")).select("ticket_id")
+    return rota.rota_load(rota.waits(m.sources.ticket_messages.join(external, "ticket_id", "left_semi")))
+
+
 def publish_pseudonymised_tickets(
     spark: SparkSession,
     source_dir: str,

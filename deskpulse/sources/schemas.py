@@ -37,6 +37,8 @@ TICKET_MESSAGES = _schema(
     ("message_id", _L), ("ticket_id", _L), ("kind", _S), ("sent_at", T.TimestampNTZType())
 )
 
+EXPORT_MANIFEST = _schema(("batch_id", _L), ("ticket_id", _L), ("exported_at", T.TimestampNTZType()))
+
 PARTNERS = _schema(("partner_id", _S), ("partner_name", _S), ("partner_type", _S))
 
 PARTNER_LABEL_MAP = _schema(
@@ -75,6 +77,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "tickets": TICKETS,
     "ticket_updates": TICKET_UPDATES,
     "ticket_messages": TICKET_MESSAGES,
+    "export_manifest": EXPORT_MANIFEST,
     "partners": PARTNERS,
     "partner_label_map": PARTNER_LABEL_MAP,
     "relationship_managers": RELATIONSHIP_MANAGERS,
