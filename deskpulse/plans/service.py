@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import secrets
 from datetime import date
 
@@ -9,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
-from deskpulse.operators import exports, forecast, pseudonyms, rota, service, weekly_load
+from deskpulse.operators import contact_risk, exports, forecast, pseudonyms, retention, rota, service, staging, weekly_load
 from deskpulse.operators.lookback import partner_daily_counts
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import new_run_dir, publish_mart
+from deskpulse.sources import new_run_dir, publish_mart, read_mart
 
 
 def first_response_times(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -66,6 +67,48 @@ def support_rota_load(spark: SparkSession, source_dir: str, settings: Settings =
     return rota.rota_load(rota.waits(m.sources.ticket_messages.join(external, "ticket_id", "left_semi")))
 
 
+def investor_contact_risk(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS,
+    test_from: date = date(2025, 12, 2), coming_from: date = date(2026, 1, 1),
+) -> DataFrame:
+    """How likely each investor is to raise a ticket within 30 days, for a past period as a test and the coming one."""
+    m = SupportModels(spark, source_dir, settings)
+    test = contact_risk.contact_risk(m.fct_tickets, m.staged_investors, test_from, tested=True)
+    return test.unionByName(contact_risk.contact_risk(m.fct_tickets, m.staged_investors, coming_from, tested=False))
+
+
+def expire_personal_data(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS,
+    keep_from: date = date(2024, 2, 1), output_dir: str | None = None,
+) -> DataFrame:
+    """Write the merged export and the ticket mart without the data of people whose tickets are all resolved and old.
+
+    Returns the mart. See ``rebuild_after_expiry`` for building it anew from what is left.
+    """
+    output_dir = output_dir or new_run_dir(spark, "expired_personal_data")
+    m = SupportModels(spark, source_dir, settings)
+    merged = exports.upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates).drop("exported_at")
+    fct = m.fct_for(m.staged_tickets_of(merged))
+    carried = {c: f"_raw_{c}" for c in merged.columns}
+    staged = staging.stage_tickets_keeping(merged, carried, settings.internal_domains)
+    mart = publish_mart(retention.expire_tickets(fct, keep_from), os.path.join(output_dir, "fct_tickets"))
+    publish_mart(retention.expire_export(staged, carried, fct, keep_from), os.path.join(output_dir, "merged_tickets"))
+    return mart
+
+
+def rebuild_after_expiry(spark: SparkSession, source_dir: str, output_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The ticket mart built from the export that ``expire_personal_data`` left.
+
+    Expired tickets can't be matched to a person any more; they keep the partner
+    and requester type that the mart has for them.
+    """
+    export = read_mart(spark, os.path.join(output_dir, "merged_tickets"))
+    mart = read_mart(spark, os.path.join(output_dir, "fct_tickets"))
+    m = SupportModels(spark, source_dir, settings)
+    current = m.fct_for(m.staged_tickets_of(export.where(~F.col("is_expired")).drop("is_expired")))
+    return current.withColumn("is_expired", F.lit(False)).unionByName(mart.where("is_expired"))
+
+
 def publish_pseudonymised_tickets(
     spark: SparkSession,
     source_dir: str,
