@@ -92,9 +92,9 @@ def fct_tickets(
         ),
         broadcast_row_limit,
     )
-    # Fallback lookups apply only where the email gave no partner.
+    # The label only counts where the email gave no partner.
     t = t.join(labels, (t.partner_label_raw == labels._lm_label) & t._r_partner_id.isNull(), "left")
-    t = t.join(partners, (t._lm_partner_id == partners._p_partner_id) & t._r_partner_id.isNull(), "left")
+    t = t.join(partners, t._lm_partner_id == partners._p_partner_id, "left")
 
     created = F.col("created_at")
     return t.select(

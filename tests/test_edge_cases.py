@@ -168,6 +168,21 @@ def test_reports(spark, fixture_dir):
     assert dates == sorted(dates)
 
 
+def test_reports_are_in_order(spark):
+    from deskpulse.operators import reports as operators
+
+    # Made-up closes, given latest first.
+    closes = [(f"c{n}", "upcoming", dt.date(2025, 10, 1) + dt.timedelta(days=n), n) for n in (40, 7, 0, 60, 61)]
+    volume = spark.createDataFrame(closes, "close_id string, close_status string, scheduled_close_date date, days_until_close int")
+    for column in ("fund_name", "partner_name", "tickets_30d_before_close_same_partner", "high_priority_tickets_30d"):
+        volume = volume.withColumn(column, F.lit(None).cast("string"))
+    assert [r.close_id for r in operators.upcoming_closes(volume).collect()] == ["c0", "c7", "c40", "c60"]
+    tickets = [("investor", tag, p, True, hours) for tag, p, hours, n in (("a", "x", 5, 2), ("b", "y", 90, 5), ("c", "z", 20, 3)) for _ in range(n)]
+    fct = spark.createDataFrame(tickets, "requester_type string, tags string, partner_name string, is_resolved boolean, resolution_time_hours long")
+    assert [r.tags for r in operators.investor_topics(fct).collect()] == ["b", "c", "a"]
+    assert [r.partner_name for r in operators.resolution_by_partner(fct).collect()] == ["y", "z", "x"]
+
+
 def test_exactly_three_checks_fail(spark, fixture_dir):
     report = nightly.check_suite(spark, fixture_dir, SETTINGS)
     assert report.count() == 45
