@@ -15,6 +15,8 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ BITMAP_SHINGLES = 192
 FILTER_BITS = 1 << 24
 # Pairs that share several tokens of more sets than this meet under one of them only.
 OFTEN = 50
+# Head tokens of one chunk of sets, and of the bucket that counts them.
+CHUNK_TOKENS = 1 << 18
+# Bytes of a token that are kept beside the number of its bucket.
+KEY_BYTES = 5
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_key long, level long, " + ", ".join(f"{b} long" for b in BITMAPS) + ", head array<long>"
 
@@ -64,29 +70,109 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(build, SET_SCHEMA)
 
 
-def _least_overlap(n: Column, percent: int) -> Column:
+def in_chunks(classes: DataFrame) -> DataFrame:
+    """The sets with the number of their chunk; a chunk has about ``CHUNK_TOKENS`` head tokens or one set."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            part = np.cumsum(pc.list_value_length(batch.column("head")).to_numpy()) // CHUNK_TOKENS
+            yield batch.append_column("chunk", pa.array(chunk + part))
+            chunk += int(part[-1]) + 1 if len(part) else 0
+
+    fields = ", ".join(f"{name} {kind}" for name, kind in classes.dtypes)
+    return classes.mapInArrow(number, f"{fields}, chunk long")
+
+
+def _pack(keys: np.ndarray) -> bytes:
+    return keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
+def _unpack(raw: list[bytes]) -> np.ndarray:
+    out = np.zeros((sum(map(len, raw)) // KEY_BYTES, 8), np.uint8)
+    out[:, :KEY_BYTES] = np.frombuffer(b"".join(raw), np.uint8).reshape(-1, KEY_BYTES)
+    return out.view("<u8").ravel()
+
+
+def _bucket_keys(tokens: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of each token and its key there. With the corpus grow the buckets, not what one of them holds."""
+    tokens = tokens.view(np.uint64)
+    return tokens % np.uint64(buckets), tokens // np.uint64(buckets) & np.uint64((1 << 8 * KEY_BYTES) - 1)
+
+
+def _tell_tokens(chunks: DataFrame, buckets: int) -> DataFrame:
+    """For each chunk and bucket the distinct tokens and how many sets of the chunk have them."""
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in pc.unique(batch.column("chunk")):
+                heads = batch.filter(pc.equal(batch.column("chunk"), chunk)).column("head")
+                tokens, sets = np.unique(heads.flatten().to_numpy(), return_counts=True)
+                bucket, keys = _bucket_keys(tokens, buckets)
+                order = np.argsort(bucket, kind="stable")
+                used, cuts = np.unique(bucket[order], return_index=True)
+                split = lambda x: np.split(x[order], cuts[1:]) if len(used) else []
+                packed = [_pack(k) for k in split(keys)], [n.tobytes() for n in split(sets.astype("<u4"))]
+                columns = [pa.array(used.astype(np.int64)), pa.array([chunk.as_py()] * len(used), pa.int64()), *(pa.array(p, pa.binary()) for p in packed)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "chunk", "keys", "sets"])
+
+    return chunks.select("chunk", "head").mapInArrow(tell, "bucket long, chunk long, keys binary, sets binary")
+
+
+def _count_sets(table: pa.Table) -> pa.Table:
+    """Of one bucket's tokens those of several sets, with the number of sets, for each chunk that has them."""
+    keys = _unpack(table["keys"].to_pylist())
+    sets = np.frombuffer(b"".join(table["sets"].to_pylist()), "<u4")
+    _, which = np.unique(keys, return_inverse=True)
+    total = np.bincount(which, sets).astype(np.int64)[which]
+    cuts = np.cumsum(pc.binary_length(table["sets"]).to_numpy() // 4)[:-1]
+    answers = [(k[t > 1], t[t > 1]) for k, t in zip(np.split(keys, cuts), np.split(total, cuts))]
+    packed = {"keys": pa.array([_pack(k) for k, _ in answers], pa.binary()), "sets": pa.array([t.astype("<u8").tobytes() for _, t in answers], pa.binary())}
+    return pa.table({"bucket": table["bucket"], "chunk": table["chunk"], **packed}).filter(pa.array([len(k) > 0 for k, _ in answers]))
+
+
+def _least_overlap(n: np.ndarray, percent: int) -> np.ndarray:
     """Shingles that a set of ``n`` shares with any set it links to."""
-    return F.floor((percent * n + 99) / 100)
+    return (percent * n + 99) // 100
 
 
-def rare_index(classes: DataFrame, percent: int) -> DataFrame:
+def rare_index(chunks: DataFrame, percent: int) -> DataFrame:
     """Rows of (token, set) for the rarest tokens of each set that other sets have too."""
-    tokens = classes.select("set_key", "n", F.posexplode("head").alias("pos", "token"))
-    frequency = tokens.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1")
-    shared = tokens.join(frequency, "token").groupBy("set_key", "n").agg(
-        F.sort_array(F.collect_list(F.struct("sets", "token", "pos"))).alias("shared"), F.sum(F.log2("sets")).alias("weight")
-    )
-    least = _least_overlap(F.col("n"), percent)
-    spare = F.col("n") - least
-    head = F.least("n", spare + F.floor(spare / 2) + 1)
-    # Smaller partners have a shorter common part, which lengthens the prefix.
-    prefix = head - F.floor((least - _least_overlap(least, percent)) / 2)
-    taken = (prefix - (head - F.size("shared"))).cast("int")
-    rows = shared.withColumn("taken", taken).filter("taken > 0")
-    rows = rows.withColumn("shared", F.slice("shared", F.lit(1), F.col("taken")))
-    often = F.transform(F.filter("shared", lambda s: s["sets"] > OFTEN), lambda s: s["token"])
-    rows = rows.select("set_key", (F.col("weight") / head).alias("weight"), often.alias("often"), F.explode("shared").alias("s"))
-    return rows.select("set_key", "weight", "often", "s.token", "s.pos").join(classes.select("set_key", "n", "level", *BITMAPS), "set_key")
+    total = chunks.agg(F.sum(F.size("head"))).first()[0] or 0
+    buckets = max(1, -(-total // CHUNK_TOKENS))
+    counted = _tell_tokens(chunks, buckets).groupBy("bucket").applyInArrow(_count_sets, "bucket long, chunk long, keys binary, sets binary")
+
+    def choose(sets: pa.Table, shared: pa.Table) -> pa.Table:
+        n = sets["n"].to_numpy()
+        head = pc.list_value_length(sets["head"]).to_numpy().astype(np.int64)
+        owner = np.repeat(np.arange(len(n)), head)
+        pos = np.arange(len(owner)) - np.repeat(np.cumsum(head) - head, head)
+        bucket, key = _bucket_keys(pc.list_flatten(sets["head"]).to_numpy(), buckets)
+        token = key * np.uint64(buckets) + bucket
+        sizes = pc.binary_length(shared["sets"]).to_numpy() // 8
+        known = _unpack(shared["keys"].to_pylist()) * np.uint64(buckets) + np.repeat(shared["bucket"].to_numpy().astype(np.uint64), sizes)
+        frequency = np.frombuffer(b"".join(shared["sets"].to_pylist()), "<u8").astype(np.int64)
+        order = np.argsort(known)
+        known, frequency = np.append(known[order], np.uint64(0)), np.append(frequency[order], 0)
+        at = np.searchsorted(known[:-1], token)
+        frequency = np.where(known[at] == token, frequency[at], 0)
+        use = np.flatnonzero(frequency > 1)
+        use = use[np.lexsort((token[use], frequency[use], owner[use]))]
+        owner, pos, token, frequency = owner[use], pos[use], token[use], frequency[use]
+        number = np.bincount(owner, minlength=len(n))
+        weight = np.bincount(owner, np.log2(frequency), len(n)) / np.maximum(head, 1)
+        least = _least_overlap(n, percent)
+        # Smaller partners have a shorter common part, which lengthens the prefix.
+        taken = number - (least - _least_overlap(least, percent)) // 2
+        chosen = np.arange(len(owner)) - (np.cumsum(number) - number)[owner] < taken[owner]
+        owner, pos, token, frequency = owner[chosen], pos[chosen], token[chosen].view(np.int64), frequency[chosen]
+        often = np.concatenate([[0], np.cumsum(np.bincount(owner[frequency > OFTEN], minlength=len(n)))])
+        often = pa.ListArray.from_arrays(pa.array(often, pa.int32()), pa.array(token[frequency > OFTEN]))
+        rows = sets.select(["set_key", "n", "level", *BITMAPS]).append_column("weight", pa.array(weight)).append_column("often", often)
+        return rows.take(pa.array(owner)).append_column("token", pa.array(token)).append_column("pos", pa.array(pos))
+
+    schema = "set_key long, n long, level long, " + ", ".join(f"{b} long" for b in BITMAPS) + ", weight double, often array<long>, token long, pos long"
+    return chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(choose, schema)
 
 
 def _possible(percent: int) -> Column:
@@ -144,7 +230,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = write_mart(shingle_sets(docs, size, percent), f"{folder}/sets")
     once = [F.first(c).alias(c) for c in ("level", *BITMAPS, "head")]
     classes = sets.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *once)
-    classes = write_mart(classes, f"{folder}/classes")
+    classes = write_mart(in_chunks(classes), f"{folder}/classes")
     index = write_mart(rare_index(classes, percent), f"{folder}/index")
 
     entry = ["weight", "set_key", "n", "pos", "level", *BITMAPS]
