@@ -34,6 +34,9 @@ FILTER_BITS = 1 << 24
 OFTEN = 50
 # Head tokens of one chunk of sets, and of the bucket that counts them.
 CHUNK_TOKENS = 1 << 18
+# Most shingles and sets that a block of sets holds on average when pairs are verified.
+BLOCK_SHINGLES = 1 << 20
+BLOCK_SETS = 1 << 10
 # Bytes of a token that are kept beside the number of its bucket.
 KEY_BYTES = 5
 
@@ -188,8 +191,9 @@ def _possible(percent: int) -> Column:
 
 def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs (a, b) of set keys whose whole sets are similar enough."""
-    keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    keys = write_mart(keys.join(classes.select("set_key", "doc_id"), "set_key"), f"{folder}_keys")
+    ends = pairs.select(F.col("a").alias("set_key"), F.col("b").alias("other")).union(pairs.select("b", "a"))
+    keys = ends.groupBy("set_key").agg(F.least("set_key", F.min("other")).alias("crowd"))
+    keys = write_mart(keys.join(classes.select("set_key", "doc_id", "n"), "set_key"), f"{folder}_keys")
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     wanted = keys.filter("doc_id IS NOT NULL").select(slot.alias("slot"))
     # At most FILTER_BITS / 64 rows, whatever the number of documents.
@@ -210,9 +214,42 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, p
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("slot", slot)
     sets = read.mapInArrow(build, "set_key long, shingles array<long>").join(keys.select("set_key"), "set_key").dropDuplicates(["set_key"])
     sets = write_mart(sets, f"{folder}_sets")
-    both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-    both = both.withColumn("common", F.size(F.array_intersect("sa", "sb")))
-    return both.filter(100 * F.col("common") >= percent * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
+    return compared(pairs, keys, sets, percent, folder)
+
+
+def compared(pairs: DataFrame, keys: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The pairs whose sets are similar enough, compared block by block.
+
+    Sets with the same least partner form a crowd, and large crowds are cut into
+    blocks of bounded size. A set is sent once to each pair of blocks that has
+    pairs with it, not once for each of its partners.
+    """
+    parts = keys.groupBy("crowd").agg(F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("parts"))
+    block = F.xxhash64("crowd", F.pmod(F.xxhash64("set_key"), F.col("parts")))
+    blocks = keys.join(parts, "crowd").select("set_key", block.alias("block"))
+    placed = write_mart(pairs.join(blocks.toDF("a", "x"), "a").join(blocks.toDF("b", "y"), "b"), f"{folder}_blocks")
+    wanted = placed.select(F.col("x").alias("for_x"), F.col("y").alias("for_y"), F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    sent = wanted.join(sets, "set_key")
+
+    def compare(asked: pa.Table, members: pa.Table) -> pa.Table:
+        members = members.sort_by("set_key")
+        ends = np.cumsum(pc.list_value_length(members["shingles"]).to_numpy())
+        values, codes = np.unique(pc.list_flatten(members["shingles"]).to_numpy(), return_inverse=True)
+        codes = np.split(codes, ends[:-1])
+        asked = asked.select(["a", "b"]).sort_by("a")
+        a, b = (np.searchsorted(members["set_key"].to_numpy(), asked[c].to_numpy()).tolist() for c in ("a", "b"))
+        inside = np.zeros(len(values), bool)
+        similar, before = [], None
+        for i, j in zip(a, b):
+            if i != before:
+                inside[:] = False
+                inside[codes[i]] = True
+                before = i
+            common = np.count_nonzero(inside[codes[j]])
+            similar.append(100 * common >= percent * (len(codes[i]) + len(codes[j]) - common))
+        return asked.filter(pa.array(similar, pa.bool_()))
+
+    return placed.groupBy("x", "y").cogroup(sent.groupBy("for_x", "for_y")).applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
