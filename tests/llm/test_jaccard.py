@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from deskpulse.llm import jaccard
 from deskpulse.llm.components import connected_components
 from deskpulse.llm.jaccard import keep_one_per_group, similar_groups
 
@@ -38,8 +39,11 @@ def brute(rows, size, percent):
     return sorted((str(d), len(sets[i]), str(least.get(find(i)))) for i, (d, _) in enumerate(rows))
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_groups_equal_all_pairs(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "bucket", "block"), [(3, 90, 1 << 18, 1 << 10), (5, 80, 500, 4)])
+def test_groups_equal_all_pairs(spark, monkeypatch, size, percent, bucket, block):
+    # Small values give many buckets of tokens and many blocks of sets.
+    monkeypatch.setattr(jaccard, "CHUNK_TOKENS", bucket)
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", block)
     draw = random.Random(size)
     vocabulary = ["".join(draw.choices("abcdef", k=3)) for _ in range(400)]
     passage = " ".join(draw.choices(vocabulary, k=25))
