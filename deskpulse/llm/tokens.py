@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 # Words remembered by one worker process; the memory starts afresh when it is full.
 REMEMBERED_WORDS = 1_200_000
+# New words that are encoded as one text where their ids can be told apart again.
+JOINED_WORDS = 500
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -31,8 +33,15 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Bytes of each id, for tokenizers whose ids spell a text byte by byte.
+        self.id_bytes = None
+        if self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel):
+            vocabulary = self.tokenizer.get_vocab()
+            self.id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self.id_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
@@ -42,17 +51,29 @@ class Encoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _remember(self, words: list[str], ids: list[list[int]], sizes: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
+        self.starts.frombytes((len(self.ids) + np.cumsum(sizes) - sizes).tobytes())
+        self.sizes.frombytes(sizes.tobytes())
+        self.ids.extend(chain.from_iterable(ids))
+
+    def _remember_joined(self, words: list[str]) -> None:
+        """Encode many words as one text; each starts with a space and ends without white space."""
+        ids = self._encode(["".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)])
+        ends = np.cumsum(self.id_bytes[np.fromiter(chain.from_iterable(ids), np.int64)])
+        word_ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy(), dtype=np.int64)
+        self._remember(words, ids, np.diff(np.searchsorted(ends, word_ends) + 1, prepend=0))
+
     def _numbers(self, words: list[str]) -> np.ndarray:
         """Index of each word in the memory, after encoding the new ones."""
         if len(self.known) + len(words) > max(REMEMBERED_WORDS, len(words)):
             self._forget()
         new = [w for w in words if w not in self.known]
+        if self.id_bytes is not None:
+            self._remember_joined([w for w in new if w[:1] == " " and not w[-1].isspace()])
+            new = [w for w in new if w[:1] != " " or w[-1].isspace()]
         coded = self._encode(new)
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-        self.starts.frombytes((len(self.ids) + np.cumsum(sizes) - sizes).tobytes())
-        self.sizes.frombytes(sizes.tobytes())
-        self.ids.extend(chain.from_iterable(coded))
+        self._remember(new, coded, np.fromiter(map(len, coded), np.int64, len(coded)))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def _gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +95,7 @@ class Encoder:
         inner = np.ones(len(flat), np.int8)
         inner[np.cumsum(counts) - counts] = 0  # the first piece of a text has no space before it
         coded = pc.binary_join_element_wise(pa.array(["", " "]).take(pa.array(inner)), flat, "").dictionary_encode()
-        words = self._numbers(coded.dictionary.to_pylist())
+        words = self._numbers(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, sizes = self._gather(words[coded.indices.to_numpy()] if len(words) else words)
         lengths = np.zeros(len(texts), np.int64)
         running = np.concatenate([[0], np.cumsum(sizes)])

@@ -30,8 +30,9 @@ def direct(name, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_whole_text_encoding(name):
-    ids, offsets = Encoder(tokenizer_path(name)).encode(pa.array(ODD_TEXTS))
-    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == direct(name, ODD_TEXTS)
+    texts = [*ODD_TEXTS, "a line\n", "one \n", "ends here ", "next one", "\u6f22\u5b57 \u00e9t\u00e9 na\u00efve\u00a0x don't", "a <|endoftext|> b", " c"]
+    ids, offsets = Encoder(tokenizer_path(name)).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == direct(name, texts)
 
 
 def test_coder_round_trip_and_checkpoints():
