@@ -26,6 +26,15 @@ def ticket_words(fct: DataFrame) -> DataFrame:
     return fct.groupBy("ticket_id").agg(F.array_distinct(F.flatten(F.collect_set(F.concat(words, extras)))).alias("words"))
 
 
+def training_examples(tickets: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per tag of each tagged ticket, with the ticket's columns.
+
+    Both sides grow with the tickets, and stored files are far smaller than the
+    rows in them, so a broadcast chosen by file size may not fit the driver.
+    """
+    return labels.hint("merge").join(tickets, "ticket_id")
+
+
 def suggest_topics(
     fct: DataFrame, tags: DataFrame, held_out: Column | None = None, smoothing: float = 1.0, features: int = 1 << 14
 ) -> DataFrame:
@@ -40,7 +49,7 @@ def suggest_topics(
     if labels.isEmpty():
         return tickets.select("ticket_id", F.lit(None).cast("string").alias("predicted_tag"), F.lit(None).cast("double").alias("score"))
     indexer = StringIndexer(inputCol="tag", outputCol="label").fit(labels)
-    examples = indexer.transform(labels.join(tickets, "ticket_id"))
+    examples = indexer.transform(training_examples(tickets, labels))
     model = NaiveBayes(smoothing=smoothing).fit(examples)
     named = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=indexer.labels)
     return named.transform(model.transform(tickets)).select(

@@ -30,6 +30,14 @@ def test_topic_suggestions_beat_majority_guess_on_held_out_tickets(spark, sf001)
     assert hits.count() / n >= 1.5 * majority.count() / n
 
 
+def test_training_examples_are_never_joined_by_broadcast(spark):
+    tickets = spark.createDataFrame([(1, ["fee"]), (2, ["login"])], "ticket_id long, words array<string>")
+    labels = spark.createDataFrame([(1, "fees"), (1, "tax")], "ticket_id long, tag string")
+    examples = topics.training_examples(tickets, labels)
+    assert sorted((r.ticket_id, r.tag, r.words) for r in examples.collect()) == [(1, "fees", ["fee"]), (1, "tax", ["fee"])]
+    assert "Broadcast" not in examples._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecast_covers_upcoming_closes(spark, sf001):
     m = SupportModels(spark, sf001)
     out = analysis.ticket_volume_forecast(spark, sf001)
