@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
-from deskpulse.operators import contact_risk, exports, forecast, pseudonyms, retention, rota, service, staging, weekly_load
+from deskpulse.operators import contact_risk, forecast, pseudonyms, retention, rota, service, staging, weekly_load
 from deskpulse.operators.lookback import partner_daily_counts
 from deskpulse.plans.models import SupportModels
 from deskpulse.sources import new_run_dir, publish_mart, read_mart
@@ -30,8 +30,7 @@ def reply_queue_before_close(
     Tickets are taken with all update batches merged in; ``as_of`` is the day the list is for.
     """
     m = SupportModels(spark, source_dir, settings)
-    merged = exports.upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates).drop("exported_at")
-    return service.reply_queue(m.fct_for(m.staged_tickets_of(merged)), m.sources.ticket_messages, m.staged_fund_closes, as_of)
+    return service.reply_queue(m.fct_for(m.staged_tickets_of(m.merged_tickets)), m.sources.ticket_messages, m.staged_fund_closes, as_of)
 
 
 def close_readiness(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -62,7 +61,7 @@ def weekly_load_forecast(
 def support_rota_load(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Requesters waiting for a reply in each hour of the week, over external tickets with all updates merged in."""
     m = SupportModels(spark, source_dir, settings)
-    merged = m.staged_tickets_of(exports.upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates))
+    merged = m.staged_tickets_of(m.merged_tickets)
     external = merged.where(~F.col("is_internal")).select("ticket_id")
     return rota.rota_load(rota.waits(m.sources.ticket_messages.join(external, "ticket_id", "left_semi")))
 
@@ -83,11 +82,12 @@ def expire_personal_data(
 ) -> DataFrame:
     """Write the merged export and the ticket mart without the data of people whose tickets are all resolved and old.
 
-    Returns the mart. See ``rebuild_after_expiry`` for building it anew from what is left.
+    Returns the mart. Tables stored before, such as those that reports share, keep
+    their rows until they are removed. See ``rebuild_after_expiry`` for building it anew from what is left.
     """
     output_dir = output_dir or new_run_dir(spark, "expired_personal_data")
     m = SupportModels(spark, source_dir, settings)
-    merged = exports.upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates).drop("exported_at")
+    merged = m.merged_tickets
     fct = m.fct_for(m.staged_tickets_of(merged))
     carried = {c: f"_raw_{c}" for c in merged.columns}
     staged = staging.stage_tickets_keeping(merged, carried, settings.internal_domains)

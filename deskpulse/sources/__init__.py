@@ -13,6 +13,7 @@ from deskpulse.sources.writers import (
     publish_view,
     read_mart,
     shared_work_dir,
+    table_writer,
     write_mart,
 )
 
@@ -32,5 +33,6 @@ __all__ = [
     "is_written",
     "overwrite_partitions",
     "shared_work_dir",
+    "table_writer",
     "new_run_dir",
 ]

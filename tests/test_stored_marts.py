@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS
+from deskpulse.operators.exports import upsert_ticket_updates
 from deskpulse.plans.incremental import FctTicketsMart
 from deskpulse.plans.models import SupportModels
 from deskpulse.sources import gathered_by, publish_mart, read_mart
+from tests.compare import assert_same_rows, rows_of_spark
 
 
 def test_a_stopped_write_leaves_the_mart_before(spark, work_dir):
@@ -61,3 +63,13 @@ def test_a_large_month_is_written_by_several_tasks(spark, work_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", small)
     assert stored.count() == 400_000 and len(stored.inputFiles()) > 1
+
+
+def test_the_merged_export_is_sent_once_and_stored_once(spark, sf0001):
+    m = SupportModels(spark, sf0001)
+    merged = upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    again = SupportModels(spark, sf0001).merged_tickets
+    assert m.merged_tickets.inputFiles() == again.inputFiles() and "stored_marts" in again.inputFiles()[0]
+    assert_same_rows(rows_of_spark(again), rows_of_spark(merged.drop("exported_at")))
