@@ -31,27 +31,34 @@ def _blanked(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return df.withColumns({c: F.when(~F.col("is_expired"), F.col(c)) for c in columns})
 
 
-def _flagged(rows: DataFrame, fct: DataFrame, keep_from: date) -> DataFrame:
-    """Rows of staged tickets or of the mart with ``is_expired``, as the mart's rows tell."""
+def _flagged(rows: DataFrame, external: DataFrame, keep_from: date) -> DataFrame:
+    """Rows of staged tickets or of the mart with ``is_expired``, as all external tickets tell.
+
+    Only an old, resolved row can expire, so no other is sent to meet the expired emails.
+    """
     alone = F.coalesce(F.col("requester_email"), F.lit("")) == ""
-    expired = F.when(alone, _is_done(keep_from)).otherwise(F.col("_gone").isNotNull())
-    found = rows.join(expired_emails(fct, keep_from), F.col("requester_email") == F.col("_email"), "left")
-    return found.withColumn("is_expired", expired).drop("_email", "_gone")
+    done = rows.where(_is_done(keep_from))
+    found = done.join(expired_emails(external, keep_from), F.col("requester_email") == F.col("_email"), "left")
+    flagged = found.withColumn("is_expired", alone | F.col("_gone").isNotNull()).drop("_email", "_gone")
+    return flagged.unionByName(rows.where(~_is_done(keep_from)).withColumn("is_expired", F.lit(False)))
 
 
-def expire_tickets(fct: DataFrame, keep_from: date) -> DataFrame:
+def expire_tickets(fct: DataFrame, keep_from: date, external: DataFrame | None = None) -> DataFrame:
     """The ticket mart with ``is_expired``, and without personal data in expired rows.
 
-    Rows that expired before have no email left and are old and resolved, so they stay expired.
+    ``external`` has the staged tickets that the mart was built from, which tell
+    who stopped writing as the mart does, but need no identities. Rows that expired before
+    have no email left and are old and resolved, so they stay expired.
     """
-    return _blanked(_flagged(fct, fct, keep_from), PERSONAL_COLUMNS)
+    return _blanked(_flagged(fct, fct if external is None else external, keep_from), PERSONAL_COLUMNS)
 
 
-def expire_export(staged: DataFrame, raw_columns: dict[str, str], fct: DataFrame, keep_from: date) -> DataFrame:
+def expire_export(staged: DataFrame, raw_columns: dict[str, str], external: DataFrame, keep_from: date) -> DataFrame:
     """The raw export with ``is_expired``, and without email, name and subject in expired rows.
 
     ``staged`` has the staged tickets with their raw columns carried along;
-    ``raw_columns`` maps each raw column to its name there.
+    ``raw_columns`` maps each raw column to its name there. ``external`` has the
+    external tickets among them, or the mart.
     """
-    rows = _flagged(staged, fct, keep_from).select(*(F.col(kept).alias(raw) for raw, kept in raw_columns.items()), "is_expired")
+    rows = _flagged(staged, external, keep_from).select(*(F.col(kept).alias(raw) for raw, kept in raw_columns.items()), "is_expired")
     return _blanked(rows, EXPORT_PERSONAL_COLUMNS)

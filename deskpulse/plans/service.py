@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
-from deskpulse.operators import contact_risk, forecast, pseudonyms, retention, rota, service, staging, weekly_load
+from deskpulse.operators import contact_risk, enrich, forecast, pseudonyms, retention, rota, service, staging, weekly_load
 from deskpulse.operators.lookback import partner_daily_counts
 from deskpulse.plans.models import SupportModels
 from deskpulse.sources import new_run_dir, publish_mart, read_mart
@@ -91,8 +91,9 @@ def expire_personal_data(
     fct = m.fct_for(m.staged_tickets_of(merged))
     carried = {c: f"_raw_{c}" for c in merged.columns}
     staged = staging.stage_tickets_keeping(merged, carried, settings.internal_domains)
-    mart = publish_mart(retention.expire_tickets(fct, keep_from), os.path.join(output_dir, "fct_tickets"))
-    publish_mart(retention.expire_export(staged, carried, fct, keep_from), os.path.join(output_dir, "merged_tickets"))
+    external = enrich.exclude_internal(staged)
+    mart = publish_mart(retention.expire_tickets(fct, keep_from, external), os.path.join(output_dir, "fct_tickets"))
+    publish_mart(retention.expire_export(staged, carried, external, keep_from), os.path.join(output_dir, "merged_tickets"))
     return mart
 
 

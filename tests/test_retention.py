@@ -64,3 +64,11 @@ def test_contact_risk_knows_nothing_of_the_period(spark, sf0001):
     days = spark.createDataFrame([("a", datetime(2025, 9, 1)), ("b", datetime(2025, 9, 30)), ("c", datetime(2025, 10, 1))], "investor_id string, created_at timestamp_ntz")
     raised = contact_risk(days, days.select("investor_id"), start, tested=True).collect()
     assert {r.investor_id: r.raised for r in raised} == {"a": True, "b": True, "c": False}
+
+
+def test_only_old_resolved_rows_are_compared_with_expired_people(spark, sf0001):
+    m = SupportModels(spark, sf0001)
+    expired = expire_tickets(m.fct_tickets, date(2024, 2, 1))
+    plan = expired._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan.splitlines()[0] + plan.splitlines()[1]
+    assert expired.where("is_expired AND NOT is_resolved").count() == 0
