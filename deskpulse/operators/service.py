@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions import hours_between, normalise
@@ -104,12 +104,24 @@ def close_readiness(
     )
 
 
+def _block(day: Column, days: int) -> Column:
+    """The number of the block of ``days`` days that a date falls in."""
+    return F.floor(F.unix_date(day) / days)
+
+
+def follow_up_blocks(resolved: DataFrame, within_days: int) -> DataFrame:
+    """Resolved tickets, once for each block with one of the ``within_days`` days after the resolution: two at most."""
+    ends = F.array(_block(F.date_add("resolved", 1), within_days), _block(F.date_add("resolved", within_days), within_days))
+    return resolved.withColumn("block", F.explode(F.array_distinct(ends)))
+
+
 def repeat_contacts_by_topic(fct: DataFrame, within_days: int = 14) -> DataFrame:
     """Per topic, investors' resolved tickets and how many were followed by another one of theirs on it.
 
     Another ticket follows when it was created one to ``within_days`` days after
     the resolution. Created tickets are reduced to the lowest and highest id per
     investor, topic and day, which tells whether that day has another ticket.
+    They meet the resolved ones by blocks of ``within_days`` days.
     """
     rows = fct.where(F.col("requester_type") == "investor").select(
         "ticket_id", "investor_id", F.to_date("created_at").alias("created"),
@@ -120,9 +132,11 @@ def repeat_contacts_by_topic(fct: DataFrame, within_days: int = 14) -> DataFrame
         F.min("ticket_id").alias("_low"), F.max("ticket_id").alias("_high")
     )
     resolved = tagged.where(F.col("resolved").isNotNull()).select("ticket_id", "investor_id", "tag", "resolved").distinct()
-    later = resolved.withColumn("day", F.explode(F.sequence(F.date_add("resolved", 1), F.date_add("resolved", within_days))))
+    later = follow_up_blocks(resolved, within_days)
+    created = created.withColumn("block", _block(F.col("day"), within_days))
+    soon = F.col("day").between(F.date_add("resolved", 1), F.date_add("resolved", within_days))
     other = (F.col("_low") != F.col("ticket_id")) | (F.col("_high") != F.col("ticket_id"))
-    repeated = later.join(created, ["investor_id", "tag", "day"]).where(other).groupBy("tag").agg(
+    repeated = later.join(created, ["investor_id", "tag", "block"]).where(soon & other).groupBy("tag").agg(
         F.count_distinct("ticket_id").alias("_repeated")
     )
     per_tag = resolved.groupBy("tag").agg(F.count_distinct("ticket_id").alias("resolved_tickets"))

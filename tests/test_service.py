@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators import forecast
+from deskpulse.operators.service import follow_up_blocks
 from deskpulse.plans import nightly, reports, service
 from deskpulse.plans.models import SupportModels
 from deskpulse.sources import read_mart
@@ -93,3 +94,15 @@ def test_daily_run_stores_its_tables_and_can_be_repeated(spark, sf0001, work_dir
         assert_same_rows(rows_of_spark(read_mart(spark, os.path.join(work_dir, name))), rows, name)
     assert first["check_suite"] == 45
     assert read_mart(spark, os.path.join(work_dir, "top_investors")).columns == reports.top_investors(spark, sf0001).columns
+
+
+def test_a_resolved_ticket_meets_follow_ups_in_two_blocks_at_most(spark):
+    resolved = spark.range(40).select(F.col("id").alias("ticket_id"), F.expr("date_add(DATE '1969-12-20', int(id))").alias("resolved"))
+    found = defaultdict(set)
+    for r in follow_up_blocks(resolved, 14).collect():
+        found[r.ticket_id].add((r.resolved, r.block))
+    assert len(found) == 40
+    for blocks in found.values():
+        day = next(iter(blocks))[0]
+        expected = {((day + timedelta(n)) - date(1970, 1, 1)).days // 14 for n in range(1, 15)}
+        assert {b for _, b in blocks} == expected and len(expected) <= 2
