@@ -38,7 +38,7 @@ from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.functions import month_start, serial_to_timestamp
 from deskpulse.operators.exports import RAW_TICKET_COLUMNS, latest_versions, upsert_ticket_updates
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import gathered_by, is_written, new_run_dir, overwrite_partitions
+from deskpulse.sources import gathered_by, is_written, new_run_dir, overwrite_partitions, table_writer
 
 MONTH = "ticket_month"
 # False in the marker row of each stored month.
@@ -159,24 +159,29 @@ class FctTicketsMart:
     # jobs ----------------------------------------------------------------
     def build(self, raw_tickets: DataFrame | None = None) -> DataFrame:
         """Full build: the state is the deduplicated export; the mart is built from it."""
+        self.build_state(raw_tickets)
+        self.rebuild_from_state()
+        self.write_fingerprint()
+        return self.read_mart()
+
+    def build_state(self, raw_tickets: DataFrame | None = None) -> None:
+        """Store the ticket state and its index alone, for callers that keep no mart."""
         raw = self.models.sources.tickets if raw_tickets is None else raw_tickets
         empty_updates = self.models.sources.ticket_updates.limit(0)
         state = _with_month(upsert_ticket_updates(raw, empty_updates))
-        gathered_by(with_markers(state), MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
+        table_writer(gathered_by(with_markers(state), MONTH)).mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
         self._index(self.read_state(), "overwrite")
-        self.rebuild_from_state()
-        self.write_fingerprint()
-        return self.read_mart()
 
     def rebuild_from_state(self) -> None:
         """Rebuild every month of the mart from the stored state."""
-        fct = with_markers(self.fct_of(self.read_state()))
-        gathered_by(fct, MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(self.mart_path)
+        state = self.read_state()
+        fct = with_markers(self.fct_of(state), state)
+        table_writer(gathered_by(fct, MONTH)).mode("overwrite").partitionBy(MONTH).parquet(self.mart_path)
 
     def _index(self, rows: DataFrame, mode: str) -> None:
         """Note in which months rows are."""
         entries = rows.select("ticket_id", MONTH, F.floor(F.col("ticket_id") / ID_BLOCK).alias("id_block")).distinct()
-        gathered_by(entries, "id_block").write.mode(mode).partitionBy("id_block").parquet(self.index_path)
+        table_writer(gathered_by(entries, "id_block")).mode(mode).partitionBy("id_block").parquet(self.index_path)
 
     def stored_rows(self, ids: DataFrame) -> DataFrame:
         """The stored state rows of some tickets (column ``_id``), from the months that can have them."""
@@ -211,14 +216,14 @@ class FctTicketsMart:
         old = self.stored_rows(ids)
         merged = _with_month(latest_versions(old.select(*STATE_COLUMNS).unionByName(updates)))
         # Materialise the changed rows once: they decide the months and feed both writes.
-        merged.write.parquet(os.path.join(changes_path, "new"))
+        table_writer(merged).parquet(os.path.join(changes_path, "new"))
         new_rows = spark.read.parquet(os.path.join(changes_path, "new"))
         new_rows.select(MONTH).unionByName(old.select(MONTH)).distinct().write.mode("append").parquet(touched_path)
         months = spark.read.parquet(touched_path).distinct()
         self._index(new_rows, "append")
         kept = self.read_state().where(in_months(months)).join(ids, F.col("ticket_id") == ids._id, "left_anti")
         month_state_path = os.path.join(changes_path, "month_state")
-        kept.select(*STATE_COLUMNS, MONTH).unionByName(new_rows.select(*STATE_COLUMNS, MONTH)).write.parquet(month_state_path)
+        table_writer(kept.select(*STATE_COLUMNS, MONTH).unionByName(new_rows.select(*STATE_COLUMNS, MONTH))).parquet(month_state_path)
         month_state = spark.read.parquet(month_state_path)
         if rewrite_mart:
             overwrite_partitions(gathered_by(with_markers(self.fct_of(month_state), months), MONTH), self.mart_path, (MONTH,))

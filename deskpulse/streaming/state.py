@@ -67,8 +67,10 @@ class StreamingTicketState:
             return
         if self._has_checkpoint():
             raise RuntimeError(f"{self.checkpoint_dir} marks updates as done, but their tables are gone; use a new work folder")
-        self.mart.build()
-        if self.with_close_counts:
+        if not self.with_close_counts:
+            self.mart.build_state()
+        else:
+            self.mart.build()
             self._rebuild_daily()
             self._write_volume()
         self.spark.range(1).write.mode("overwrite").parquet(self.ready_path)

@@ -197,3 +197,9 @@ def test_refresh_rebuilds_in_full_when_a_platform_table_changes(spark, sf0001, w
     names = {r.partner_name for r in fresh.read_mart().where("partner_resolution_source = 'email_match'")
              .select("partner_name").distinct().collect()}
     assert names and all(n is None or n.startswith("Renamed ") for n in names)
+
+
+def test_a_stream_of_states_keeps_no_mart(spark, sf0001, work_dir):
+    assert state.streaming_ticket_state(spark, sf0001, work_dir=work_dir).count() > 0
+    tables = os.listdir(os.path.join(work_dir, "tables"))
+    assert "ticket_state" in tables and "fct_tickets" not in tables
