@@ -7,23 +7,28 @@ partitioned by ``ticket_month``. An index lists the months of each ticket id, in
 blocks of neighbouring ids. Applying a batch:
 
 1. looks up the months of the batch's ticket ids, in their blocks of the index;
-2. reads the stored rows of these ids from these months alone;
+2. takes the stored rows of these ids from the months touched, where replaced
+   rows can be and where new ones land. Ids are told by a hash, so a few other
+   tickets come along, which changes nothing;
 3. merges them with the batch, keeping each id's latest version;
-4. rebuilds the months touched, where replaced rows were and where new ones
-   land, and overwrites only those partitions (dynamic partition overwrite).
+4. overwrites the months touched, and only those partitions (dynamic partition
+   overwrite), with these rows and the others that they had.
+
+Only changed tickets are shuffled, and no rows by month: each task writes a file
+for every month it has rows of.
 
 New months of an id are added to the index before its rows are stored there, and
-nothing is ever taken out: an entry that no longer holds costs one month read in
-vain.
+nothing is ever taken out: an entry that no longer holds costs one month
+rewritten in vain.
 
 Every stored month also holds one marker row that readers skip, so a month that
 lost all its rows is overwritten like any other. A ticket's mart row depends
 only on its own row and the platform tables, so rebuilding a month needs nothing
 from other months. The platform tables and the lookup are fingerprinted; when
 the fingerprint changes the mart is rebuilt in full. The mart is written before
-the state, and the touched months are noted before either, so a batch that
-stopped at any point is repaired by running it again, and rerunning a batch that
-did complete changes nothing.
+the state, without a fingerprint until both are done, and the touched months are
+noted before either. So a batch that stopped is repaired by running it again, and
+rerunning a batch that did complete changes nothing.
 """
 
 from __future__ import annotations
@@ -47,6 +52,8 @@ STATE_COLUMNS = RAW_TICKET_COLUMNS + ("exported_at",)
 # Ticket ids in one block of the index.
 ID_BLOCK = 1_000_000
 INDEX_SCHEMA = f"ticket_id long, {MONTH} timestamp_ntz, id_block long"
+# Slots that ticket ids are hashed to. 20 million changed tickets take a seventh of them.
+ID_SLOTS = 1 << 27
 
 
 def in_months(months: DataFrame) -> Column:
@@ -63,6 +70,24 @@ def with_markers(rows: DataFrame, months: DataFrame | None = None) -> DataFrame:
     return rows.withColumn(LIVE, F.lit(True)).unionByName(months.withColumn(LIVE, F.lit(False)), allowMissingColumns=True)
 
 
+def slots_of(ids: DataFrame) -> DataFrame:
+    """The slots that some tickets (column ``_id``) hash to, as bits; at most ``ID_SLOTS / 64`` rows however many they are."""
+    slots = ids.where(F.col("_id").isNotNull()).select(F.pmod(F.xxhash64("_id"), F.lit(ID_SLOTS)).alias("_slot"))
+    return slots.groupBy(F.floor(F.col("_slot") / 64).alias("_word")).agg(F.expr("bit_or(shiftleft(1L, CAST(_slot % 64 AS INT)))").alias("_bits"))
+
+
+def in_slots(rows: DataFrame, slots: DataFrame, inside: bool = True) -> DataFrame:
+    """The rows whose ticket is in one of the slots, or all others; rows without a ticket id are in none.
+
+    This finds all rows of the tickets that the slots were made from, and a few
+    of others, without a shuffle.
+    """
+    slot = F.pmod(F.xxhash64("ticket_id"), F.lit(ID_SLOTS))
+    found = rows.withColumn("_slot", slot).join(F.broadcast(slots), F.floor(F.col("_slot") / 64) == F.col("_word"), "left")
+    hit = F.col("ticket_id").isNotNull() & F.coalesce(F.getbit("_bits", (F.col("_slot") % 64).cast("int")) == 1, F.lit(False))
+    return found.where(hit if inside else ~hit).select(*rows.columns)
+
+
 def read_months(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Stored rows of a table with this schema, without the markers."""
     stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType())])).parquet(path)
@@ -153,8 +178,9 @@ class FctTicketsMart:
             stored.select(cols).exceptAll(current.select(cols)).limit(1).count()
         )
 
-    def write_fingerprint(self) -> None:
-        platform_fingerprint(self.models).write.mode("overwrite").parquet(self.fingerprint_path)
+    def write_fingerprint(self, known: bool = True) -> None:
+        """Note what the mart was built with, or that this is not known."""
+        platform_fingerprint(self.models).where(F.lit(known)).write.mode("overwrite").parquet(self.fingerprint_path)
 
     # jobs ----------------------------------------------------------------
     def build(self, raw_tickets: DataFrame | None = None) -> DataFrame:
@@ -169,27 +195,29 @@ class FctTicketsMart:
         raw = self.models.sources.tickets if raw_tickets is None else raw_tickets
         empty_updates = self.models.sources.ticket_updates.limit(0)
         state = _with_month(upsert_ticket_updates(raw, empty_updates))
-        table_writer(gathered_by(with_markers(state), MONTH)).mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
+        table_writer(with_markers(state)).mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
         self._index(self.read_state(), "overwrite")
 
     def rebuild_from_state(self) -> None:
         """Rebuild every month of the mart from the stored state."""
         state = self.read_state()
         fct = with_markers(self.fct_of(state), state)
-        table_writer(gathered_by(fct, MONTH)).mode("overwrite").partitionBy(MONTH).parquet(self.mart_path)
+        table_writer(fct).mode("overwrite").partitionBy(MONTH).parquet(self.mart_path)
 
     def _index(self, rows: DataFrame, mode: str) -> None:
         """Note in which months rows are."""
         entries = rows.select("ticket_id", MONTH, F.floor(F.col("ticket_id") / ID_BLOCK).alias("id_block")).distinct()
         table_writer(gathered_by(entries, "id_block")).mode(mode).partitionBy("id_block").parquet(self.index_path)
 
-    def stored_rows(self, ids: DataFrame) -> DataFrame:
-        """The stored state rows of some tickets (column ``_id``), from the months that can have them."""
+    def stored_months(self, ids: DataFrame) -> DataFrame:
+        """The months that can have rows of some tickets (column ``_id``)."""
         blocks = [r[0] for r in ids.select(F.floor(F.col("_id") / ID_BLOCK)).distinct().collect()]
         index = self.spark.read.schema(INDEX_SCHEMA).parquet(self.index_path).where(F.col("id_block").isin(blocks))
-        months = index.join(ids, index.ticket_id == ids._id, "left_semi")
-        state = self.read_state().where(in_months(months))
-        return state.join(ids, state.ticket_id == ids._id, "left_semi")
+        return index.join(ids, index.ticket_id == ids._id, "left_semi").select(MONTH)
+
+    def stored_rows(self, ids: DataFrame) -> DataFrame:
+        """The stored state rows in the slots of some tickets (column ``_id``), from the months that can have them."""
+        return in_slots(self.read_state().where(in_months(self.stored_months(ids))), slots_of(ids))
 
     def apply(self, raw_updates: DataFrame, with_mart: bool = True, touched_path: str | None = None) -> DataFrame:
         """Apply one batch of update rows; returns the months it touched (one column).
@@ -209,25 +237,29 @@ class FctTicketsMart:
 
     def _merge_state(self, raw_updates: DataFrame, rewrite_mart: bool, touched_path: str | None) -> DataFrame:
         spark = self.spark
-        changes_path = new_run_dir(spark, "fct_tickets_batch")
-        touched_path = touched_path or os.path.join(changes_path, "months")
-        updates = raw_updates.select(*RAW_TICKET_COLUMNS, F.col("exported_at").cast("timestamp_ntz"))
+        batch_path = new_run_dir(spark, "fct_tickets_batch")
+        touched_path = touched_path or os.path.join(batch_path, "months")
+        updates = _with_month(raw_updates.select(*RAW_TICKET_COLUMNS, F.col("exported_at").cast("timestamp_ntz")))
         ids = updates.select(F.col("ticket_id").alias("_id")).distinct()
-        old = self.stored_rows(ids)
-        merged = _with_month(latest_versions(old.select(*STATE_COLUMNS).unionByName(updates)))
-        # Materialise the changed rows once: they decide the months and feed both writes.
-        table_writer(merged).parquet(os.path.join(changes_path, "new"))
-        new_rows = spark.read.parquet(os.path.join(changes_path, "new"))
-        new_rows.select(MONTH).unionByName(old.select(MONTH)).distinct().write.mode("append").parquet(touched_path)
+        updates.select(MONTH).unionByName(self.stored_months(ids)).distinct().write.mode("append").parquet(touched_path)
         months = spark.read.parquet(touched_path).distinct()
-        self._index(new_rows, "append")
-        kept = self.read_state().where(in_months(months)).join(ids, F.col("ticket_id") == ids._id, "left_anti")
-        month_state_path = os.path.join(changes_path, "month_state")
-        table_writer(kept.select(*STATE_COLUMNS, MONTH).unionByName(new_rows.select(*STATE_COLUMNS, MONTH))).parquet(month_state_path)
-        month_state = spark.read.parquet(month_state_path)
+        self._index(updates, "append")
+        slots_of(ids).write.parquet(os.path.join(batch_path, "slots"))
+        slots = spark.read.parquet(os.path.join(batch_path, "slots"))
+        state = self.read_state().where(in_months(months))
+        merged = latest_versions(in_slots(state, slots).select(*STATE_COLUMNS).unionByName(updates.select(*STATE_COLUMNS)))
+        # Written once, since both tables take these rows and the state is replaced.
+        table_writer(_with_month(merged)).parquet(os.path.join(batch_path, "merged"))
+        merged = spark.read.parquet(os.path.join(batch_path, "merged"))
+        if rewrite_mart:
+            # Without a fingerprint, a run after a stop in between rebuilds the mart from the state.
+            self.write_fingerprint(known=False)
+            mart = in_slots(self.read_mart_months(months), slots, inside=False).unionByName(self.fct_of(merged))
+            overwrite_partitions(with_markers(mart, months), self.mart_path, (MONTH,))
+        state = in_slots(state, slots, inside=False).unionByName(merged)
+        overwrite_partitions(with_markers(state, months), self.state_path, (MONTH,))
         if rewrite_mart:
-            overwrite_partitions(gathered_by(with_markers(self.fct_of(month_state), months), MONTH), self.mart_path, (MONTH,))
-        overwrite_partitions(gathered_by(with_markers(month_state, months), MONTH), self.state_path, (MONTH,))
+            self.write_fingerprint()
         return months
 
     def read_mart_months(self, months: DataFrame) -> DataFrame:

@@ -126,6 +126,30 @@ def test_refresh_empties_a_month_without_touching_others(spark, work_dir, update
     assert before and february() == before
 
 
+def test_a_refresh_shuffles_no_rows_by_month(spark, work_dir, monkeypatch):
+    src = _tiny_source(spark, os.path.join(work_dir, "src"), [MOVED])
+    mart = incremental.FctTicketsMart(spark, src, os.path.join(work_dir, "mart"))
+    mart.build()
+    plans, write = [], incremental.overwrite_partitions
+
+    def noted(df, path, columns):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, columns)
+
+    monkeypatch.setattr(incremental, "overwrite_partitions", noted)
+    mart.apply(mart.models.sources.ticket_updates)
+    assert len(plans) == 2 and not any("REBALANCE" in p for p in plans)
+
+
+def test_slots_find_all_rows_of_their_tickets(spark):
+    rows = spark.range(-500, 3000).selectExpr("id AS ticket_id").unionByName(spark.sql("SELECT CAST(NULL AS LONG) AS ticket_id"))
+    slots = incremental.slots_of(spark.range(-500, 3000, 7).selectExpr("id AS _id").unionByName(rows.where("ticket_id IS NULL").toDF("_id")))
+    inside = {r.ticket_id for r in incremental.in_slots(rows, slots).collect()}
+    outside = {r.ticket_id for r in incremental.in_slots(rows, slots, inside=False).collect()}
+    assert inside >= set(range(-500, 3000, 7)) and None in outside
+    assert len(inside) < 600 and not inside & outside and len(inside) + len(outside) == 3501
+
+
 @pytest.mark.parametrize("stop_at", ["fct_tickets", "ticket_state", "daily_counts", "volume"])
 def test_close_counts_after_a_stop_at_any_write(spark, work_dir, monkeypatch, stop_at):
     src = _tiny_source(spark, os.path.join(work_dir, "src"), [MOVED], CLOSES)
