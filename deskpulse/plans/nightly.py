@@ -35,7 +35,7 @@ from deskpulse.operators import reports
 from deskpulse.operators.exports import upsert_ticket_updates
 from deskpulse.operators.quality import Check, rejected_serials, run_checks, violations_of_type
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import gathered_by, live_path, new_run_dir, publish_mart, publish_view
+from deskpulse.sources import live_path, new_run_dir, publish_mart, publish_view
 
 FCT_PARTITIONS = ("ticket_month",)
 
@@ -119,8 +119,7 @@ def publish_marts(models: SupportModels, output_dir: str) -> PublishedMarts:
     """Build the three marts in dependency order, writing each before the next."""
     relations = staged_relations(models)
     dim = publish_mart(models.requesters_for(models.staged_tickets), os.path.join(output_dir, "dim_requesters"))
-    fct_plan = gathered_by(models.fct_for(models.staged_tickets), *FCT_PARTITIONS)
-    fct = publish_mart(fct_plan, os.path.join(output_dir, "fct_tickets"), FCT_PARTITIONS)
+    fct = publish_mart(models.fct_for(models.staged_tickets), os.path.join(output_dir, "fct_tickets"), FCT_PARTITIONS)
     volume = publish_mart(models.volume_for(fct), os.path.join(output_dir, "fct_ticket_volume_by_close"))
     relations.update({"dim_requesters": dim, "fct_tickets": fct, "fct_ticket_volume_by_close": volume})
     return PublishedMarts(output_dir, relations)
