@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.operators import quality
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import gathered_by, new_run_dir, publish_mart, publish_view, read_label_map_csv
+from deskpulse.sources import new_run_dir, publish_mart, publish_view, read_label_map_csv
 
 
 def _stored(mart: DataFrame, name: str, output_dir: str | None) -> DataFrame:
@@ -120,5 +120,4 @@ def label_map_csv(spark: SparkSession, source_dir: str, settings: Settings = DEF
 def mart_roundtrip(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The ticket mart written in full, partitioned by month, and scanned back from storage."""
     m = SupportModels(spark, source_dir, settings)
-    fct = m.fct_tickets
-    return publish_mart(gathered_by(fct, "ticket_month"), new_run_dir(spark, "mart_roundtrip"), ("ticket_month",))
+    return publish_mart(m.fct_tickets, new_run_dir(spark, "mart_roundtrip"), ("ticket_month",))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deskpulse.config import DEFAULT_SETTINGS
 from deskpulse.operators.exports import upsert_ticket_updates
 from deskpulse.plans.incremental import FctTicketsMart
+from deskpulse.plans import marts, nightly
 from deskpulse.plans.models import SupportModels
 from deskpulse.sources import gathered_by, publish_mart, read_mart
 from tests.compare import assert_same_rows, rows_of_spark
@@ -65,6 +66,21 @@ def test_a_large_month_is_written_by_several_tasks(spark, work_dir):
     assert stored.count() == 400_000 and len(stored.inputFiles()) > 1
 
 
+def test_monthly_marts_are_written_without_a_shuffle_by_month(spark, sf0001, work_dir, monkeypatch):
+    plans, publish = {}, marts.publish_mart
+
+    def noted(df, path, partition_by=()):
+        if partition_by:
+            plans[path] = df._jdf.queryExecution().executedPlan().toString()
+        return publish(df, path, partition_by)
+
+    monkeypatch.setattr(marts, "publish_mart", noted)
+    monkeypatch.setattr(nightly, "publish_mart", noted)
+    marts.mart_roundtrip(spark, sf0001)
+    nightly.publish_marts(SupportModels(spark, sf0001), work_dir)
+    assert len(plans) == 2 and not any("REBALANCE" in p for p in plans.values())
+
+
 def test_the_merged_export_is_sent_once_and_stored_once(spark, sf0001):
     m = SupportModels(spark, sf0001)
     merged = upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates)
