@@ -11,7 +11,7 @@ it is enough that most words stand in their places. Marks around words do not co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +34,8 @@ SHORT = SHINGLE - 1 + SHINGLE / (1 - LEAST_OVERLAP)
 # Words that may be missing or added between the two parts of an item.
 SHIFT = 2
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+# Text bytes searched at once; a search takes several hundred bytes of memory for each.
+SEARCH_BYTES = 1 << 19
 
 
 def _expand(first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -265,6 +267,12 @@ def indexes(benchmark: DataFrame, size: int = INDEX_ITEMS) -> Iterator[ItemIndex
         yield build_index(ids, texts, known)
 
 
+def search_parts(batches: Iterable[pa.RecordBatch], index: ItemIndex) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The batches in small parts, each with the text and item numbers that ``ItemIndex.search`` finds."""
+    for part in slices(batches, size=SEARCH_BYTES):
+        yield part, *index.search(_bare_words(part.column("text")))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> DataFrame:
     """``doc_id`` and ``item_id`` of every benchmark item found in a document, each pair once.
 
@@ -274,8 +282,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, index_items: int = INDEX
     for index in indexes(benchmark, index_items):
 
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches):
-                text, item = index.search(_bare_words(part.column("text")))
+            for part, text, item in search_parts(batches, index):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text)), pa.array(index.item_ids[item], pa.int64())], ["doc_id", "item_id"])
 
         one = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(search, "doc_id long, item_id long")
@@ -290,9 +297,9 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for index in indexes(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches):
+            for part, text, _ in search_parts(batches, index):
                 keep = np.ones(len(part), bool)
-                keep[index.search(_bare_words(part.column("text")))[0]] = False
+                keep[text] = False
                 yield part.filter(pa.array(keep))
 
         docs = docs.mapInArrow(clean, docs.schema)

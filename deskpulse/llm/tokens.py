@@ -12,9 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words remembered by one worker process; the memory starts afresh when it is full.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 800_000
 # New words that are encoded as one text where their ids can be told apart again.
 JOINED_WORDS = 500
+# Texts given to the tokenizer at once; its own notes on them take far more memory than the ids.
+ENCODED_TEXTS = 16
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -49,7 +51,8 @@ class Encoder:
         self.ids, self.starts, self.sizes = array("I"), array("q"), array("q")
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        parts = (texts[i : i + ENCODED_TEXTS] for i in range(0, len(texts), ENCODED_TEXTS))
+        return [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def _remember(self, words: list[str], ids: list[list[int]], sizes: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))

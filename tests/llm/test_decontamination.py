@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from deskpulse.llm.decontamination import LEAST_SCORE, LENGTH_WEIGHT, SATURATION, _bare_words, build_index, contaminated, remove_contaminated
+from deskpulse.llm.decontamination import LEAST_SCORE, LENGTH_WEIGHT, SATURATION, _bare_words, build_index, contaminated, remove_contaminated, search_parts
 
 from .rows import ODD_TEXTS, frame
 
@@ -96,3 +98,23 @@ def test_one_changed_or_added_word_in_a_short_answer():
     assert found("so " + ITEMS[1].replace("oureer", "two oureer") + " and on") == [1]
     question = ITEMS[1].split(". ")[0]
     assert found(f"so {question}. Nothing of the answer follows here at all") == []
+
+
+def test_memory_of_a_search_does_not_grow_with_the_batch():
+    draw = np.random.default_rng(3)
+    words = np.array([f"w{i}" for i in range(3000)])
+    # Word numbers near 0 are frequent, as in real texts.
+    invent = lambda n: " ".join(words[np.minimum(draw.zipf(1.3, n), 2999)])
+    index = build_index(list(range(50)), [invent(40) for _ in range(50)])
+
+    def peak(texts):
+        batch = pa.RecordBatch.from_pydict({"text": texts})
+        tracemalloc.start()
+        for _ in search_parts([batch], index):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    texts = [invent(1000) for _ in range(600)]
+    assert peak(texts) < 1.5 * peak(texts[:150])

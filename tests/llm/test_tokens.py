@@ -35,6 +35,22 @@ def test_encoder_equals_whole_text_encoding(name):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == direct(name, texts)
 
 
+def test_tokenizer_gets_few_texts_at_once(monkeypatch):
+    encoder = Encoder(tokenizer_path("word_bpe_49k.json"))
+    tokenizer, given = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Watched())
+    texts = [f"word{i} \n and  more" for i in range(1000)]
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == direct("word_bpe_49k.json", texts)
+    assert sum(given) >= 1000 and max(given) <= 16
+
+
 def test_coder_round_trip_and_checkpoints():
     draw = np.random.default_rng(1)
     for n in (0, 1, LANES, 3 * CHECKPOINT_STEPS * LANES // 2 + 5):
