@@ -26,8 +26,6 @@ from .textbytes import Words, mix, shingles, slices
 
 BITMAP_BITS = 512
 BITMAPS = [f"b{i}" for i in range(BITMAP_BITS // 64)]
-# Shingles that a bitmap takes before only a part of them, by hash, is used.
-BITMAP_SHINGLES = 192
 # Size of the filter that chooses the documents read again for verification.
 FILTER_BITS = 1 << 24
 # Pairs that share several tokens of more sets than this meet under one of them only.
@@ -40,7 +38,7 @@ BLOCK_SETS = 1 << 10
 # Bytes of a token that are kept beside the number of its bucket.
 KEY_BYTES = 5
 
-SET_SCHEMA = "doc_id long, n_shingles long, set_key long, level long, " + ", ".join(f"{b} long" for b in BITMAPS) + ", head array<long>"
+SET_SCHEMA = "doc_id long, n_shingles long, set_key long, " + ", ".join(f"{b} long" for b in BITMAPS) + ", head array<long>"
 
 
 def _set_keys(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -60,15 +58,14 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             head = np.minimum(n, spare + spare // 2 + 1)
             owner = np.repeat(np.arange(len(n)), n)
             place = np.arange(len(values)) - offsets[owner]
-            level = np.maximum(0, np.ceil(np.log2(np.maximum(n, 1) / BITMAP_SHINGLES))).astype(np.int64)
-            bits = np.zeros((len(n), BITMAP_BITS), np.uint8)
-            use = (values >> np.uint64(40)) < (np.uint64(1 << 24) >> level.astype(np.uint64))[owner]
-            bits[owner[use], (values[use] % np.uint64(BITMAP_BITS)).astype(np.int64)] = 1
-            maps = np.packbits(bits, axis=1).view(np.int64)
+            # A bit tells whether an odd number of shingles falls on it, so shingles that two sets share cancel out.
+            falls = np.zeros(len(n) * BITMAP_BITS, np.uint8)
+            np.add.at(falls, owner * BITMAP_BITS + (values % np.uint64(BITMAP_BITS)).astype(np.int64), np.uint8(1))
+            maps = np.packbits(falls.reshape(-1, BITMAP_BITS) & 1, axis=1).view(np.int64)
             heads = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(head)]), pa.int32()), pa.array(values.view(np.int64)[place < head[owner]]))
             keys = pa.array(_set_keys(values, offsets), mask=n == 0)
-            columns = [part.column("doc_id"), pa.array(n), keys, pa.array(level), *(pa.array(m) for m in maps.T.copy()), heads]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "level", *BITMAPS, "head"])
+            columns = [part.column("doc_id"), pa.array(n), keys, *(pa.array(m) for m in maps.T.copy()), heads]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", *BITMAPS, "head"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(build, SET_SCHEMA)
 
@@ -171,26 +168,29 @@ def rare_index(chunks: DataFrame, percent: int) -> DataFrame:
         owner, pos, token, frequency = owner[chosen], pos[chosen], token[chosen].view(np.int64), frequency[chosen]
         often = np.concatenate([[0], np.cumsum(np.bincount(owner[frequency > OFTEN], minlength=len(n)))])
         often = pa.ListArray.from_arrays(pa.array(often, pa.int32()), pa.array(token[frequency > OFTEN]))
-        rows = sets.select(["set_key", "n", "level", *BITMAPS]).append_column("weight", pa.array(weight)).append_column("often", often)
+        rows = sets.select(["set_key", "n", *BITMAPS]).append_column("weight", pa.array(weight)).append_column("often", often)
         return rows.take(pa.array(owner)).append_column("token", pa.array(token)).append_column("pos", pa.array(pos))
 
-    schema = "set_key long, n long, level long, " + ", ".join(f"{b} long" for b in BITMAPS) + ", weight double, often array<long>, token long, pos long"
+    schema = "set_key long, n long, " + ", ".join(f"{b} long" for b in BITMAPS) + ", weight double, often array<long>, token long, pos long"
     return chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(choose, schema)
 
 
+def _apart() -> Column:
+    """Bits that differ between ``x`` and ``y``; each stands for a shingle, at least, that only one of them has."""
+    return reduce(lambda s, c: s + c, (F.bit_count(F.col(f"x.{m}").bitwiseXOR(F.col(f"y.{m}"))) for m in BITMAPS))
+
+
 def _possible(percent: int) -> Column:
     """Whether the rows ``x`` and ``y`` can still be similar enough."""
     nx, ny = F.col("x.n"), F.col("y.n")
     least = percent * (nx + ny) / (100 + percent) - 1e-6  # shingles that the two must share
     px, py = F.col("x.pos"), F.col("y.pos")
     by_position = F.least(px, py) + 1 + F.least(nx - px, ny - py) - 1
-    only = lambda a, b: reduce(lambda s, c: s + c, (F.bit_count(F.col(f"{a}.{m}").bitwiseAND(F.bitwise_not(F.col(f"{b}.{m}")))) for m in BITMAPS))
-    by_bitmap = (F.col("x.level") != F.col("y.level")) | ((nx - only("x", "y") >= least) & (ny - only("y", "x") >= least))
-    return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & (by_position >= least) & by_bitmap
+    return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & (by_position >= least) & (nx + ny - _apart() >= 2 * least)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
-    """The pairs (a, b) of set keys whose whole sets are similar enough."""
+def whole_sets(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The set keys in the pairs (a, b), and their whole sets, read from the documents again."""
     ends = pairs.select(F.col("a").alias("set_key"), F.col("b").alias("other")).union(pairs.select("b", "a"))
     keys = ends.groupBy("set_key").agg(F.least("set_key", F.min("other")).alias("crowd"))
     keys = write_mart(keys.join(classes.select("set_key", "doc_id", "n"), "set_key"), f"{folder}_keys")
@@ -213,8 +213,7 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, p
 
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("slot", slot)
     sets = read.mapInArrow(build, "set_key long, shingles array<long>").join(keys.select("set_key"), "set_key").dropDuplicates(["set_key"])
-    sets = write_mart(sets, f"{folder}_sets")
-    return compared(pairs, keys, sets, percent, folder)
+    return keys, write_mart(sets, f"{folder}_sets")
 
 
 def compared(pairs: DataFrame, keys: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -252,6 +251,25 @@ def compared(pairs: DataFrame, keys: DataFrame, sets: DataFrame, percent: int, f
     return placed.groupBy("x", "y").cogroup(sent.groupBy("for_x", "for_y")).applyInArrow(compare, "a long, b long")
 
 
+def joining_links(pairs: DataFrame, links: DataFrame, keys: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Enough links among the pairs (a, b, apart) to join all sets that ``links`` and the pairs connect.
+
+    Each set is compared with the one that seems nearest first. Most versions of
+    one text are connected then, and pairs of connected sets need no comparison.
+    """
+    ends = pairs.select(F.col("a").alias("set_key"), "apart", "a", "b").union(pairs.select("b", "apart", "a", "b"))
+    nearest = ends.groupBy("set_key").agg(F.min(F.struct("apart", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
+    nearest = write_mart(nearest, f"{folder}_nearest")
+    near = links.union(compared(nearest, keys, sets, percent, f"{folder}_near"))
+    near = write_mart(near, f"{folder}_near_links")
+    star = connected_components(near, f"{folder}_components")
+    left = pairs.select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        left = left.join(star.toDF(end, f"root_{end}"), end, "left")
+    left = left.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    return near.union(compared(write_mart(left, f"{folder}_left"), keys, sets, percent, folder))
+
+
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Per document row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -265,19 +283,20 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         raise ValueError("percent must be over 50 and at most 100")
     folder = new_run_dir(docs.sparkSession, "jaccard")
     sets = write_mart(shingle_sets(docs, size, percent), f"{folder}/sets")
-    once = [F.first(c).alias(c) for c in ("level", *BITMAPS, "head")]
+    once = [F.first(c).alias(c) for c in (*BITMAPS, "head")]
     classes = sets.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *once)
     classes = write_mart(in_chunks(classes), f"{folder}/classes")
     index = write_mart(rare_index(classes, percent), f"{folder}/index")
 
-    entry = ["weight", "set_key", "n", "pos", "level", *BITMAPS]
+    entry = ["weight", "set_key", "n", "pos", *BITMAPS]
     typical = index.groupBy("token").agg(F.max(F.struct(*entry)).alias("t")).select("token", "t.*")
     pair = [F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")]
     other = F.col("x.set_key") != F.col("y.set_key")
     same_token = F.col("x.token") == F.col("y.token")
     met = index.alias("x").join(typical.alias("y"), same_token & other & _possible(percent)).select(*pair).distinct()
     met = write_mart(met, f"{folder}/first_pairs")
-    links = write_mart(verified(met, docs, classes, size, percent, f"{folder}/first"), f"{folder}/first_links")
+    links = compared(met, *whole_sets(met, docs, classes, size, f"{folder}/first"), percent, f"{folder}/first")
+    links = write_mart(links, f"{folder}/first_links")
 
     # Whoever is linked to the typical set of a token needs no link to others that are, too.
     centre = typical.select("token", F.col("set_key").alias("centre"))
@@ -288,10 +307,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     once_each = F.col("y.linked") | (F.col("x.set_key") < F.col("y.set_key"))
     common = F.array_min(F.array_intersect("x.often", "y.often"))
     one_token = ~F.array_contains("x.often", F.col("x.token")) | (F.col("x.token") == common)
-    rest = placed.filter("NOT linked").alias("x").join(placed.alias("y"), same_token & other & once_each & _possible(percent) & one_token).select(*pair).distinct()
+    rest = placed.filter("NOT linked").alias("x").join(placed.alias("y"), same_token & other & once_each & _possible(percent) & one_token)
+    rest = rest.select(*pair, _apart().alias("apart")).distinct()
     rest = write_mart(rest.join(met, ["a", "b"], "left_anti"), f"{folder}/other_pairs")
-    more = verified(rest, docs, classes, size, percent, f"{folder}/other")
-    star = connected_components(links.union(more), f"{folder}/components")
+    links = joining_links(rest, links, *whole_sets(rest, docs, classes, size, f"{folder}/other"), percent, f"{folder}/other")
+    star = connected_components(links, f"{folder}/components")
 
     roots = classes.select("set_key", "doc_id").join(star.withColumnRenamed("node", "set_key"), "set_key", "left")
     roots = roots.withColumn("root", F.coalesce("root", "set_key"))

@@ -6,10 +6,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskpulse.llm import jaccard
 from deskpulse.llm.components import connected_components
-from deskpulse.llm.jaccard import keep_one_per_group, similar_groups
+from deskpulse.llm.jaccard import _possible, keep_one_per_group, shingle_sets, similar_groups
 
 from .rows import ODD_TEXTS, frame
 
@@ -66,6 +67,16 @@ def test_groups_equal_all_pairs(spark, monkeypatch, size, percent, bucket, block
     assert {r.doc_id for r in kept.collect()} == {None, *(int(d) for d, _, c in expected if d == c != "None")}
 
 
+def test_versions_that_differ_too_much_are_not_compared(spark):
+    draw = random.Random(5)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(400)]
+    versions = [" ".join(f"new{v}x{i}" if i % 25 == v % 25 else w for i, w in enumerate(base)) for v in range(25)]
+    versions.append(versions[0] + " end")
+    sets = shingle_sets(frame(spark, enumerate(versions)), 3, 90).withColumnRenamed("n_shingles", "n").withColumn("pos", F.lit(0))
+    pairs = sets.alias("x").join(sets.alias("y"), F.col("x.doc_id") < F.col("y.doc_id")).filter(_possible(90))
+    assert [tuple(r) for r in pairs.select("x.doc_id", "y.doc_id").collect()] == [(0, 25)]
+
+
 def test_components_of_a_chain_and_an_empty_table(spark, tmp_path):
     order = random.Random(1).sample(range(60), 60)
     chain = spark.createDataFrame([*zip(order, order[1:40]), (100, 101), (5, 5)], "a long, b long")
