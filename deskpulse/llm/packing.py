@@ -63,6 +63,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
             if keep_ids:
                 columns["ids"] = pa.array([bytes(x) for x in chunks], pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task long, rank long" + ", ids binary" * keep_ids
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, schema)
@@ -173,17 +174,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     order = np.argsort(keys)
     keys, runs = keys[order], runs[order]
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rank = batch.column("rank").to_numpy()
-            run = runs[np.searchsorted(keys, (batch.column("length").to_numpy() << _RANK_BITS) + rank, side="right") - 1] if len(runs) else runs
-            kept = batch.drop_columns(["rank"])
-            yield kept.append_column("sequence_id", pa.array(run[:, 3] + rank - run[:, 1])).append_column("offset", pa.array(run[:, 4]))
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def locate(length: pa.Array, rank: pa.Array) -> pa.Array:
+        number = rank.to_numpy()
+        run = runs[np.searchsorted(keys, (length.to_numpy() << _RANK_BITS) + number, side="right") - 1] if len(runs) else runs
+        return pa.StructArray.from_arrays([pa.array(run[:, 3] + number - run[:, 1]), pa.array(run[:, 4])], ["sequence_id", "offset"])
 
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-    ranked = pieces.join(counts.select("length", "task", "before"), ["length", "task"]).select(*columns, (F.col("rank") + F.col("before")).alias("rank"))
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids + ", sequence_id long, offset long"
-    return ranked.mapInArrow(locate, schema)
+    ranked = pieces.join(counts.select("length", "task", "before"), ["length", "task"])
+    # Only lengths and numbers go to Python here, not the ids.
+    return ranked.select(*columns, locate("length", F.col("rank") + F.col("before")).alias("place")).select(*columns, "place.*")
 
 
 def packed_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:

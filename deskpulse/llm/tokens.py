@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Words remembered by one worker process; the memory starts afresh when it is full.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 600_000
 # New words that are encoded as one text where their ids can be told apart again.
 JOINED_WORDS = 500
 # Texts given to the tokenizer at once; its own notes on them take far more memory than the ids.

@@ -55,3 +55,13 @@ def test_documents_can_be_rebuilt_from_their_pieces(spark):
         p.sort()
         assert [o for o, _ in p] == [0, *np.cumsum([n for _, n in p])[:-1]] and sum(n for _, n in p) <= 64
     assert pack_documents(frame(spark, []), tokenizer_path("word_bpe_49k.json"), 1).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_ids_do_not_pass_through_python_again(spark, capsys):
+    packed = pack_documents(frame(spark, [(1, "one two"), (2, None)]), tokenizer_path("word_bpe_49k.json"), 1, keep_ids=True)
+    packed.explain()
+    plan = capsys.readouterr().out
+    calls = [line for line in plan.splitlines() if "locate(" in line and "Project" not in line]
+    assert len(calls) == 1 and "MapInArrow" not in plan
+    assert packed.dtypes[-3:] == [("ids", "binary"), ("sequence_id", "bigint"), ("offset", "bigint")]
