@@ -5,7 +5,7 @@ smallest hashes, and of those at least one that is rare: each set is listed
 under its rarest shared shingles only. Sets listed under one shingle meet first
 with the most typical of them, then only those that are not linked to it meet
 the others. Lengths, positions and a bitmap of each set rule out pairs before
-the remaining ones are verified, each once, on their whole sets.
+whole sets are compared; pairs that are connected by then are left out.
 """
 
 from __future__ import annotations
