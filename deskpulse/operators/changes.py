@@ -15,26 +15,14 @@ def dimension_changes(
     for each column in ``tracked`` the old and new values are given (NULL where
     the key is absent). Keys compare NULL-safely, so a NULL key is one value.
     """
-    differing = (
-        before.subtract(after).select(key).union(after.subtract(before).select(key)).distinct()
+    sides = {"old": before, "new": after}
+    marked = [df.select(*before.columns, *[F.lit(s == side).alias(f"_{s}") for s in sides]) for side, df in sides.items()]
+    # Equal rows have equal keys, so one shuffle by key serves both groupings.
+    rows = marked[0].unionByName(marked[1]).repartition(key).groupBy(*before.columns).agg(*[F.max(f"_{s}").alias(f"_{s}") for s in sides])
+    keys = rows.groupBy(key).agg(
+        F.max(F.col("_old") != F.col("_new")).alias("_differs"),
+        *[F.max(f"_{s}").alias(f"_{s}") for s in sides],
+        *[F.max(F.when(F.col(f"_{s}"), F.col(c))).alias(f"{s}_{c}") for c in tracked for s in sides],
     )
-
-    def summary(df: DataFrame, prefix: str) -> DataFrame:
-        return df.groupBy(F.col(key).alias(f"_{prefix}_key")).agg(
-            F.lit(True).alias(f"_{prefix}_present"),
-            *[F.max(c).alias(f"{prefix}_{c}") for c in tracked],
-        )
-
-    old, new = summary(before, "old"), summary(after, "new")
-    out = differing.join(old, differing[key].eqNullSafe(old._old_key), "left").join(
-        new, differing[key].eqNullSafe(new._new_key), "left"
-    )
-    change = (
-        F.when(F.col("_old_present").isNull(), F.lit("added"))
-        .when(F.col("_new_present").isNull(), F.lit("removed"))
-        .otherwise(F.lit("changed"))
-    )
-    cols = [F.col(key), change.alias("change")]
-    for c in tracked:
-        cols += [F.col(f"old_{c}"), F.col(f"new_{c}")]
-    return out.select(*cols)
+    change = F.when(~F.col("_old"), F.lit("added")).when(~F.col("_new"), F.lit("removed")).otherwise(F.lit("changed"))
+    return keys.where("_differs").select(key, change.alias("change"), *[f"{s}_{c}" for c in tracked for s in sides])

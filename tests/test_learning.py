@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from deskpulse.operators import activity, topics
+from deskpulse.operators.changes import dimension_changes
 from deskpulse.operators.reports import ticket_tags
 from deskpulse.plans import analysis, incremental_sql
 from deskpulse.plans.models import SupportModels
@@ -53,6 +54,16 @@ def test_dimension_changes_match_sql(spark, sf001, duck001):
     assert_same_rows(got, rows_of_duck(duck001, incremental_sql.DIM_REQUESTERS_CHANGES_SQL), "changes")
 
 
+def test_dimension_changes_send_each_row_once(spark):
+    schema = "email string, kind string, name string"
+    before = spark.createDataFrame([(None, "a", None), ("same", "a", "x"), ("same", "b", None), ("gone", "a", "x"), ("less", "a", "x"), ("less", "b", "y")], schema)
+    after = spark.createDataFrame([(None, "a", "n"), ("same", "b", None), ("same", "a", "x"), ("same", "a", "x"), ("new", "c", None), ("less", "a", "x")], schema)
+    out = dimension_changes(before, after, "email", ("kind", "name"))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    expected = [(None, "changed", "a", "a", None, "n"), ("gone", "removed", "a", None, "x", None), ("new", "added", None, "c", None, None), ("less", "changed", "b", "a", "y", "x")]
+    assert_same_rows([tuple(r) for r in out.collect()], expected)
+
+
 def test_topics_are_suggested_without_pairing_tickets_and_tags(spark):
     # Made-up tickets: the subject tells the topic, and every ticket shares priority and class.
     rows = [(i, f"question about {'fees' if i % 2 else 'password'}", "low", "investor") for i in range(40)]
