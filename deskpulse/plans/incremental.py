@@ -41,9 +41,9 @@ from pyspark.sql import types as T
 
 from deskpulse.config import DEFAULT_SETTINGS, Settings
 from deskpulse.functions import month_start, serial_to_timestamp
-from deskpulse.operators.exports import RAW_TICKET_COLUMNS, latest_versions, upsert_ticket_updates
+from deskpulse.operators.exports import RAW_TICKET_COLUMNS, in_slots, latest_versions, slots_of, upsert_ticket_updates
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import gathered_by, is_written, new_run_dir, overwrite_partitions, table_writer
+from deskpulse.sources import gathered_by, is_written, new_run_dir, overwrite_partitions, table_writer, write_mart
 
 MONTH = "ticket_month"
 # False in the marker row of each stored month.
@@ -52,8 +52,6 @@ STATE_COLUMNS = RAW_TICKET_COLUMNS + ("exported_at",)
 # Ticket ids in one block of the index.
 ID_BLOCK = 1_000_000
 INDEX_SCHEMA = f"ticket_id long, {MONTH} timestamp_ntz, id_block long"
-# Slots that ticket ids are hashed to. 20 million changed tickets take a seventh of them.
-ID_SLOTS = 1 << 27
 
 
 def in_months(months: DataFrame) -> Column:
@@ -70,24 +68,6 @@ def with_markers(rows: DataFrame, months: DataFrame | None = None) -> DataFrame:
     return rows.withColumn(LIVE, F.lit(True)).unionByName(months.withColumn(LIVE, F.lit(False)), allowMissingColumns=True)
 
 
-def slots_of(ids: DataFrame) -> DataFrame:
-    """The slots that some tickets (column ``_id``) hash to, as bits; at most ``ID_SLOTS / 64`` rows however many they are."""
-    slots = ids.where(F.col("_id").isNotNull()).select(F.pmod(F.xxhash64("_id"), F.lit(ID_SLOTS)).alias("_slot"))
-    return slots.groupBy(F.floor(F.col("_slot") / 64).alias("_word")).agg(F.expr("bit_or(shiftleft(1L, CAST(_slot % 64 AS INT)))").alias("_bits"))
-
-
-def in_slots(rows: DataFrame, slots: DataFrame, inside: bool = True) -> DataFrame:
-    """The rows whose ticket is in one of the slots, or all others; rows without a ticket id are in none.
-
-    This finds all rows of the tickets that the slots were made from, and a few
-    of others, without a shuffle.
-    """
-    slot = F.pmod(F.xxhash64("ticket_id"), F.lit(ID_SLOTS))
-    found = rows.withColumn("_slot", slot).join(F.broadcast(slots), F.floor(F.col("_slot") / 64) == F.col("_word"), "left")
-    hit = F.col("ticket_id").isNotNull() & F.coalesce(F.getbit("_bits", (F.col("_slot") % 64).cast("int")) == 1, F.lit(False))
-    return found.where(hit if inside else ~hit).select(*rows.columns)
-
-
 def read_months(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Stored rows of a table with this schema, without the markers."""
     stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType())])).parquet(path)
@@ -195,14 +175,14 @@ class FctTicketsMart:
         raw = self.models.sources.tickets if raw_tickets is None else raw_tickets
         empty_updates = self.models.sources.ticket_updates.limit(0)
         state = _with_month(upsert_ticket_updates(raw, empty_updates))
-        table_writer(with_markers(state)).mode("overwrite").partitionBy(MONTH).parquet(self.state_path)
+        write_mart(with_markers(state), self.state_path, (MONTH,))
         self._index(self.read_state(), "overwrite")
 
     def rebuild_from_state(self) -> None:
         """Rebuild every month of the mart from the stored state."""
         state = self.read_state()
         fct = with_markers(self.fct_of(state), state)
-        table_writer(fct).mode("overwrite").partitionBy(MONTH).parquet(self.mart_path)
+        write_mart(fct, self.mart_path, (MONTH,))
 
     def _index(self, rows: DataFrame, mode: str) -> None:
         """Note in which months rows are."""

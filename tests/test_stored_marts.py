@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.config import DEFAULT_SETTINGS
+from deskpulse.operators import exports
 from deskpulse.operators.exports import upsert_ticket_updates
 from deskpulse.plans.incremental import FctTicketsMart
 from deskpulse.plans import marts, nightly
 from deskpulse.plans.models import SupportModels
 from deskpulse.sources import gathered_by, publish_mart, read_mart
+from deskpulse.sources.schemas import TICKET_UPDATES, TICKETS
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -81,11 +84,25 @@ def test_monthly_marts_are_written_without_a_shuffle_by_month(spark, sf0001, wor
     assert len(plans) == 2 and not any("REBALANCE" in p for p in plans.values())
 
 
+def test_only_tickets_with_several_rows_are_sent_to_be_merged(spark, monkeypatch):
+    # Made-up tickets: 1000 with one row each, 1 repeated, 2 updated, and two rows without an id.
+    row = lambda i, subject=None: tuple({"ticket_id": i, "subject": subject}.get(c) for c in exports.RAW_TICKET_COLUMNS)
+    tickets = spark.createDataFrame([row(i) for i in range(1, 1001)] + [row(1), row(None), row(None)], TICKETS)
+    updates = spark.createDataFrame([(*row(2, "new"), datetime(2026, 1, 1)), (*row(2000), datetime(2026, 1, 1))], TICKET_UPDATES)
+    sent, latest = [], exports.latest_versions
+    monkeypatch.setattr(exports, "latest_versions", lambda rows: sent.append(rows.count()) or latest(rows))
+    merged = upsert_ticket_updates(tickets, updates).select("ticket_id", "subject").collect()
+    assert sent[0] < 20
+    expected = [(i, "new" if i == 2 else None) for i in range(1, 1001)] + [(2000, None), (None, None)]
+    assert_same_rows([tuple(r) for r in merged], expected)
+
+
 def test_the_merged_export_is_sent_once_and_stored_once(spark, sf0001):
     m = SupportModels(spark, sf0001)
     merged = upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates)
     plan = merged._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Rows of tickets that have several are shuffled once. Ids and their slots are planned for both halves and run once.
+    assert plan.count("Exchange hashpartitioning") == 1 + 2 * 2
     again = SupportModels(spark, sf0001).merged_tickets
     assert m.merged_tickets.inputFiles() == again.inputFiles() and "stored_marts" in again.inputFiles()[0]
     assert_same_rows(rows_of_spark(again), rows_of_spark(merged.drop("exported_at")))
