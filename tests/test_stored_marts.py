@@ -15,7 +15,7 @@ from deskpulse.operators.exports import upsert_ticket_updates
 from deskpulse.plans.incremental import FctTicketsMart
 from deskpulse.plans import marts, nightly
 from deskpulse.plans.models import SupportModels
-from deskpulse.sources import gathered_by, publish_mart, read_mart
+from deskpulse.sources import gathered_by, publish_mart, read_mart, writers
 from deskpulse.sources.schemas import TICKET_UPDATES, TICKETS
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -97,6 +97,18 @@ def test_only_tickets_with_several_rows_are_sent_to_be_merged(spark, monkeypatch
     assert_same_rows([tuple(r) for r in merged], expected)
 
 
+def test_partitioned_tables_are_written_without_sorting_whole_rows(spark, work_dir, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    seen, writer = [], writers.table_writer
+    monkeypatch.setattr(writers, "table_writer", lambda df: seen.append(int(spark.conf.get(name))) or writer(df))
+    rows = spark.range(1000).withColumn("part", F.col("id") % 100)
+    assert writers.write_mart(rows, f"{work_dir}/a", ("part",)).distinct().count() == 1000
+    writers.overwrite_partitions(rows.where("part < 3 AND id < 500"), f"{work_dir}/a", ("part",))
+    assert spark.read.parquet(f"{work_dir}/a").distinct().count() == 985
+    assert publish_mart(rows, f"{work_dir}/b", ("part",)).distinct().count() == 1000
+    assert len(seen) == 3 and min(seen) > 0 and spark.conf.get(name) == "0"
+
+
 def test_the_merged_export_is_sent_once_and_stored_once(spark, sf0001):
     m = SupportModels(spark, sf0001)
     merged = upsert_ticket_updates(m.sources.tickets, m.sources.ticket_updates)
