@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from deskpulse.llm.range_coder import CHECKPOINT_STEPS, LANES, Coder, frequency_table
 from deskpulse.llm.token_counts import commit_batch, totals
 from deskpulse.llm.token_files import read_token_files, write_token_files
+from deskpulse.llm import tokens
 from deskpulse.llm.tokens import Encoder, tokenizer_path
 
 from .rows import ODD_TEXTS, frame
@@ -51,6 +52,21 @@ def test_tokenizer_gets_few_texts_at_once(monkeypatch):
     assert sum(given) >= 1000 and max(given) <= 16
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_joined_and_recurring_ones_stay_known(monkeypatch, name):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 2000)
+    encoder = Encoder(tokenizer_path(name))
+    given, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: given.extend(texts) or encode(texts))
+    # Made-up texts; some words hold an added token or a part of one.
+    for part in range(6):
+        texts = [f"It's common {part * 100 + i}a É{part}x{i} b{i * part}\u00e9 <|end <|endoftext|> a<" for i in range(300)] + ["", " ", None]
+        ids, offsets = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == direct(name, [t or "" for t in texts])
+    assert len(given) < 60
+    assert sum(" common" in text for text in given) == 1
+
+
 def test_coder_round_trip_and_checkpoints():
     draw = np.random.default_rng(1)
     for n in (0, 1, LANES, 3 * CHECKPOINT_STEPS * LANES // 2 + 5):
